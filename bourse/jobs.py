@@ -228,3 +228,242 @@ def dedupe_assets(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.assets import dedupe_assets as op
 
     return op(records(spark, folder))
+
+
+def enrich_assets(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.plans.screen import enriched_screen
+
+    return enriched_screen(bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
+
+
+def filter_pe(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.assets import filter_pe as op
+
+    return op(records(spark, folder), DEFAULT_PARAMS.pe_threshold).select(
+        "file_id", "pos", "symbol", "name", "industry", "sector", "price_earning_ratio"
+    )
+
+
+def top_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Best returns among all tickers with features and metadata (no screens)."""
+    from bourse.operators.assets import dedupe_assets as dedupe
+    from bourse.operators.assets import enrich_assets as join
+    from bourse.operators.ranking import top_k
+
+    feats = asset_features(spark, folder)
+    joined = join(feats, dedupe(records(spark, folder)))
+    return top_k(joined, DEFAULT_PARAMS.top_k).select(
+        "rank", "ticker", "asset_return", "volatility", "pe_ratio"
+    )
+
+
+def sector_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return enrich_assets(spark, folder).groupBy("sector").agg(
+        F.count(F.lit(1)).alias("n_assets"),
+        F.avg("asset_return").alias("mean_return"),
+        F.avg("volatility").alias("mean_volatility"),
+    )
+
+
+def top_assets_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.ranking import top_k_per_group
+
+    ranked = top_k_per_group(enrich_assets(spark, folder), ["sector"], DEFAULT_PARAMS.top_k)
+    return ranked.select("sector", "rank", "ticker", "asset_return", "pe_ratio")
+
+
+# --- many runs ------------------------------------------------------------------
+
+def lookback_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.plans.runs import lookback_bounds as op
+
+    return op(screen_runs(spark, folder))
+
+
+def asset_features_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.plans.runs import asset_features_by_run as op
+
+    return op(bars(spark, folder), screen_runs(spark, folder))
+
+
+def rank_investments_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.plans.runs import rank_investments_by_run as op
+
+    return op(bars(spark, folder), records(spark, folder), screen_runs(spark, folder))
+
+
+def screen_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.plans.runs import screen_funnel as op
+
+    return op(bars(spark, folder), records(spark, folder), screen_runs(spark, folder))
+
+
+# --- quality, coverage, repeated bars -------------------------------------------
+
+def price_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.quality import price_file_quality as op
+
+    return op(price_lines(spark, folder))
+
+
+def asset_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.quality import asset_file_quality as op
+
+    files = read_table(spark, folder, "asset_files")
+    return op(read_assets_json(files), files)
+
+
+def ticker_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.quality import ticker_coverage as op
+
+    return op(bars(spark, folder), records(spark, folder))
+
+
+def unmatched_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.quality import unmatched_tickers as op
+
+    return op(bars(spark, folder), records(spark, folder))
+
+
+def duplicate_bars(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.bars import duplicate_bars as op
+
+    return op(bars(spark, folder, keep=["ingested_at"]))
+
+
+def dedupe_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.bars import BAR_TABLE_COLUMNS
+    from bourse.operators.bars import dedupe_price_bars as op
+
+    return op(bars(spark, folder, keep=["ingested_at"])).select(*BAR_TABLE_COLUMNS)
+
+
+UPSERT_CUTOFF = "2020-01-01 00:00:00"
+
+
+def upsert_price_bars(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Bars landed before the cutoff form the stored table; later landings are merged in."""
+    from pyspark.sql import functions as F
+
+    from bourse.operators.bars import BAR_TABLE_COLUMNS, dedupe_price_bars, upsert_price_bars as merge
+    from bourse.session import fresh_folder
+
+    out_dir = out_dir or fresh_folder(spark, "upsert_price_bars")
+    cutoff = F.to_timestamp(F.lit(UPSERT_CUTOFF))
+    typed = bars(spark, folder, keep=["ingested_at"])
+    dedupe_price_bars(typed.where(F.col("ingested_at") < cutoff)).write.parquet(f"{out_dir}/v0")
+    batch = dedupe_price_bars(typed.where(F.col("ingested_at") >= cutoff))
+    merge(spark.read.parquet(f"{out_dir}/v0"), batch).write.parquet(f"{out_dir}/v1")
+    return spark.read.parquet(f"{out_dir}/v1").select(*BAR_TABLE_COLUMNS)
+
+
+def merge_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata loaded before 2022 merged with later files, the older record winning."""
+    from pyspark.sql import functions as F
+
+    from bourse.operators.assets import dedupe_assets as dedupe
+    from bourse.operators.assets import merge_assets as merge
+
+    recs = records(spark, folder)
+    cutoff = F.to_timestamp(F.lit("2022-01-01 00:00:00"))
+    left = dedupe(recs.where(F.col("loaded_at") < cutoff))
+    right = dedupe(recs.where(F.col("loaded_at") >= cutoff))
+    return merge(left, right).select("symbol", "side", "file_id", "pos", "price_earning_ratio")
+
+
+def trading_day_start(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from bourse.functions.timeutil import day_start
+
+    dates = bars(spark, folder).select("date").distinct()
+    return dates.select("date", day_start(F.col("date"), "Europe/London").alias("day_start"))
+
+
+def format_prices(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.functions.text import price_line
+
+    return bars(spark, folder).select("line_id", price_line().alias("text"))
+
+
+def flatten_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Screened assets held as single-entry ticker maps, flattened back to rows."""
+    from bourse.operators.assets import assets_as_maps
+    from bourse.operators.assets import flatten_assets as flatten
+
+    return flatten(assets_as_maps(enrich_assets(spark, folder)))
+
+
+# --- approximate ----------------------------------------------------------------
+
+def approx_distinct_tickers_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.approx import distinct_tickers_per_day
+
+    return distinct_tickers_per_day(bars(spark, folder))
+
+
+def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.approx import return_quantiles
+
+    return return_quantiles(bars(spark, folder))
+
+
+def approx_pe_quantiles_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.approx import pe_quantiles_by_sector
+    from bourse.operators.assets import dedupe_assets as dedupe
+
+    return pe_quantiles_by_sector(dedupe(records(spark, folder)))
+
+
+# --- loads and reports ----------------------------------------------------------
+
+def load_price_bars(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from bourse.operators.cleaning import BAR_OUTPUT
+    from bourse.plans.reports import load_price_bars as load
+    from bourse.session import fresh_folder
+
+    out_dir = out_dir or fresh_folder(spark, "load_price_bars")
+    return load(price_lines(spark, folder), out_dir).bars.select(*BAR_OUTPUT)
+
+
+def load_asset_metadata(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from bourse.plans.reports import load_asset_metadata as load
+    from bourse.schemas import ASSET_PROJECTED_COLUMNS
+    from bourse.session import fresh_folder
+
+    out_dir = out_dir or fresh_folder(spark, "load_asset_metadata")
+    files = read_table(spark, folder, "asset_files")
+    return load(files, out_dir).select("file_id", "pos", *ASSET_PROJECTED_COLUMNS)
+
+
+def format_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.plans.reports import format_ranking as fmt
+
+    return fmt(rank_investments(spark, folder))
+
+
+def write_ranking(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from bourse.plans.reports import write_ranking as write
+    from bourse.session import fresh_folder
+
+    out_dir = out_dir or fresh_folder(spark, "write_ranking")
+    return write(rank_investments(spark, folder), out_dir)
+
+
+def daily_screen_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from bourse.plans.reports import daily_screen_report as report
+    from bourse.session import fresh_folder
+
+    out_dir = out_dir or fresh_folder(spark, "daily_screen_report")
+    files = read_table(spark, folder, "asset_files")
+    return report(price_lines(spark, folder), files, out_dir, DEFAULT_PARAMS)
+
+
+def write_run_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from bourse.plans.reports import write_run_reports as write
+    from bourse.session import fresh_folder
+
+    out_dir = out_dir or fresh_folder(spark, "write_run_reports")
+    return write(rank_investments_by_run(spark, folder), out_dir)

@@ -83,12 +83,38 @@ def _local_recurrence(alpha: float, value: str, out: str):
         for i, x in enumerate(xs):
             acc = x if acc is None else acc + alpha * (x - acc)
             ys[i] = acc
-        pdf = pdf.assign(**{out: ys, "_j": range(1, len(xs) + 1)})
+        # Arrow turns a pandas NaN into NULL, so NaN travels as a flag.
+        nan = [y != y for y in ys]
+        pdf = pdf.assign(**{out: [0.0 if n else y for y, n in zip(ys, nan)], "_nan": nan,
+                            "_j": range(1, len(xs) + 1)})
         return pdf
 
     return run
 
 
+def _chunk_seeds(decay: float, keys: list[str]):
+    """Grouped pandas function over one series' chunk table: each chunk's seed.
+
+    ``Y_c = decay^L_c * Y_(c-1) + Z_c`` where ``L_c`` is the chunk's length and
+    ``Z_c`` its zero-seeded last value; the seed of chunk ``c`` is ``Y_(c-1)``.
+    A series has one row per chunk here, so the groups are small.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("chunk", kind="stable")
+        prev = 0.0
+        seeds = []
+        for length, z in zip(pdf["_len"].tolist(), pdf["_z"].tolist()):
+            seeds.append(prev)
+            prev = decay ** int(length) * prev + z
+        out = pdf[keys + ["chunk"]].copy()
+        out["seed_nan"] = [v != v for v in seeds]
+        out["seed"] = [0.0 if v != v else v for v in seeds]
+        return out
+
+    return run
+
+
 def ewm_column(
     frame: DataFrame, value: str, span: float, out: str, keys: tuple[str, ...] = KEYS
 ) -> DataFrame:
@@ -103,38 +129,25 @@ def ewm_column(
     keys = list(keys)
     schema = T.StructType(
         frame.schema.fields
-        + [T.StructField(out, T.DoubleType()), T.StructField("_j", T.LongType())]
+        + [T.StructField(out, T.DoubleType()), T.StructField("_nan", T.BooleanType()),
+           T.StructField("_j", T.LongType())]
     )
     local = frame.groupBy(*keys, "chunk").applyInPandas(_local_recurrence(alpha, value, out), schema)
+    local = local.withColumn(out, F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col(out))).drop("_nan")
 
     # Stitch chunks: Y_c = decay^L_c * Y_(c-1) + Z_c, folded over the chunk table.
     ends = local.groupBy(*keys, "chunk").agg(
         F.count(F.lit(1)).alias("_len"), F.max_by(F.col(out), F.col("pos")).alias("_z")
     )
-    per_series = ends.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("chunk", "_len", "_z"))).alias("_chunks")
+    seed_schema = T.StructType(
+        [f for f in ends.schema.fields if f.name in keys]
+        + [T.StructField("chunk", T.LongType()), T.StructField("seed_nan", T.BooleanType()),
+           T.StructField("seed", T.DoubleType())]
     )
-    folded = per_series.select(
-        *keys,
-        F.aggregate(
-            "_chunks",
-            F.array().cast("array<struct<chunk:bigint,seed:double,end:double>>"),
-            lambda acc, c: F.concat(
-                acc,
-                F.array(
-                    F.struct(
-                        c["chunk"].alias("chunk"),
-                        F.coalesce(F.element_at(acc, -1)["end"], F.lit(0.0)).alias("seed"),
-                        (
-                            F.pow(F.lit(decay), c["_len"]) * F.coalesce(F.element_at(acc, -1)["end"], F.lit(0.0))
-                            + c["_z"]
-                        ).alias("end"),
-                    )
-                ),
-            ),
-        ).alias("_seeds"),
+    seeds = ends.groupBy(*keys).applyInPandas(_chunk_seeds(decay, keys), seed_schema)
+    seeds = seeds.select(
+        *keys, "chunk", F.when(F.col("seed_nan"), F.lit(float("nan"))).otherwise(F.col("seed")).alias("seed")
     )
-    seeds = folded.select(*keys, F.inline("_seeds")).select(*keys, "chunk", "seed")
     joined = local.join(seeds, [*keys, "chunk"], "left")
     seed = F.coalesce(F.col("seed"), F.lit(0.0))
     # After a non-finite value the recurrence only yields NaN.

@@ -68,6 +68,9 @@ def layout(
     """
     if halo < 0:
         raise ValueError("halo must be >= 0")
+    # A chunk holds at least as many rows as the halo, so each day is copied
+    # into at most the next two chunks.
+    rows_per_chunk = max(int(rows_per_chunk), halo, 1)
     keys = list(keys)
     days = bars.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("_n"))
     by_date = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
