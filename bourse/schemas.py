@@ -61,3 +61,14 @@ ASSET_PROJECTED_COLUMNS = [
 RANKING_COLUMNS = [
     "rank", "ticker", "name", "industry", "sector", "asset_return", "volatility", "pe_ratio",
 ]
+
+# A landed price line as stored: landing id, source file, landing time, then
+# the eight CSV fields as text.
+LANDED_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("src_file", T.StringType()),
+        T.StructField("ingested_at", T.TimestampType()),
+        *[T.StructField(f, T.StringType()) for f in PRICE_FIELDS],
+    ]
+)
