@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ORDER = [F.col("asset_return").desc(), F.col("ticker").asc()]
+def order() -> list:
+    """Return descending (NaN first), then ticker ascending."""
+    return [F.col("asset_return").desc(), F.col("ticker").asc()]
 
 
 def top_k(df: DataFrame, k: int = 5) -> DataFrame:
@@ -19,9 +21,9 @@ def top_k(df: DataFrame, k: int = 5) -> DataFrame:
     ``orderBy().limit()`` plans as a top-k (each task keeps its best ``k``;
     one small final merge), then ``rank`` is numbered over those ``k`` rows only.
     """
-    best = df.orderBy(*ORDER).limit(k)
+    best = df.orderBy(*order()).limit(k)
     return best.withColumn(
-        "rank", F.row_number().over(Window.orderBy(*ORDER)).cast("int")
+        "rank", F.row_number().over(Window.orderBy(*order())).cast("int")
     )
 
 
@@ -38,7 +40,7 @@ def top_k_per_group(
     """
     k = k if isinstance(k, Column) else F.lit(k)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64("ticker"), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(*group, "_salt").orderBy(*ORDER)
+    w1 = Window.partitionBy(*group, "_salt").orderBy(*order())
     cand = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(*group).orderBy(*ORDER)
+    w2 = Window.partitionBy(*group).orderBy(*order())
     return cand.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)
