@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.functions.parsing import first_bad_field, is_complete, typed_fields
+from bourse.functions.parsing import (
+    all_fields_parse,
+    field_checks,
+    first_bad_field,
+    is_complete,
+    typed_fields,
+    typed_values,
+)
 from bourse.schemas import ASSET_PROJECTED_COLUMNS, PRICE_FIELDS, PRICE_NUMBERS
 
 BAR_OUTPUT = ["line_id", "ticker", "date", *PRICE_NUMBERS]
@@ -33,26 +40,18 @@ def classify_prices(lines: DataFrame) -> DataFrame:
     first field that does not parse, for rejected lines) and the parsed
     ``p_date``, ``p_open`` ... ``p_volume``. Other columns pass through.
     """
-    parsed = lines.select("*", *typed_fields())
+    checked = lines.select("*", *field_checks())
     bad = first_bad_field()
-    return parsed.select(
-        "*",
+    out = checked.select(
+        *lines.columns,
+        *typed_fields(),
         F.when(~is_complete(), F.lit("dropped"))
         .when(bad.isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("kept"))
         .alias("status"),
         F.when(is_complete(), bad).alias("bad_field"),
     )
-
-
-def _typed(classified: DataFrame, extra: list[str]) -> DataFrame:
-    return classified.where(F.col("status") == "kept").select(
-        *extra,
-        "line_id",
-        "ticker",
-        F.col("p_date").alias("date"),
-        *[F.col(f"p_{c}").alias(c) for c in PRICE_NUMBERS],
-    )
+    return out
 
 
 def parse_prices(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -60,9 +59,13 @@ def parse_prices(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     The ticker is kept exactly as written. ``keep`` names extra input columns
     to carry (for example ``ingested_at``). Repeated lines each give a bar.
+    The filter holds only the per-field tests, so it runs inside the scan and
+    each value is converted once, for the lines that are kept.
     """
     extra = [c for c in (keep or []) if c not in BAR_OUTPUT]
-    return _typed(classify_prices(lines), extra).select(*BAR_OUTPUT, *extra)
+    kept = lines.where(is_complete() & all_fields_parse())
+    typed = kept.select(*extra, "line_id", "ticker", *typed_values())
+    return typed.select(*BAR_OUTPUT, *extra)
 
 
 def reject_prices(lines: DataFrame) -> DataFrame:

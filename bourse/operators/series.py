@@ -17,10 +17,9 @@ whole partition key into one task. Instead each ticker's days are cut into
 2. A day's chunk is ``floor(first position / rows_per_chunk)``; chunk
    boundaries fall between days.
 3. Frames that look back ``halo`` rows need the end of the previous chunk.
-   The days that end within ``halo`` rows before a chunk's start are copied
-   into that chunk as *halo* rows (at most two chunks per day), then dropped
-   after the window. Positions stay global: ``pos`` is 1-based over the
-   whole series.
+   The days that end within ``halo`` rows of a later chunk's first possible
+   row are copied into that chunk as *halo* rows, then dropped after the
+   window. Positions stay global: ``pos`` is 1-based over the whole series.
 4. Running totals (cumulative sums, expanding aggregates, recurrences) carry
    the totals of earlier chunks through a small per-chunk table.
 
@@ -65,59 +64,60 @@ def layout(
     :func:`series_window` then see, before each chunk's own rows, at least the
     ``halo`` rows that precede it in the series. Keep only ``~is_halo`` rows
     in the result (see :func:`own_rows`).
+
+    The day table (one row per key and date, so its size per key is bounded
+    by the calendar, not by the data) is the only thing aggregated; each day
+    learns its chunk and the later chunks it must be copied into from its own
+    row, so bars are scanned once for the day counts and once for the values.
     """
     if halo < 0:
         raise ValueError("halo must be >= 0")
-    # A chunk holds at least as many rows as the halo, so each day is copied
-    # into at most the next two chunks.
-    rows_per_chunk = max(int(rows_per_chunk), halo, 1)
+    rows_per_chunk = max(int(rows_per_chunk), 1)
     keys = list(keys)
+    r = F.lit(rows_per_chunk)
     days = bars.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("_n"))
-    by_date = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_start", F.coalesce(F.sum("_n").over(by_date), F.lit(0)).cast("long"))
-    days = days.withColumn("chunk", F.floor(F.col("_start") / F.lit(rows_per_chunk)).cast("long"))
-    days = days.withColumn("series_len", F.sum("_n").over(Window.partitionBy(*keys)))
-
-    chunks = days.groupBy(*keys, "chunk").agg(F.min("_start").alias("_cstart"))
-    by_chunk = Window.partitionBy(*keys).orderBy("chunk")
-    chunks = chunks.select(
-        *keys, "chunk", "_cstart",
-        F.lead("chunk", 1).over(by_chunk).alias("_c1"),
-        F.lead("_cstart", 1).over(by_chunk).alias("_s1"),
-        F.lead("chunk", 2).over(by_chunk).alias("_c2"),
-        F.lead("_cstart", 2).over(by_chunk).alias("_s2"),
-    )
-    days = days.join(chunks, [*keys, "chunk"])
-    day_end = F.col("_start") + F.col("_n")
-
-    def target(c: str, s: str, is_halo: bool) -> Column:
-        return F.struct(F.col(c).alias("c"), F.col(s).alias("s"), F.lit(is_halo).alias("h"))
-
-    targets = [target("chunk", "_cstart", False)]
-    if halo > 0:
-        for c, s in (("_c1", "_s1"), ("_c2", "_s2")):
-            targets.append(F.when(F.col(s) < day_end + F.lit(halo), target(c, s, True)))
+    by_key = Window.partitionBy(*keys)
+    before = by_key.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
-        *keys, "date", "series_len",
-        F.filter(F.array(*targets), lambda t: t.isNotNull()).alias("_targets"),
+        *keys, "date", "_n",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_start"),
+        F.sum("_n").over(by_key).cast("long").alias("series_len"),
     )
+    chunk = F.floor(F.col("_start") / r).cast("long")
+    own = F.array(F.struct(chunk.alias("c"), F.lit(False).alias("h")))
+    if halo > 0:
+        # A day is copied into every later chunk whose first row lies less
+        # than ``halo`` rows after the day's end. A chunk starts at or after
+        # ``c * rows_per_chunk``, so this set holds every day the chunk needs
+        # (and possibly a few more, which only lengthen its history).
+        last_chunk = F.floor((F.col("series_len") - 1) / r).cast("long")
+        reach = F.least(
+            F.floor((F.col("_start") + F.col("_n") + F.lit(halo) - 1) / r).cast("long"), last_chunk
+        )
+        later = F.when(
+            reach > chunk,
+            F.transform(F.sequence(chunk + 1, reach),
+                        lambda c: F.struct(c.alias("c"), F.lit(True).alias("h"))),
+        ).otherwise(F.array().cast("array<struct<c:bigint,h:boolean>>"))
+        targets = F.concat(own, later)
+    else:
+        targets = own
+    days = days.select(*keys, "date", "_start", "series_len", targets.alias("_targets"))
 
     placed = bars.join(days, [*keys, "date"]).select(
-        *bars.columns, "series_len", F.explode("_targets").alias("_t")
+        *bars.columns, "_start", "series_len", F.explode("_targets").alias("_t")
     )
     placed = placed.select(
-        *bars.columns,
-        "series_len",
-        F.col("_t.c").alias("chunk"),
-        F.col("_t.h").alias("is_halo"),
-        F.col("_t.s").alias("_cstart"),
+        *bars.columns, "_start", "series_len",
+        F.col("_t.c").alias("chunk"), F.col("_t.h").alias("is_halo"),
     )
     w = series_window(keys)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     halo_rows = F.sum(F.col("is_halo").cast("long")).over(whole)
+    chunk_start = F.min(F.when(~F.col("is_halo"), F.col("_start"))).over(whole)
     return placed.withColumn(
-        "pos", F.col("_cstart") - halo_rows + F.row_number().over(w)
-    ).drop("_cstart")
+        "pos", chunk_start - halo_rows + F.row_number().over(w)
+    ).drop("_start")
 
 
 def own_rows(frame: DataFrame) -> DataFrame:
