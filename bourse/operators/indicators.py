@@ -127,13 +127,23 @@ def ewm_column(
     alpha = _alpha(span)
     decay = 1.0 - alpha
     keys = list(keys)
+    # Arrow turns a pandas NaN into NULL on the way back, so NaN in every
+    # double column that passes through the pandas function travels as a flag.
+    doubles = [f.name for f in frame.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    flagged = frame.select("*", *[F.isnan(c).alias(f"_isnan_{c}") for c in doubles])
     schema = T.StructType(
-        frame.schema.fields
+        flagged.schema.fields
         + [T.StructField(out, T.DoubleType()), T.StructField("_nan", T.BooleanType()),
            T.StructField("_j", T.LongType())]
     )
-    local = frame.groupBy(*keys, "chunk").applyInPandas(_local_recurrence(alpha, value, out), schema)
-    local = local.withColumn(out, F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col(out))).drop("_nan")
+    local = flagged.groupBy(*keys, "chunk").applyInPandas(_local_recurrence(alpha, value, out), schema)
+    nan = F.lit(float("nan"))
+    local = local.select(
+        *[F.when(F.col(f"_isnan_{c}"), nan).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c)
+          for c in frame.columns],
+        F.when(F.col("_nan"), nan).otherwise(F.col(out)).alias(out),
+        "_j",
+    )
 
     # Stitch chunks: Y_c = decay^L_c * Y_(c-1) + Z_c, folded over the chunk table.
     ends = local.groupBy(*keys, "chunk").agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("bourse.operators", "bourse.plans")
+_PACKAGES = ("bourse.sources", "bourse.functions", "bourse.operators", "bourse.plans")
 
 
 def available() -> list[str]:
