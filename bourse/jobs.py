@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourse.config import DEFAULT_PARAMS
 from bourse.operators.cleaning import parse_prices, project_assets
-from bourse.session import read_table
+from bourse.session import read_table, stored
 from bourse.sources.assets import read_assets_json
 
 
@@ -22,10 +22,20 @@ def price_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bars(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
-    """Typed bars of every price line that parses."""
+    """Typed bars of every price line that parses (a lazy plan over the raw lines)."""
     return parse_prices(price_lines(spark, folder), keep=keep)
 
 
+def stored_bars(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
+    """Typed bars parsed once and written as a table, for jobs that read them more than once.
+
+    Series layouts read the bars twice (day counts, then placement); reading
+    a typed Parquet table twice prunes to the needed columns, where reading
+    the raw lines twice would parse every line twice.
+    """
+    return stored(bars(spark, folder, keep=keep), "bars")
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Projected metadata records with ``file_id``, ``file_name``, ``loaded_at`` and ``pos``."""
     return project_assets(read_assets_json(read_table(spark, folder, "asset_files")))
@@ -39,7 +49,7 @@ def rank_investments(spark: SparkSession, folder: str) -> DataFrame:
     """The default screen over the landed tables."""
     from bourse.plans.screen import rank_investments as rank
 
-    return rank(bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
+    return rank(stored_bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
 
 
 # --- cleaning -------------------------------------------------------------------
@@ -72,37 +82,37 @@ def reject_prices(spark: SparkSession, folder: str) -> DataFrame:
 def price_series(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.series import price_series as op
 
-    return op(bars(spark, folder))
+    return op(stored_bars(spark, folder))
 
 
 def pct_change(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.series import pct_change as op
 
-    return op(bars(spark, folder), 1)
+    return op(stored_bars(spark, folder), 1)
 
 
 def cum_sum(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.series import cum_sum as op
 
-    return op(bars(spark, folder))
+    return op(stored_bars(spark, folder))
 
 
 def diff(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.series import diff as op
 
-    return op(bars(spark, folder))
+    return op(stored_bars(spark, folder))
 
 
 def sliding(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.series import sliding as op
 
-    return op(bars(spark, folder), 5)
+    return op(stored_bars(spark, folder), 5)
 
 
 def expanding(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.series import expanding as op
 
-    return op(bars(spark, folder))
+    return op(stored_bars(spark, folder))
 
 
 def series_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +138,7 @@ def series_std(spark: SparkSession, folder: str) -> DataFrame:
 def true_range(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.indicators import true_range as op
 
-    return op(bars(spark, folder))
+    return op(stored_bars(spark, folder))
 
 
 def typical_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,43 +150,43 @@ def typical_price(spark: SparkSession, folder: str) -> DataFrame:
 def signed_log(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.indicators import signed_log as op
 
-    return op(bars(spark, folder))
+    return op(stored_bars(spark, folder))
 
 
 def ewm(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.indicators import ewm as op
 
-    return op(bars(spark, folder), 12)
+    return op(stored_bars(spark, folder), 12)
 
 
 def ewm_bounded(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.indicators import ewm_bounded as op
 
-    return op(bars(spark, folder), 12)
+    return op(stored_bars(spark, folder), 12)
 
 
 def average_true_range(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.indicators import average_true_range as op
 
-    return op(bars(spark, folder), 14)
+    return op(stored_bars(spark, folder), 14)
 
 
 def macd(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.indicators import macd as op
 
-    return op(bars(spark, folder))
+    return op(stored_bars(spark, folder))
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.indicators import moving_average as op
 
-    return op(bars(spark, folder), 20)
+    return op(stored_bars(spark, folder), 20)
 
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.indicators import rolling_volatility as op
 
-    return op(bars(spark, folder), 253)
+    return op(stored_bars(spark, folder), 253)
 
 
 # --- features and screen --------------------------------------------------------
@@ -190,7 +200,7 @@ def filter_lookback(spark: SparkSession, folder: str) -> DataFrame:
 def asset_features(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.screen import screen_features
 
-    return screen_features(bars(spark, folder), DEFAULT_PARAMS)
+    return screen_features(stored_bars(spark, folder), DEFAULT_PARAMS)
 
 
 def trailing_return(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +243,7 @@ def dedupe_assets(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_assets(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.screen import enriched_screen
 
-    return enriched_screen(bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
+    return enriched_screen(stored_bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
 
 
 def filter_pe(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,19 +295,19 @@ def lookback_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def asset_features_by_run(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.runs import asset_features_by_run as op
 
-    return op(bars(spark, folder), screen_runs(spark, folder))
+    return op(stored_bars(spark, folder), screen_runs(spark, folder))
 
 
 def rank_investments_by_run(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.runs import rank_investments_by_run as op
 
-    return op(bars(spark, folder), records(spark, folder), screen_runs(spark, folder))
+    return op(stored_bars(spark, folder), records(spark, folder), screen_runs(spark, folder))
 
 
 def screen_funnel(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.runs import screen_funnel as op
 
-    return op(bars(spark, folder), records(spark, folder), screen_runs(spark, folder))
+    return op(stored_bars(spark, folder), records(spark, folder), screen_runs(spark, folder))
 
 
 # --- quality, coverage, repeated bars -------------------------------------------
@@ -407,7 +417,7 @@ def approx_distinct_tickers_per_day(spark: SparkSession, folder: str) -> DataFra
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.approx import return_quantiles
 
-    return return_quantiles(bars(spark, folder))
+    return return_quantiles(stored_bars(spark, folder))
 
 
 def approx_pe_quantiles_by_sector(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from bourse.operators.assets import latest_record
 from bourse.operators.features import clear_negative_zero, volatility_of
 from bourse.operators.ranking import top_k_per_group
 from bourse.operators.series import layout, own_rows, series_window
-from bourse.session import broadcast_if_small
+from bourse.session import broadcast_if_small, stored
 
 RUN_RANKING_COLUMNS = [
     "run_id", "rank", "ticker", "name", "industry", "sector", "asset_return", "volatility", "pe_ratio",
@@ -70,7 +70,8 @@ def asset_features_by_run(
     max_calendar_rows: int = 5_000_000,
 ) -> DataFrame:
     """``run_id, ticker, n_bars, asset_return, volatility`` for each run and ticker with bars in range."""
-    steps = series_steps(bars, rows_per_chunk)
+    # The steps are read twice (slices per run, then base closes), so they are written once.
+    steps = stored(series_steps(bars, rows_per_chunk), "series_steps")
     calendar = broadcast_if_small(run_calendar(runs), max_calendar_rows)
     periods = runs.select("run_id", F.col("return_periods").cast("long").alias("_n"))
     in_range = steps.join(calendar, "date")
@@ -109,14 +110,25 @@ def chosen_metadata_by_threshold(records: DataFrame, runs: DataFrame) -> DataFra
 
 
 def screened_by_run(
-    bars: DataFrame, records: DataFrame, runs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+    bars: DataFrame,
+    records: DataFrame,
+    runs: DataFrame,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    chosen: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-run features, volatility-passing tickers, and their enriched rows."""
-    feats = asset_features_by_run(bars, runs, rows_per_chunk)
+    """Per-run features, volatility-passing tickers, and their enriched rows.
+
+    The per-run features (one row per run and ticker) are written once, as
+    every later count and join reads them. ``chosen`` may pass in
+    :func:`chosen_metadata_by_threshold` when the caller already has it.
+    """
+    feats = stored(asset_features_by_run(bars, runs, rows_per_chunk), "run_features")
     params = F.broadcast(runs.select("run_id", "volatility_ceiling", "pe_threshold", "top_k"))
     v = F.col("volatility")
     passing = feats.join(params, "run_id").where(~F.isnan(v) & (v < F.col("volatility_ceiling")))
-    chosen = chosen_metadata_by_threshold(records, runs).select(
+    if chosen is None:
+        chosen = chosen_metadata_by_threshold(records, runs)
+    chosen = chosen.select(
         "pe_threshold", F.col("symbol").alias("ticker"), "name", "industry", "sector",
         F.col("price_earning_ratio").alias("pe_ratio"),
     )
@@ -142,12 +154,13 @@ def screen_funnel(
     ``n_pe_pass`` symbols with a passing record, ``n_joined`` tickers passing
     both, and ``n_ranked = min(n_joined, top_k)``.
     """
-    feats, passing, enriched = screened_by_run(bars, records, runs, rows_per_chunk)
+    chosen = stored(chosen_metadata_by_threshold(records, runs), "run_metadata")
+    feats, passing, enriched = screened_by_run(bars, records, runs, rows_per_chunk, chosen)
     by_feats = feats.groupBy("run_id").agg(
         F.sum("n_bars").alias("n_bars"), F.count(F.lit(1)).alias("n_tickers")
     )
     by_vol = passing.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_vol_pass"))
-    pe_counts = chosen_metadata_by_threshold(records, runs).groupBy("pe_threshold").agg(
+    pe_counts = chosen.groupBy("pe_threshold").agg(
         F.count(F.lit(1)).alias("n_pe_pass")
     )
     by_pe = runs.select("run_id", "pe_threshold").join(pe_counts, "pe_threshold", "left")

@@ -43,3 +43,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    Used where a plan would otherwise evaluate the same input more than once
+    (a layout that counts days and then places bars, a table consulted by
+    several later steps): the expensive part runs once, later reads prune to
+    the columns they need, and the lineage is cut, so a lost executor costs a
+    re-read of these files rather than a re-run of everything before them.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
