@@ -45,6 +45,22 @@ def parse_date(text: Column) -> Column:
     return F.when(is_date_shape(text), date_value(text))
 
 
+def date_text_in_years(first_year: int, last_year: int, column: str = "date") -> Column:
+    """A cheap test on raw date text that every parsable date from those years passes.
+
+    A date parses only as four year digits, a dash, month and day, so its
+    text sorts among texts exactly as its year sorts among years. The test is
+    two plain string comparisons, which the Parquet scan uses to skip row
+    groups; it only narrows the lines to parse, and the exact date filter
+    still runs on the parsed value.
+    """
+    text = F.col(column)
+    cond = text >= F.lit(f"{first_year:04d}")
+    if last_year < 9999:
+        cond = cond & (text < F.lit(f"{last_year + 1:04d}"))
+    return cond
+
+
 def is_number(text: Column) -> Column:
     """True when ``text`` is a number by the rules above (FALSE for NULL)."""
     return F.coalesce(text.rlike(_NUMBER), F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourse.config import DEFAULT_PARAMS
-from bourse.operators.cleaning import parse_prices, project_assets
+from bourse.operators.cleaning import parse_prices, parse_prices_between, project_assets
 from bourse.session import read_table, stored
 from bourse.sources.assets import read_assets_json
 
@@ -36,6 +36,28 @@ def stored_bars(spark: SparkSession, folder: str, keep: list[str] | None = None)
     return stored(bars(spark, folder, keep=keep), "bars")
 
 
+def lookback_bars(spark: SparkSession, folder: str, params=DEFAULT_PARAMS) -> DataFrame:
+    """Typed bars inside one screen's lookback, parsed and written once.
+
+    Only lines whose date text can fall in the lookback's years are parsed, so
+    a screen over a long history reads and types about one year of it.
+    """
+    from bourse.functions.timeutil import lookback
+
+    lb = lookback(params.end_date, params.lookback_days, params.tz)
+    return stored(parse_prices_between(price_lines(spark, folder), lb.first_date, lb.last_date), "bars")
+
+
+def run_bars(spark: SparkSession, folder: str, runs: DataFrame) -> DataFrame:
+    """Typed bars dated inside any run's lookback, parsed and written once."""
+    from bourse.plans.runs import covering_dates
+
+    span = covering_dates(runs)
+    if span is None:
+        return bars(spark, folder).limit(0)
+    return stored(parse_prices_between(price_lines(spark, folder), *span), "bars")
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Projected metadata records with ``file_id``, ``file_name``, ``loaded_at`` and ``pos``."""
     return project_assets(read_assets_json(read_table(spark, folder, "asset_files")))
@@ -49,7 +71,7 @@ def rank_investments(spark: SparkSession, folder: str) -> DataFrame:
     """The default screen over the landed tables."""
     from bourse.plans.screen import rank_investments as rank
 
-    return rank(stored_bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
+    return rank(lookback_bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
 
 
 # --- cleaning -------------------------------------------------------------------
@@ -192,15 +214,17 @@ def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
 # --- features and screen --------------------------------------------------------
 
 def filter_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.functions.timeutil import lookback
     from bourse.plans.screen import filter_lookback as op
 
-    return op(bars(spark, folder), DEFAULT_PARAMS)
+    lb = lookback(DEFAULT_PARAMS.end_date, DEFAULT_PARAMS.lookback_days, DEFAULT_PARAMS.tz)
+    return op(parse_prices_between(price_lines(spark, folder), lb.first_date, lb.last_date), DEFAULT_PARAMS)
 
 
 def asset_features(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.screen import screen_features
 
-    return screen_features(stored_bars(spark, folder), DEFAULT_PARAMS)
+    return screen_features(lookback_bars(spark, folder), DEFAULT_PARAMS)
 
 
 def trailing_return(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +267,7 @@ def dedupe_assets(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_assets(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.screen import enriched_screen
 
-    return enriched_screen(stored_bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
+    return enriched_screen(lookback_bars(spark, folder), records(spark, folder), DEFAULT_PARAMS)
 
 
 def filter_pe(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,19 +319,22 @@ def lookback_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def asset_features_by_run(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.runs import asset_features_by_run as op
 
-    return op(stored_bars(spark, folder), screen_runs(spark, folder))
+    runs = screen_runs(spark, folder)
+    return op(run_bars(spark, folder, runs), runs)
 
 
 def rank_investments_by_run(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.runs import rank_investments_by_run as op
 
-    return op(stored_bars(spark, folder), records(spark, folder), screen_runs(spark, folder))
+    runs = screen_runs(spark, folder)
+    return op(run_bars(spark, folder, runs), records(spark, folder), runs)
 
 
 def screen_funnel(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.runs import screen_funnel as op
 
-    return op(stored_bars(spark, folder), records(spark, folder), screen_runs(spark, folder))
+    runs = screen_runs(spark, folder)
+    return op(run_bars(spark, folder, runs), records(spark, folder), runs)
 
 
 # --- quality, coverage, repeated bars -------------------------------------------

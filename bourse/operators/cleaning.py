@@ -8,11 +8,14 @@ stops a load and every line can be accounted for.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.parsing import (
     all_fields_parse,
+    date_text_in_years,
     field_checks,
     first_bad_field,
     is_complete,
@@ -68,6 +71,21 @@ def parse_prices(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return typed.select(*BAR_OUTPUT, *extra)
 
 
+def parse_prices_between(
+    lines: DataFrame, first_date: dt.date, last_date: dt.date, keep: list[str] | None = None
+) -> DataFrame:
+    """Typed bars dated ``first_date`` to ``last_date``, both included.
+
+    The same bars as :func:`parse_prices` followed by a date filter, but the
+    lines are first narrowed by a test on their raw date text that the scan
+    can evaluate, so lines from other years are neither parsed nor, where
+    row-group statistics allow, read.
+    """
+    narrowed = lines.where(date_text_in_years(first_date.year, last_date.year))
+    typed = parse_prices(narrowed, keep=keep)
+    return typed.where(F.col("date").between(F.lit(first_date), F.lit(last_date)))
+
+
 def reject_prices(lines: DataFrame) -> DataFrame:
     """Complete lines that do not parse, with the first field at fault.
 
@@ -102,6 +120,7 @@ __all__ = [
     "classify_prices",
     "drop_incomplete_prices",
     "parse_prices",
+    "parse_prices_between",
     "project_assets",
     "reject_prices",
 ]

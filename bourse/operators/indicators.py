@@ -6,11 +6,10 @@ recurrence ``y1 = x1``, ``yi = y(i-1) + alpha * (xi - y(i-1))`` with
 ``alpha = 2 / (1 + span)``: not the bias-corrected weighted mean, and a NaN
 input makes every later value NaN rather than being stepped over.
 
-The exact recurrence is sequential, so it runs per chunk of a series (see
-``bourse.operators.series``) in a grouped pandas function, seeded with zero,
-and the chunks are stitched together afterwards: the value at row ``j`` of a
-chunk is ``z_j + (1 - alpha)^j * seed`` where ``seed`` is the last value of
-the previous chunk. ``ewm_bounded`` instead folds a bounded frame of earlier
+The exact recurrence is sequential. Each chunk of a series (see
+``bourse.operators.series``) learns its starting value natively from the
+chunk table, then one pandas pass per partition runs the recurrence over
+rows sorted by series and position. ``ewm_bounded`` instead folds a bounded frame of earlier
 rows natively, to a stated error, which keeps it inside the JVM.
 """
 
@@ -18,7 +17,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +24,7 @@ from pyspark.sql import types as T
 from bourse.config import DEFAULT_ROWS_PER_CHUNK
 from bourse.functions import mathx
 from bourse.operators.series import KEYS, carry, layout, own_rows, series_window
+from bourse.session import stored
 
 
 def with_prev_close(bars: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
@@ -65,52 +64,37 @@ def _alpha(span: float) -> float:
     return 2.0 / (1.0 + span)
 
 
-def _local_recurrence(alpha: float, value: str, out: str):
-    """Grouped pandas function: zero-seeded recurrence over one chunk.
+def _seeded_scan(alpha: float, value: str, out: str, group: list[str]):
+    """Per-partition pandas function: the recurrence over rows sorted by ``group`` then ``pos``.
 
-    The first chunk of a series is seeded with its first value instead, which
-    is the exact recurrence. Returns the rows with ``out`` (the local value)
-    and ``_j`` (1-based row index in the chunk). Defined as a closure so
-    executors need no import of this package.
+    Rows arrive in Arrow batches; the running value carries from one batch to
+    the next and restarts at each new ``group`` value. A series' first chunk
+    starts from its first value (the exact recurrence); a later chunk starts
+    from ``_seed``, the value at the end of the chunk before it. Adds ``out``
+    and ``_nan``. Defined as a closure so executors need no import of this
+    package.
     """
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="stable")
-        xs = pdf[value].astype("float64").tolist()
-        first_chunk = int(pdf["pos"].iloc[0]) == 1
-        ys = [0.0] * len(xs)
-        acc = None if first_chunk else 0.0
-        for i, x in enumerate(xs):
-            acc = x if acc is None else acc + alpha * (x - acc)
-            ys[i] = acc
-        # Arrow turns a pandas NaN into NULL, so NaN travels as a flag.
-        nan = [y != y for y in ys]
-        pdf = pdf.assign(**{out: [0.0 if n else y for y, n in zip(ys, nan)], "_nan": nan,
-                            "_j": range(1, len(xs) + 1)})
-        return pdf
-
-    return run
-
-
-def _chunk_seeds(decay: float, keys: list[str]):
-    """Grouped pandas function over one series' chunk table: each chunk's seed.
-
-    ``Y_c = decay^L_c * Y_(c-1) + Z_c`` where ``L_c`` is the chunk's length and
-    ``Z_c`` its zero-seeded last value; the seed of chunk ``c`` is ``Y_(c-1)``.
-    A series has one row per chunk here, so the groups are small.
-    """
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk", kind="stable")
-        prev = 0.0
-        seeds = []
-        for length, z in zip(pdf["_len"].tolist(), pdf["_z"].tolist()):
-            seeds.append(prev)
-            prev = decay ** int(length) * prev + z
-        out = pdf[keys + ["chunk"]].copy()
-        out["seed_nan"] = [v != v for v in seeds]
-        out["seed"] = [0.0 if v != v else v for v in seeds]
-        return out
+    def run(batches):
+        current = None
+        acc = None
+        for pdf in batches:
+            keys = list(zip(*[pdf[c].tolist() for c in group]))
+            xs = pdf[value].astype("float64").tolist()
+            positions = pdf["pos"].tolist()
+            seeds = pdf["_seed"].astype("float64").tolist()
+            ys = [0.0] * len(xs)
+            for i, x in enumerate(xs):
+                if keys[i] != current:
+                    current = keys[i]
+                    acc = None if positions[i] == 1 else seeds[i]
+                acc = x if acc is None else acc + alpha * (x - acc)
+                ys[i] = acc
+            # Arrow turns a pandas NaN into NULL, so NaN travels as a flag.
+            nan = [y != y for y in ys]
+            yield pdf.drop(columns=["_seed"]).assign(
+                **{out: [0.0 if n else y for y, n in zip(ys, nan)], "_nan": nan}
+            )
 
     return run
 
@@ -121,51 +105,64 @@ def ewm_column(
     """Add ``out``, the exact EWM of ``value``, to a series frame of own rows.
 
     ``frame`` must carry ``keys``, ``chunk`` and ``pos`` (from
-    :func:`bourse.operators.series.layout` after :func:`own_rows`). Work is
-    grouped per ``(keys, chunk)``, so no group exceeds one chunk.
+    :func:`bourse.operators.series.layout` after :func:`own_rows`).
+
+    1. Each chunk's value at its end, had it started from zero, is a weighted
+       sum of its values (``alpha * decay^(end - pos)``; the first value of a
+       series weighs ``decay^(end - 1)``), so it is a plain aggregate.
+    2. A chunk's seed, the exact value at the end of the chunk before it,
+       folds the chunk table of its series: ``Y_c = decay^len_c * Y_(c-1) + Z_c``.
+       That table has one row per chunk, so it stays small.
+    3. One pass per partition over rows sorted by series, chunk and position
+       runs the recurrence from each chunk's seed, in Arrow batches, so no
+       task holds more than a batch and no group is ever materialised.
+
+    The frame is written once below the shared checkpoint folder first, as
+    steps 1 and 3 both read it.
     """
     alpha = _alpha(span)
     decay = 1.0 - alpha
     keys = list(keys)
+    group = [*keys, "chunk"]
+    d = F.lit(decay)
+    # Both the chunk table and the scan read the frame, so it is written once.
+    frame = stored(frame, "ewm_input")
+
+    end = F.max("pos").over(Window.partitionBy(*group))
+    weighted = frame.select(
+        *group, "pos", F.col(value).alias("_x"), end.alias("_end")
+    ).select(
+        *group,
+        F.when(F.col("pos") == 1, F.pow(d, F.col("_end") - 1))
+        .otherwise(F.lit(alpha) * F.pow(d, F.col("_end") - F.col("pos"))).alias("_w"),
+        "_x",
+    )
+    ends = weighted.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_len"), F.sum(F.col("_w") * F.col("_x")).alias("_z")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    history = F.array_sort(F.collect_list(F.struct("chunk", "_len", "_z")).over(earlier))
+    seed = F.aggregate(history, F.lit(0.0), lambda acc, e: acc * F.pow(d, e["_len"]) + e["_z"])
+    seeds = ends.select(*group, seed.alias("_seed"))
+
     # Arrow turns a pandas NaN into NULL on the way back, so NaN in every
     # double column that passes through the pandas function travels as a flag.
     doubles = [f.name for f in frame.schema.fields if isinstance(f.dataType, T.DoubleType)]
     flagged = frame.select("*", *[F.isnan(c).alias(f"_isnan_{c}") for c in doubles])
+    seeded = flagged.join(seeds, group, "left")
+    arranged = seeded.repartition(*group).sortWithinPartitions(*group, "pos")
     schema = T.StructType(
         flagged.schema.fields
-        + [T.StructField(out, T.DoubleType()), T.StructField("_nan", T.BooleanType()),
-           T.StructField("_j", T.LongType())]
+        + [T.StructField(out, T.DoubleType()), T.StructField("_nan", T.BooleanType())]
     )
-    local = flagged.groupBy(*keys, "chunk").applyInPandas(_local_recurrence(alpha, value, out), schema)
+    scanned = arranged.mapInPandas(_seeded_scan(alpha, value, out, group), schema)
     nan = F.lit(float("nan"))
-    local = local.select(
+    return scanned.select(
         *[F.when(F.col(f"_isnan_{c}"), nan).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c)
           for c in frame.columns],
         F.when(F.col("_nan"), nan).otherwise(F.col(out)).alias(out),
-        "_j",
     )
 
-    # Stitch chunks: Y_c = decay^L_c * Y_(c-1) + Z_c, folded over the chunk table.
-    ends = local.groupBy(*keys, "chunk").agg(
-        F.count(F.lit(1)).alias("_len"), F.max_by(F.col(out), F.col("pos")).alias("_z")
-    )
-    seed_schema = T.StructType(
-        [f for f in ends.schema.fields if f.name in keys]
-        + [T.StructField("chunk", T.LongType()), T.StructField("seed_nan", T.BooleanType()),
-           T.StructField("seed", T.DoubleType())]
-    )
-    seeds = ends.groupBy(*keys).applyInPandas(_chunk_seeds(decay, keys), seed_schema)
-    seeds = seeds.select(
-        *keys, "chunk", F.when(F.col("seed_nan"), F.lit(float("nan"))).otherwise(F.col("seed")).alias("seed")
-    )
-    joined = local.join(seeds, [*keys, "chunk"], "left")
-    seed = F.coalesce(F.col("seed"), F.lit(0.0))
-    # After a non-finite value the recurrence only yields NaN.
-    value_col = F.when(F.isnan(seed) | (F.abs(seed) == float("inf")), F.lit(float("nan"))).otherwise(
-        F.col(out) + F.pow(F.lit(decay), F.col("_j")) * seed
-    )
-    return joined.withColumn(out, value_col).drop("seed", "_j")
-
 
 def ewm(
     bars: DataFrame, span: float = 12, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
@@ -279,15 +276,49 @@ def rolling_volatility(
     Population deviation of the signed logs of the ``size - 1`` one-step
     returns in the window; NaN if any of them is NaN or infinite. Full
     windows only (``pos >= size``).
+
+    A sliding frame would re-aggregate all ``size - 1`` values at every row.
+    Instead the series is cut into blocks of ``b = size - 1`` rows, and each
+    window is the end of one block plus the start of the next: the running
+    total within the current block, plus the remainder of the previous block
+    after the row ``b`` positions back (that block's total minus its running
+    total at that row). Every sum involves at most one block, so the cost is
+    linear and the rounding error stays that of a ``b``-row sum however long
+    the series.
     """
     if size < 2:
         raise ValueError("size must be >= 2")
+    b = size - 1
     frame = layout(bars, size, rows_per_chunk=rows_per_chunk)
     w = series_window()
     s = mathx.signed_log(mathx.simple_return(F.col("close"), F.lag("close", 1).over(w)))
-    frame = frame.withColumn("_s", s)
-    frame_w = w.rowsBetween(2 - size, 0)
-    bad = F.max(_non_finite(F.col("_s")).cast("int")).over(frame_w)
-    vol = F.when(bad > 0, F.lit(float("nan"))).otherwise(F.stddev_pop("_s").over(frame_w))
-    frame = frame.withColumn("volatility", vol)
-    return own_rows(frame).where(F.col("pos") >= size).select("ticker", "pos", "date", "volatility")
+    frame = frame.withColumn("_s", s).select(
+        "ticker", "chunk", "pos", "date", "is_halo",
+        F.floor((F.col("pos") - 1) / F.lit(b)).alias("_block"),
+        # Non-finite values are counted apart and left out of the sums.
+        F.when(_non_finite(F.col("_s")), 1).otherwise(0).alias("_bad"),
+        F.when(_non_finite(F.col("_s")), None).otherwise(F.col("_s")).alias("_v"),
+    )
+    sums = {"_bad": F.col("_bad").cast("long"), "_s1": F.col("_v"), "_s2": F.col("_v") * F.col("_v")}
+    block = Window.partitionBy("ticker", "chunk", "_block").orderBy("pos")
+    upto = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    frame = frame.select(
+        "*",
+        *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(f"{n}_run") for n, c in sums.items()],
+        *[F.coalesce(F.sum(c).over(whole), F.lit(0)).alias(f"{n}_all") for n, c in sums.items()],
+    )
+    # Ordered by block, then position: the same order as the block window, so no new sort.
+    back = Window.partitionBy("ticker", "chunk").orderBy("_block", "pos")
+    total = {
+        n: F.col(f"{n}_run") + F.coalesce(F.lag(F.col(f"{n}_all") - F.col(f"{n}_run"), b).over(back), F.lit(0))
+        for n in sums
+    }
+    frame = frame.select("ticker", "pos", "date", "is_halo", *[c.alias(n) for n, c in total.items()])
+    mean = F.col("_s1") / F.lit(float(b))
+    var = F.greatest(F.col("_s2") / F.lit(float(b)) - mean * mean, F.lit(0.0))
+    vol = F.when(F.col("_bad") > 0, F.lit(float("nan"))).otherwise(F.sqrt(var))
+    return (
+        frame.where(~F.col("is_halo") & (F.col("pos") >= size))
+        .select("ticker", "pos", "date", vol.alias("volatility"))
+    )

@@ -21,6 +21,8 @@ own parameters. Runs are evaluated together, without a driver-side loop:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,18 @@ def lookback_bounds(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", *[c.alias(n) for n, c in cols.items()])
 
 
+def covering_dates(runs: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """The earliest first date and the latest last date over all runs; None without runs.
+
+    One aggregate row comes back to the driver, so the bars can be narrowed
+    to the dates any run can use by a filter that reaches the scan.
+    """
+    row = lookback_bounds(runs).agg(F.min("first_date"), F.max("last_date")).first()
+    if row is None or row[0] is None:
+        return None
+    return row[0], row[1]
+
+
 def run_calendar(runs: DataFrame) -> DataFrame:
     """``run_id, date, first_date`` for every date inside each run's lookback."""
     bounds = lookback_bounds(runs)
