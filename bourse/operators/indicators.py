@@ -64,37 +64,39 @@ def _alpha(span: float) -> float:
     return 2.0 / (1.0 + span)
 
 
-def _seeded_scan(alpha: float, value: str, out: str, group: list[str]):
+def _chunk_scan(alpha: float, value: str, out: str, group: list[str]):
     """Per-partition pandas function: the recurrence over rows sorted by ``group`` then ``pos``.
 
     Rows arrive in Arrow batches; the running value carries from one batch to
     the next and restarts at each new ``group`` value. A series' first chunk
     starts from its first value (the exact recurrence); a later chunk starts
-    from ``_seed``, the value at the end of the chunk before it. Adds ``out``
-    and ``_nan``. Defined as a closure so executors need no import of this
-    package.
+    from zero and is corrected afterwards. Adds ``out``, ``_nan`` and ``_j``
+    (1-based row index within the chunk). Defined as a closure so executors
+    need no import of this package.
     """
 
     def run(batches):
         current = None
         acc = None
+        j = 0
         for pdf in batches:
             keys = list(zip(*[pdf[c].tolist() for c in group]))
             xs = pdf[value].astype("float64").tolist()
             positions = pdf["pos"].tolist()
-            seeds = pdf["_seed"].astype("float64").tolist()
             ys = [0.0] * len(xs)
+            js = [0] * len(xs)
             for i, x in enumerate(xs):
                 if keys[i] != current:
                     current = keys[i]
-                    acc = None if positions[i] == 1 else seeds[i]
+                    acc = None if positions[i] == 1 else 0.0
+                    j = 0
                 acc = x if acc is None else acc + alpha * (x - acc)
+                j += 1
                 ys[i] = acc
+                js[i] = j
             # Arrow turns a pandas NaN into NULL, so NaN travels as a flag.
             nan = [y != y for y in ys]
-            yield pdf.drop(columns=["_seed"]).assign(
-                **{out: [0.0 if n else y for y, n in zip(ys, nan)], "_nan": nan}
-            )
+            yield pdf.assign(**{out: [0.0 if n else y for y, n in zip(ys, nan)], "_nan": nan, "_j": js})
 
     return run
 
@@ -107,31 +109,45 @@ def ewm_column(
     ``frame`` must carry ``keys``, ``chunk`` and ``pos`` (from
     :func:`bourse.operators.series.layout` after :func:`own_rows`).
 
-    1. Each chunk's value at its end, had it started from zero, is a weighted
-       sum of its values (``alpha * decay^(end - pos)``; the first value of a
-       series weighs ``decay^(end - 1)``), so it is a plain aggregate.
-    2. A chunk's seed, the exact value at the end of the chunk before it,
+    1. One pass per partition, over rows hashed by series and chunk and
+       sorted by position, runs the recurrence in Arrow batches: from the
+       first value in a series' first chunk, from zero in later chunks. No
+       task holds more than a batch and no group is ever materialised.
+    2. Each chunk's zero-started value at its end is a weighted sum of its
+       values (``alpha * decay^(end - pos)``; a series' first value weighs
+       ``decay^(end - 1)``), so it is a plain aggregate over the frame.
+    3. A chunk's seed, the exact value at the end of the chunk before it,
        folds the chunk table of its series: ``Y_c = decay^len_c * Y_(c-1) + Z_c``.
        That table has one row per chunk, so it stays small.
-    3. One pass per partition over rows sorted by series, chunk and position
-       runs the recurrence from each chunk's seed, in Arrow batches, so no
-       task holds more than a batch and no group is ever materialised.
+    4. The value at row ``j`` of a chunk is ``z_j + decay^j * seed``; after a
+       non-finite value the recurrence only yields NaN.
 
     The frame is written once below the shared checkpoint folder first, as
-    steps 1 and 3 both read it.
+    steps 1 and 2 both read it.
     """
     alpha = _alpha(span)
     decay = 1.0 - alpha
     keys = list(keys)
     group = [*keys, "chunk"]
     d = F.lit(decay)
-    # Both the chunk table and the scan read the frame, so it is written once.
     frame = stored(frame, "ewm_input")
 
+    # Arrow turns a pandas NaN into NULL on the way back, so NaN in every
+    # double column that passes through the pandas function travels as a flag.
+    doubles = [f.name for f in frame.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    flagged = frame.select("*", *[F.isnan(c).alias(f"_isnan_{c}") for c in doubles])
+    # The stored frame has no partitioning, so this shuffle always runs and
+    # keeps every chunk within one partition.
+    arranged = flagged.repartition(*group).sortWithinPartitions(*group, "pos")
+    schema = T.StructType(
+        flagged.schema.fields
+        + [T.StructField(out, T.DoubleType()), T.StructField("_nan", T.BooleanType()),
+           T.StructField("_j", T.LongType())]
+    )
+    scanned = arranged.mapInPandas(_chunk_scan(alpha, value, out, group), schema)
+
     end = F.max("pos").over(Window.partitionBy(*group))
-    weighted = frame.select(
-        *group, "pos", F.col(value).alias("_x"), end.alias("_end")
-    ).select(
+    weighted = frame.select(*group, "pos", F.col(value).alias("_x"), end.alias("_end")).select(
         *group,
         F.when(F.col("pos") == 1, F.pow(d, F.col("_end") - 1))
         .otherwise(F.lit(alpha) * F.pow(d, F.col("_end") - F.col("pos"))).alias("_w"),
@@ -145,22 +161,17 @@ def ewm_column(
     seed = F.aggregate(history, F.lit(0.0), lambda acc, e: acc * F.pow(d, e["_len"]) + e["_z"])
     seeds = ends.select(*group, seed.alias("_seed"))
 
-    # Arrow turns a pandas NaN into NULL on the way back, so NaN in every
-    # double column that passes through the pandas function travels as a flag.
-    doubles = [f.name for f in frame.schema.fields if isinstance(f.dataType, T.DoubleType)]
-    flagged = frame.select("*", *[F.isnan(c).alias(f"_isnan_{c}") for c in doubles])
-    seeded = flagged.join(seeds, group, "left")
-    arranged = seeded.repartition(*group).sortWithinPartitions(*group, "pos")
-    schema = T.StructType(
-        flagged.schema.fields
-        + [T.StructField(out, T.DoubleType()), T.StructField("_nan", T.BooleanType())]
-    )
-    scanned = arranged.mapInPandas(_seeded_scan(alpha, value, out, group), schema)
     nan = F.lit(float("nan"))
-    return scanned.select(
+    joined = scanned.join(seeds, group, "left")
+    s = F.coalesce(F.col("_seed"), F.lit(0.0))
+    value_col = (
+        F.when(F.col("_nan") | F.isnan(s) | (F.abs(s) == float("inf")), nan)
+        .otherwise(F.col(out) + F.pow(d, F.col("_j")) * s)
+    )
+    return joined.select(
         *[F.when(F.col(f"_isnan_{c}"), nan).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c)
           for c in frame.columns],
-        F.when(F.col("_nan"), nan).otherwise(F.col(out)).alias(out),
+        value_col.alias(out),
     )
 
 
