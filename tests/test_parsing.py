@@ -72,3 +72,52 @@ def test_parsing_does_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert before == after
+
+
+BOUNDARY_LINES = [
+    ("2019-03-31", "1", "2", "0.5", "1.5", "1.4", "100", "A"),
+    ("2019-4-1", "1", "2", "0.5", "1.5", "1.4", "100", "A"),
+    ("2019-04-01", "1", "2", "0.5", "1.5", "1.4", "100", "B"),
+    ("2018-12-31", "1", "2", "0.5", "1.5", "1.4", "100", "B"),
+    ("2020-4-1", "1", "2", "0.5", "1.5", "1.4", "100", "C"),
+    ("2020-04-02", "1", "2", "0.5", "1.5", "1.4", "100", "C"),
+    ("2020-12-31", "1", "2", "0.5", "1.5", "1.4", "100", "C"),
+    ("2021-01-01", "1", "2", "0.5", "1.5", "1.4", "100", "C"),
+    ("2020-02-30", "1", "2", "0.5", "1.5", "1.4", "100", "D"),
+    ("2019-10-10", "1", "2", "0.5", "1.5", "1.4", "100", "E"),
+    ("9999-12-31", "1", "2", "0.5", "1.5", "1.4", "100", "F"),
+    (" 2019-10-10", "1", "2", "0.5", "1.5", "1.4", "100", "G"),
+]
+
+
+def _ids(df):
+    return sorted(r.line_id for r in df.collect())
+
+
+def test_narrowed_parse_equals_parse_then_filter(spark, odd_dir):
+    import pyspark.sql.functions as F
+
+    from bourse.operators.cleaning import parse_prices_between
+
+    lines = make_lines(spark, BOUNDARY_LINES)
+    for first, last in [
+        (dt.date(2019, 4, 1), dt.date(2020, 4, 1)),
+        (dt.date(2019, 1, 1), dt.date(2019, 12, 31)),
+        (dt.date(2020, 1, 1), dt.date(9999, 12, 31)),
+    ]:
+        want = parse_prices(lines).where(F.col("date").between(first, last))
+        assert _ids(parse_prices_between(lines, first, last)) == _ids(want)
+
+    odd = spark.read.parquet(f"{odd_dir}/price_lines.parquet")
+    first, last = dt.date(2019, 4, 1), dt.date(2020, 4, 1)
+    want = parse_prices(odd).where(F.col("date").between(first, last))
+    assert _ids(parse_prices_between(odd, first, last)) == _ids(want)
+
+
+def test_year_test_reaches_the_scan(spark, odd_dir, capsys):
+    from bourse.operators.cleaning import parse_prices_between
+
+    odd = spark.read.parquet(f"{odd_dir}/price_lines.parquet")
+    parse_prices_between(odd, dt.date(2019, 4, 1), dt.date(2020, 4, 1)).explain()
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(date,2019)" in plan and "LessThan(date,2021)" in plan
