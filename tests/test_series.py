@@ -161,3 +161,41 @@ def test_cum_sum_of_diff_is_close_minus_first(many):
     for x, y in zip(d, c):
         run += x.diff
         assert run == pytest.approx(y.close - c[0].close, abs=1e-9)
+
+
+def _brute_rolling_volatility(closes, size):
+    """Direct evaluation: population deviation of the signed logs in each full window."""
+    out = {}
+    logs = [None]
+    for a, b in zip(closes, closes[1:]):
+        r = (b - a) / a if a != 0 else (math.copysign(math.inf, b - a) if b != a else math.nan)
+        logs.append(math.log(r) if r > 0 else (-math.log(-r) if r < 0 else r))
+    for pos in range(size, len(closes) + 1):
+        window = logs[pos - size + 1:pos]
+        if any(math.isnan(v) or math.isinf(v) for v in window):
+            out[pos] = math.nan
+            continue
+        mean = sum(window) / len(window)
+        out[pos] = math.sqrt(sum((v - mean) ** 2 for v in window) / len(window))
+    return out
+
+
+def test_rolling_volatility_matches_direct_evaluation(spark):
+    # Made-up series: tiny relative moves (signed logs near -11 with a small
+    # spread, where sums of squares cancel badly), a long flat run, then a
+    # zero close and a NaN close, which poison the windows that hold them.
+    closes = [1000.0 + 0.01 * math.sin(k / 7.0) + 1e-4 * (k % 3) for k in range(700)]
+    closes += [1000.0] * 60
+    closes += [1000.0 + k for k in range(40)] + [0.0] + [5.0 + k for k in range(30)] + [math.nan]
+    closes += [3.0 + 0.5 * math.cos(k) for k in range(300)]
+    bars = make_bars(spark, {"X": closes})
+    size = 30
+    want = _brute_rolling_volatility(closes, size)
+    for chunk in (10_000, 97):
+        got = {r.pos: r.volatility for r in I.rolling_volatility(bars, size, rows_per_chunk=chunk).collect()}
+        assert set(got) == set(want)
+        for pos, v in want.items():
+            if math.isnan(v):
+                assert math.isnan(got[pos]), pos
+            else:
+                assert got[pos] == pytest.approx(v, rel=1e-9, abs=1e-9), pos
