@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bourse.config import DEFAULT_PARAMS, DEFAULT_ROWS_PER_CHUNK, ScreenParams
-from bourse.operators.cleaning import parse_prices
+from bourse.functions.timeutil import lookback
+from bourse.operators.cleaning import parse_prices_between
 from bourse.operators.ranking import top_k
-from bourse.plans.screen import chosen_metadata, filter_lookback, filter_volatility
+from bourse.plans.screen import chosen_metadata, filter_volatility
 from bourse.operators.assets import enrich_assets
 from bourse.operators.features import asset_features
 from bourse.schemas import RANKING_COLUMNS
@@ -41,7 +42,8 @@ def _update_features(
 ) -> bool:
     """Fold one micro-batch into the state and features tables; True if anything changed."""
     spark = batch.sparkSession
-    bars = filter_lookback(parse_prices(batch), params).withColumn("bucket", _bucket(buckets))
+    lb = lookback(params.end_date, params.lookback_days, params.tz)
+    bars = parse_prices_between(batch, lb.first_date, lb.last_date).withColumn("bucket", _bucket(buckets))
     # Replaying a batch replaces its own state folder, so it is never counted twice.
     bars.write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/state/batch_id={batch_id}")
     state = read_or_empty(spark, f"{out_dir}/state", STATE_SCHEMA)
