@@ -199,3 +199,43 @@ def test_rolling_volatility_matches_direct_evaluation(spark):
                 assert math.isnan(got[pos]), pos
             else:
                 assert got[pos] == pytest.approx(v, rel=1e-9, abs=1e-9), pos
+
+
+def _brute_ewm(xs, span):
+    alpha = 2.0 / (1.0 + span)
+    out, acc = [], None
+    for x in xs:
+        acc = x if acc is None else acc + alpha * (x - acc)
+        out.append(acc)
+    return out
+
+
+@pytest.mark.parametrize("partitions", ["1", "5"])
+def test_ewm_matches_the_recurrence_across_tiny_chunks(spark, partitions):
+    # Made-up series: one long ticker split into many chunks, one with an
+    # infinite close (NaN from the next bar on), one with a NaN close, one short.
+    series = {
+        "LONG": [50.0 + 5.0 * math.sin(k / 9.0) + 0.1 * k for k in range(400)],
+        "INF": [10.0 + k for k in range(30)] + [math.inf] + [12.0 + k for k in range(30)],
+        "NAN": [7.0 + 0.5 * k for k in range(25)] + [math.nan] + [3.0] * 20,
+        "ONE": [42.0],
+    }
+    bars = make_bars(spark, series, dates=None)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {}
+        for r in I.ewm(bars, 12, rows_per_chunk=7).collect():
+            got[(r.ticker, r.pos)] = r.ewm
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for ticker, closes in series.items():
+        want = _brute_ewm(closes, 12)
+        for pos, v in enumerate(want, start=1):
+            g = got[(ticker, pos)]
+            if math.isnan(v):
+                assert math.isnan(g), (ticker, pos)
+            elif math.isinf(v):
+                assert g == v, (ticker, pos)
+            else:
+                assert g == pytest.approx(v, rel=1e-12), (ticker, pos)
