@@ -97,7 +97,7 @@ def asset_features_by_run(
         F.max_by("close", "pos").alias("_last_close"),
         volatility_of(s_in).alias("volatility"),
     )
-    per = per.join(F.broadcast(periods), "run_id")
+    per = per.join(broadcast_if_small(periods, 100_000), "run_id")
     wanted = per.where(F.col("_last") - F.col("_n") >= F.col("_first")).select(
         "run_id", "ticker", (F.col("_last") - F.col("_n")).alias("pos")
     )
@@ -137,7 +137,7 @@ def screened_by_run(
     :func:`chosen_metadata_by_threshold` when the caller already has it.
     """
     feats = stored(asset_features_by_run(bars, runs, rows_per_chunk), "run_features")
-    params = F.broadcast(runs.select("run_id", "volatility_ceiling", "pe_threshold", "top_k"))
+    params = broadcast_if_small(runs.select("run_id", "volatility_ceiling", "pe_threshold", "top_k"), 100_000)
     v = F.col("volatility")
     passing = feats.join(params, "run_id").where(~F.isnan(v) & (v < F.col("volatility_ceiling")))
     if chosen is None:

@@ -50,6 +50,7 @@ def _update_features(
     touched = read_or_empty(spark, f"{out_dir}/state/batch_id={batch_id}", STATE_SCHEMA).select("bucket").distinct()
     if touched.limit(1).count() == 0:
         return False
+    # At most ``buckets`` rows, so the broadcast has a fixed bound.
     fresh = state.join(F.broadcast(touched), "bucket", "left_semi")
     feats = asset_features(fresh, params.return_periods, rows_per_chunk=rows_per_chunk)
     (
