@@ -53,3 +53,20 @@ def test_funnel_is_consistent(inputs):
     for r in fun:
         assert r.n_vol_pass <= r.n_tickers and r.n_joined <= min(r.n_vol_pass, r.n_pe_pass)
         assert r.n_ranked == ranked.get(r.run_id, 0)
+
+
+def test_no_runs_give_no_rows(inputs):
+    bars, recs, runs = inputs
+    none = runs.limit(0)
+    assert R.covering_dates(none) is None
+    assert R.rank_investments_by_run(bars, recs, none).count() == 0
+    funnel = R.screen_funnel(bars, recs, none)
+    assert funnel.count() == 0
+
+
+def test_covering_dates_span_every_run(inputs):
+    _, _, runs = inputs
+    first, last = R.covering_dates(runs)
+    bounds = R.lookback_bounds(runs).collect()
+    assert first == min(b.first_date for b in bounds)
+    assert last == max(b.last_date for b in bounds)
