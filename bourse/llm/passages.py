@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from bourse.llm.wordhash import byte_values, mix, shingles, span_hashes, text_groups, words
 from bourse.session import broadcast_if_small, stored
 
-#: Hash functions. A near copy at 0.8 shares no signature with chance 0.2 ** 4.
+#: Hash functions, and how many signatures a pair of documents must share. Equal
+#: passages share all, and a near copy at 0.8 shares enough in 97 of 100 cases.
+#: One common shingle gives unrelated texts no more than one.
 FUNCTIONS = 4
+LEAST_SHARED = 2
 #: Regions begin and end at multiples of this many words, so that few differ.
 GRID = 64
 
@@ -131,9 +134,10 @@ def repeated_passages(
     length = max(min_words - shingle + 1, 1)
     windows = stored(_signatures(documents, length, shingle), "signatures")
     firsts = windows.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")
-    ).where("first.doc_id < last").select(
-        "signature", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place"))
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")
+    ).where("first_doc_id < last").drop("last")
+    shared = stored(windows.join(firsts, "signature"), "shared-signatures")
+    origins = shared.where("doc_id = first_doc_id").groupBy("signature").agg(F.min("place").alias("first_place"))
 
     def low(place: str):
         return F.floor((F.greatest(F.min(place) - 2 * length, F.lit(0))) / GRID).cast("int") * GRID
@@ -142,9 +146,11 @@ def repeated_passages(
         return F.ceil((F.max(place) + 2 * length) / GRID).cast("int") * GRID
 
     pairs = stored(
-        windows.join(firsts, "signature").where("doc_id > first_doc_id").groupBy("doc_id", "first_doc_id").agg(
+        shared.where("doc_id > first_doc_id").join(origins, "signature").groupBy("doc_id", "first_doc_id").agg(
             low("place").alias("low"), high("place").alias("high"),
-            low("first_place").alias("first_low"), high("first_place").alias("first_high")), "passage-pairs")
+            low("first_place").alias("first_low"), high("first_place").alias("first_high"),
+            F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= LEAST_SHARED).drop("n"), "passage-pairs")
     regions = stored(_region_shingles(
         documents, pairs.select("doc_id", "low", "high").union(
             pairs.select("first_doc_id", "first_low", "first_high")), shingle), "passage-shingles")
