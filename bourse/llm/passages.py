@@ -27,6 +27,10 @@ from bourse.session import broadcast_if_small, stored
 #: One common shingle gives unrelated texts no more than one.
 FUNCTIONS = 4
 LEAST_SHARED = 2
+#: Shingles whose words, with their spaces, have fewer bytes than this on average
+#: come later in the order of every hash function, the shorter the later. They are
+#: mostly made of common words and would tie unrelated documents together.
+LONG_WORDS = 8
 #: Regions begin and end at multiples of this many words, so that few differ.
 GRID = 64
 
@@ -49,23 +53,24 @@ def compact_windows(hashes: np.ndarray, row: np.ndarray, length: int) -> np.ndar
     return np.unique((least[changed] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
 
 
-def _text_shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per group of rows: first row, shingle hashes, their row and their place in it."""
+def _text_shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per group of rows: first row, shingle hashes, their row, place in it and bytes."""
     values = byte_values(lower=True)
     for first, data, offsets in text_groups(texts):
         start, end, row = words(data, offsets)
         runs, at = shingles(span_hashes(data, start, end, values), row, size)
         row_start = np.searchsorted(row, np.arange(len(offsets) - 1))
-        yield first, runs, row[at], at - row_start[row[at]]
+        yield first, runs, row[at], at - row_start[row[at]], end[at + size - 1] - start[at]
 
 
 def _signatures(documents: DataFrame, length: int, size: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for first, runs, row, place in _text_shingles(batch.column("text"), size):
+            for first, runs, row, place, n_bytes in _text_shingles(batch.column("text"), size):
+                plain = np.clip((LONG_WORDS * size - n_bytes) // size, 0, 3).astype(np.uint64) << np.uint64(62)
                 for function in range(FUNCTIONS):
-                    own = mix(runs ^ mix(np.array([function + 1], np.uint64)))
+                    own = mix(runs ^ mix(np.array([function + 1], np.uint64))) >> np.uint64(2) | plain
                     at = compact_windows(own, row, length)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(own[at].view(np.int64)), pa.array(ids[first + row[at]]),
@@ -83,7 +88,7 @@ def _region_shingles(documents: DataFrame, regions: DataFrame, size: int) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, asked = batch.column("doc_id"), batch.column("regions")
-            for first, runs, row, _ in _text_shingles(batch.column("text"), size):
+            for first, runs, row, _, _ in _text_shingles(batch.column("text"), size):
                 short = mix(runs).astype(np.uint32).view(np.int32)
                 out_id, low, high, values = [], [], [], []
                 rows = int(row[-1]) + 1 if len(row) else 0
