@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: N-grams per profile, of languages and of documents.
 PROFILE_SIZE = 300
+#: Characters of training text counted at a time, to bound memory.
+COUNTED_TOGETHER = 500_000
 _SHIFT = 21
 _NONE = (1 << _SHIFT) - 1
 
@@ -57,12 +59,17 @@ def language_profiles(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[str, list] = {}
-            for text, lang in zip(batch.column("text"), batch.column("lang"), strict=True):
-                seen.setdefault(lang.as_py(), []).append(text.as_py())
-            for lang, texts in seen.items():
-                for start in range(0, len(texts), 1000):
-                    grams, n = gram_counts(" ".join(texts[start : start + 1000]))
+            rows: dict[str, list[int]] = {}
+            for row, lang in enumerate(batch.column("lang").to_pylist()):
+                rows.setdefault(lang, []).append(row)
+            for lang, own in rows.items():
+                texts: list[str] = []
+                for row in own:
+                    texts.append(batch.column("text")[row].as_py())
+                    if row != own[-1] and sum(map(len, texts)) < COUNTED_TOGETHER:
+                        continue
+                    grams, n = gram_counts(" ".join(texts))
+                    texts = []
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n)],
                         ["lang", "gram", "n"])

@@ -54,7 +54,7 @@ def sketch_documents(documents: DataFrame, shingle: int) -> DataFrame:
                     hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values)
                     else str(ids[row]).encode()
                 )
-                sketches.append(values[:SKETCH_SIZE].view(np.int64))
+                sketches.append(values[:SKETCH_SIZE].view(np.int64).copy())
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(sketches, pa.list_(pa.int64()))],

@@ -16,7 +16,7 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 #: Texts are worked on in groups of about this many bytes, to bound memory.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
