@@ -113,6 +113,20 @@ def pct_change(spark: SparkSession, folder: str) -> DataFrame:
     return op(stored_bars(spark, folder), 1)
 
 
+def rolling_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bar, the screen's five-row return as it stood at that bar."""
+    from bourse.operators.series import rolling_return as op
+
+    return op(stored_bars(spark, folder), 5)
+
+
+def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One bar per ticker and calendar month, from the latest version of each day."""
+    from bourse.operators.bars import dedupe_price_bars, monthly_bars as op
+
+    return op(dedupe_price_bars(bars(spark, folder, keep=["ingested_at"])))
+
+
 def cum_sum(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.series import cum_sum as op
 
@@ -330,6 +344,13 @@ def rank_investments_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return op(run_bars(spark, folder, runs), records(spark, folder), runs)
 
 
+def run_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, how often and how high the screening runs rank it."""
+    from bourse.plans.runs import run_stability as op
+
+    return op(rank_investments_by_run(spark, folder), screen_runs(spark, folder))
+
+
 def screen_funnel(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.plans.runs import screen_funnel as op
 
@@ -377,7 +398,7 @@ def dedupe_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     return op(bars(spark, folder, keep=["ingested_at"])).select(*BAR_TABLE_COLUMNS)
 
 
-UPSERT_CUTOFF = "2020-01-01 00:00:00"
+UPSERT_CUTOFF = "2020-01-01 00:00:00Z"
 
 
 def upsert_price_bars(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -404,7 +425,7 @@ def merge_assets(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.assets import merge_assets as merge
 
     recs = records(spark, folder)
-    cutoff = F.to_timestamp(F.lit("2022-01-01 00:00:00"))
+    cutoff = F.to_timestamp(F.lit("2022-01-01 00:00:00Z"))
     left = dedupe(recs.where(F.col("loaded_at") < cutoff))
     right = dedupe(recs.where(F.col("loaded_at") >= cutoff))
     return merge(left, right).select("symbol", "side", "file_id", "pos", "price_earning_ratio")

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from bourse.operators.series import pct_change
 
 
-def distinct_tickers_per_day(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date: exact bar count and a HyperLogLog++ estimate of distinct tickers.
+def distinct_tickers_per_day(bars: DataFrame, precision: int = 14) -> DataFrame:
+    """Per date: exact bar count and a HyperLogLog estimate of distinct tickers.
 
-    ``rsd`` is the sketch's relative standard deviation; at 0.01 the estimate
-    is within 5% of the exact count with overwhelming probability.
+    The sketch has ``2 ** precision`` registers. At 14 its relative standard
+    deviation is below 1%, and small counts are kept apart almost exactly, so
+    the estimate is within 5% of the exact count on quiet days too.
     """
     return bars.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("ticker", rsd).cast("double").alias("n_tickers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ticker", precision)).cast("double").alias("n_tickers_est"),
     )
 
 

@@ -44,6 +44,20 @@ def dedupe_price_bars(bars: DataFrame) -> DataFrame:
     return latest.select("ticker", "date", "_b.line_id", *[f"_b.{c}" for c in PRICE_NUMBERS], "_b.ingested_at")
 
 
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and calendar month of bars that are unique per ticker and date.
+
+    The month opens with its earliest bar and closes with its latest. A NaN
+    among the values makes that column NaN.
+    """
+    low = F.when(F.max(F.isnan("low")), F.lit(float("nan"))).otherwise(F.min("low"))
+    return bars.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        F.min_by("open", "date").alias("open"), F.max("high").alias("high"), low.alias("low"),
+        F.max_by("close", "date").alias("close"), F.max_by("adj_close", "date").alias("adj_close"),
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_dates"),
+    )
+
+
 def upsert_price_bars(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of deduplicated bars into a bar table keyed on (ticker, date).
 

@@ -171,6 +171,14 @@ def pct_change(
     return own_rows(frame).select("ticker", "pos", "date", "pct_change")
 
 
+def rolling_return(
+    bars: DataFrame, n: int = 5, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
+    """The screen's trailing return as it stood at each bar: 0.0 for the first ``n`` positions."""
+    returns = pct_change(bars, n, rows_per_chunk)
+    return returns.select("ticker", "pos", "date", F.coalesce("pct_change", F.lit(0.0)).alias("rolling_return"))
+
+
 def diff(bars: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """First difference of the close; 0.0 (not NULL) at the first bar."""
     frame = layout(bars, 1, rows_per_chunk=rows_per_chunk)

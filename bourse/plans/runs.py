@@ -315,6 +315,14 @@ def rank_investments_by_run(
     return ranked.select(*RUN_RANKING_COLUMNS)
 
 
+def run_stability(ranked: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per ticker, how many of the ranked runs hold it, its best and mean rank, first and last end date."""
+    return ranked.join(runs.select("run_id", "end_date"), "run_id").groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.min("rank").alias("best_rank"), F.avg("rank").alias("mean_rank"),
+        F.min("end_date").alias("first_end_date"), F.max("end_date").alias("last_end_date"),
+    )
+
+
 def screen_funnel(
     bars: DataFrame, records: DataFrame, runs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
 ) -> DataFrame:

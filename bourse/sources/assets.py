@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from bourse.schemas import ASSET_FILE_SCHEMA, ASSET_RECORD_COLUMNS
 
 
+#: A numeric field whose value is written in quotes, up to that value.
+QUOTED_NUMBER = r'("(?:price_earning_ratio|growth|yield|num_employees)"\s*:\s*)"[^"\\]*"'
+
+
 def explode_asset_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     """One row per array element of each file body, with its 0-based ``pos``.
 
@@ -23,7 +27,9 @@ def explode_asset_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     """
     keep = [c for c in files.columns if c != body]
     is_array = F.col(body).rlike(r"^\s*\[")
-    records = F.when(is_array, F.from_json(F.col(body), ASSET_FILE_SCHEMA))
+    # The JSON reader takes "NaN" and "Infinity" in quotes for numbers; text is no number here.
+    plain = F.regexp_replace(F.col(body), QUOTED_NUMBER, "$1null")
+    records = F.when(is_array, F.from_json(plain, ASSET_FILE_SCHEMA))
     exploded = files.select(*keep, F.posexplode(records).alias("pos", "rec"))
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),

@@ -114,6 +114,8 @@ def start_rank_investments(
         feats = filter_volatility(current_features(spark, out_dir), params.volatility_ceiling)
         ranking = top_k(enrich_assets(feats, chosen), params.top_k).select(*RANKING_COLUMNS)
         ranking.write.mode("overwrite").parquet(f"{out_dir}/ranking/batch_id={batch_id}")
+        # An empty ranking leaves no rows to tell its version by.
+        spark.range(1).write.mode("overwrite").parquet(f"{out_dir}/ranking_versions/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -130,5 +132,6 @@ RANKING_SCHEMA = (
 def current_ranking(spark, out_dir: str) -> DataFrame:
     """The ranking written by the last batch that changed anything."""
     versions = read_or_empty(spark, f"{out_dir}/ranking", RANKING_SCHEMA)
-    last = versions.agg(F.max("batch_id").alias("batch_id"))
+    written = read_or_empty(spark, f"{out_dir}/ranking_versions", "id bigint, batch_id bigint")
+    last = written.agg(F.max("batch_id").alias("batch_id"))
     return versions.join(last, "batch_id").select(*RANKING_COLUMNS)

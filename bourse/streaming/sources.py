@@ -24,5 +24,7 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
