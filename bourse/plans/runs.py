@@ -7,16 +7,11 @@ own parameters. Runs are evaluated together, without a driver-side loop:
 * Every ticker's whole series is laid out once (global positions, previous
   close, signed log of the one-step return).
 * A run's lookback keeps a contiguous slice of each series (all bars dated
-  from its first to its last date). For a few runs, bars are matched to runs
-  by an equi-join on date against the runs' calendar (one row per run and
+  from its first to its last date). Bars are matched to runs by an equi-join on date against the runs' calendar (one row per run and
   date; small, and broadcast after a size check), and per-(run, ticker)
   aggregates with map-side combine give the bar count, the last position
   and close, and the volatility of the signed logs whose previous bar also
   lies in the slice.
-* For many runs, where that match would copy each bar many times, running
-  totals per series position and a per-ticker day index give each slice's
-  first and last positions and its sums by equi-joins whose size does not
-  grow with the number of runs.
 * The base close of the trailing return is the bar ``n`` positions before
   the slice's last one, looked up by an equi-join on ``(ticker, pos)``.
 * The P/E screen depends only on a run's threshold, so records are screened
@@ -28,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.config import DEFAULT_ROWS_PER_CHUNK
@@ -37,7 +32,7 @@ from bourse.functions.timeutil import lookback_columns
 from bourse.operators.assets import latest_record
 from bourse.operators.features import clear_negative_zero, volatility_of
 from bourse.operators.ranking import top_k_per_group
-from bourse.operators.series import carry, layout, own_rows, series_window
+from bourse.operators.series import layout, own_rows, series_window
 from bourse.session import broadcast_if_small, stored
 
 RUN_RANKING_COLUMNS = [
@@ -84,7 +79,7 @@ def series_steps(bars: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK)
     return own_rows(frame).drop("chunk", "series_len")
 
 
-def features_by_calendar(
+def asset_features_by_run(
     bars: DataFrame, runs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     max_calendar_rows: int = 5_000_000,
 ) -> DataFrame:
@@ -92,8 +87,8 @@ def features_by_calendar(
 
     Bars are joined to the runs' calendar (one row per run and date, broadcast
     after a size check) and aggregated per run and ticker with map-side
-    combine. Each bar is copied once per run that covers it, which is cheap
-    when runs are few or short next to the history.
+    combine. Each bar is copied once per run that covers it, but the copies
+    are summed up where they arise and never shuffled.
     """
     # The steps are read twice (slices per run, then base closes), so they are written once.
     steps = stored(series_steps(bars, rows_per_chunk), "series_steps")
@@ -122,149 +117,8 @@ def features_by_calendar(
     )
 
 
-def series_totals(bars: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Every bar with ``pos``, ``close`` and running totals of its series' signed logs.
-
-    ``s1`` and ``s2`` add up the finite signed logs of one-step returns and
-    their squares, and ``bad`` counts the non-finite ones, from the start of
-    the series up to and including the bar. Totals run within each chunk and
-    carry the totals of earlier chunks, so no task holds a whole series.
-    """
-    frame = layout(bars.select("ticker", "date", "open", "high", "low", "close", "adj_close", "volume"),
-                   1, rows_per_chunk=rows_per_chunk)
-    w = series_window()
-    s = mathx.signed_log(mathx.simple_return(F.col("close"), F.lag("close", 1).over(w)))
-    frame = frame.select("ticker", "chunk", "pos", "date", "close", "is_halo", s.alias("_s"))
-    bad = F.isnan("_s") | (F.abs(F.col("_s")) == float("inf"))
-    frame = frame.select(
-        "*",
-        F.when(~bad, F.col("_s")).alias("_x1"),
-        F.when(~bad, F.col("_s") * F.col("_s")).alias("_x2"),
-        F.when(bad, 1).otherwise(0).cast("long").alias("_xb"),
-    )
-    parts = {"s1": "_x1", "s2": "_x2", "bad": "_xb"}
-    frame = carry(frame, {n: ("sum", F.col(c)) for n, c in parts.items()})
-    upto = Window.partitionBy("ticker", "chunk").orderBy("pos").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    totals = [
-        (F.coalesce(F.col(f"prior_{n}"), F.lit(0))
-         + F.coalesce(F.sum(F.when(~F.col("is_halo"), F.col(c))).over(upto), F.lit(0))).alias(n)
-        for n, c in parts.items()
-    ]
-    frame = frame.select("ticker", "pos", "date", "close", "is_halo", *totals)
-    return frame.where(~F.col("is_halo")).drop("is_halo")
-
-
-def day_index(totals: DataFrame) -> DataFrame:
-    """``ticker, date, upto, before`` for every calendar day from a ticker's first bar to its last.
-
-    ``upto`` counts the ticker's bars dated on or before the day, ``before``
-    those dated before it. The table grows with the calendar, not with the
-    rows, so a window over one ticker stays small however many bars it has.
-    """
-    days = totals.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
-    span = days.groupBy("ticker").agg(F.min("date").alias("_min"), F.max("date").alias("_max"))
-    dense = span.select("ticker", F.explode(F.sequence("_min", "_max")).alias("date"))
-    dense = dense.join(days, ["ticker", "date"], "left")
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    running = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return dense.select("ticker", "date", F.sum(n).over(running).alias("upto"), n.alias("_n")).select(
-        "ticker", "date", "upto", (F.col("upto") - F.col("_n")).alias("before")
-    )
-
-
-def features_by_position(
-    bars: DataFrame, runs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    max_calendar_rows: int = 5_000_000,
-) -> DataFrame:
-    """Per-run features from running totals at three positions per run and ticker.
-
-    A run keeps a contiguous slice ``first .. last`` of each series, so
-    everything it needs is at three positions: the running totals at
-    ``first`` and ``last`` give the slice's signed-log sums (the value at
-    ``first`` itself has its previous bar outside the slice), and the closes
-    at ``last`` and ``last - n`` give the return. The positions come from the
-    day index at the run's first and last dates. Every step is an equi-join,
-    so no bar is copied once per run.
-    """
-    totals = stored(series_totals(bars, rows_per_chunk), "series_totals")
-    index = stored(day_index(totals), "day_index")
-    bounds = lookback_bounds(runs).select("run_id", "first_date", "last_date")
-    span = index.groupBy("ticker").agg(F.min("date").alias("_min"), F.max("date").alias("_max"))
-
-    # Pairs of a run and a ticker whose days overlap it: tickers already trading
-    # on the run's first date, and tickers whose first day falls later in it.
-    alive = index.join(
-        broadcast_if_small(bounds, max_calendar_rows), F.col("date") == F.col("first_date")
-    ).select("run_id", "ticker", "last_date", (F.col("before") + 1).alias("_f"))
-    calendar = bounds.select(
-        "run_id", "first_date", "last_date", F.explode(F.sequence("first_date", "last_date")).alias("_day")
-    )
-    starting = span.join(
-        broadcast_if_small(calendar, max_calendar_rows),
-        (F.col("_min") == F.col("_day")) & (F.col("_day") > F.col("first_date")),
-    ).select("run_id", "ticker", "last_date", F.lit(1).cast("long").alias("_f"))
-    pairs = alive.unionByName(starting).join(span, "ticker")
-    pairs = pairs.select("run_id", "ticker", "_f", F.least("last_date", "_max").alias("date"))
-    pairs = pairs.join(index.select("ticker", "date", F.col("upto").alias("_l")), ["ticker", "date"])
-    pairs = pairs.where(F.col("_l") >= F.col("_f"))
-
-    periods = runs.select("run_id", F.col("return_periods").cast("long").alias("_n"))
-    pairs = pairs.join(broadcast_if_small(periods, 100_000), "run_id").select(
-        "run_id", "ticker", "_f", "_l",
-        F.when(F.col("_l") - F.col("_n") >= F.col("_f"), F.col("_l") - F.col("_n")).alias("_b"),
-    )
-    at_last = totals.select("ticker", F.col("pos").alias("_l"), F.col("close").alias("_last_close"),
-                            F.col("s1").alias("_s1l"), F.col("s2").alias("_s2l"), F.col("bad").alias("_badl"))
-    at_first = totals.select("ticker", F.col("pos").alias("_f"), F.col("s1").alias("_s1f"),
-                             F.col("s2").alias("_s2f"), F.col("bad").alias("_badf"))
-    at_base = totals.select("ticker", F.col("pos").alias("_b"), F.col("close").alias("_base"))
-    out = (
-        pairs.join(at_last, ["ticker", "_l"])
-        .join(at_first, ["ticker", "_f"])
-        .join(at_base, ["ticker", "_b"], "left")
-    )
-
-    k = (F.col("_l") - F.col("_f")).cast("double")
-    s1 = F.col("_s1l") - F.col("_s1f")
-    s2 = F.col("_s2l") - F.col("_s2f")
-    var = F.greatest(s2 / k - (s1 / k) * (s1 / k), F.lit(0.0))
-    vol = (
-        F.when(F.col("_badl") - F.col("_badf") > 0, F.lit(float("nan")))
-        .when(k < 2, F.lit(0.0))
-        .otherwise(F.sqrt(var))
-    )
-    ret = F.coalesce(mathx.simple_return(F.col("_last_close"), F.col("_base")), F.lit(0.0))
-    return out.select(
-        "run_id", "ticker",
-        (F.col("_l") - F.col("_f") + 1).alias("n_bars"),
-        clear_negative_zero(ret).alias("asset_return"),
-        clear_negative_zero(vol).alias("volatility"),
-    )
-
-
-def asset_features_by_run(
-    bars: DataFrame, runs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    max_calendar_rows: int = 5_000_000, max_copies: float = 16.0,
-) -> DataFrame:
-    """``run_id, ticker, n_bars, asset_return, volatility`` for each run and ticker with bars in range.
-
-    Two plans give the same rows. Matching bars to run calendars copies each
-    bar about ``copies = (sum of the runs' lookback days) / (days the runs
-    cover together)`` times, which is cheapest for a few runs. Past
-    ``max_copies`` (daily backtests over years, say), the position plan,
-    whose joins do not grow with the number of runs, is used instead. Both
-    figures come from the runs table alone.
-    """
-    span = covering_dates(runs)
-    if span is None:
-        return features_by_calendar(bars, runs, rows_per_chunk, max_calendar_rows)
-    days = lookback_bounds(runs).agg(F.sum("n_dates")).first()[0] or 0
-    copies = days / ((span[1] - span[0]).days + 1)
-    if copies <= max_copies:
-        return features_by_calendar(bars, runs, rows_per_chunk, max_calendar_rows)
-    return features_by_position(bars, runs, rows_per_chunk, max_calendar_rows)
+#: What the rankings show of a record, and what chooses it.
+METADATA_COLUMNS = ("file_name", "pos", "symbol", "name", "industry", "sector", "price_earning_ratio")
 
 
 def chosen_metadata_by_threshold(records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -275,7 +129,8 @@ def chosen_metadata_by_threshold(records: DataFrame, runs: DataFrame) -> DataFra
     """
     thresholds = broadcast_if_small(runs.select("pe_threshold").distinct(), 10_000)
     pe = F.col("price_earning_ratio")
-    passing = records.join(thresholds, ~F.isnan(pe) & (pe > 0) & (pe < F.col("pe_threshold")))
+    needed = [c for c in METADATA_COLUMNS if c in records.columns]
+    passing = records.select(*needed).join(thresholds, ~F.isnan(pe) & (pe > 0) & (pe < F.col("pe_threshold")))
     return latest_record(passing, keys=["pe_threshold", "symbol"])
 
 

@@ -70,16 +70,3 @@ def test_covering_dates_span_every_run(inputs):
     bounds = R.lookback_bounds(runs).collect()
     assert first == min(b.first_date for b in bounds)
     assert last == max(b.last_date for b in bounds)
-
-
-def test_both_plans_give_the_same_features(inputs, odd_dir, spark):
-    bars, _, runs = inputs
-    cal = R.features_by_calendar(bars, runs)
-    pos = R.features_by_position(bars, runs)
-    assert _rows(pos) == _rows(cal)
-    # The chooser takes the position plan when every bar would be copied too often.
-    assert _rows(R.asset_features_by_run(bars, runs, max_copies=0.0)) == _rows(cal)
-
-    odd_bars = jobs.bars(spark, odd_dir)
-    odd_runs = jobs.screen_runs(spark, odd_dir)
-    assert _rows(R.features_by_position(odd_bars, odd_runs)) == _rows(R.features_by_calendar(odd_bars, odd_runs))
