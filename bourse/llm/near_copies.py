@@ -66,9 +66,11 @@ def sketch_documents(documents: DataFrame, shingle: int) -> DataFrame:
 
 def _loose_groups(sets: DataFrame) -> DataFrame:
     """Groups (id, component) of sets (rep, sketch) joined by shared runs of retained values."""
-    runs = sets.select("rep", F.explode(F.expr(
-        f"transform(sequence(0, greatest(size(sketch) - {RUN}, 0)), i -> xxhash64(slice(sketch, i + 1, {RUN})))"
-    )).alias("run"))
+    neighbours = F.expr(
+        f"transform(sequence(0, greatest(size(sketch) - {RUN}, 0)), i -> xxhash64(slice(sketch, i + 1, {RUN})))")
+    # Five values less the middle one leave no run of three whole, yet four of five is a similarity of 0.8.
+    around = F.expr("if(size(sketch) = 5, array(xxhash64(array(sketch[0], sketch[1], sketch[3]))), array())")
+    runs = sets.select("rep", F.explode(F.concat(neighbours, around)).alias("run"))
     lists = runs.groupBy("run").agg(F.min("rep").alias("lead"), F.max("rep").alias("last")).where("lead < last")
     links = runs.join(lists, "run").select(F.col("rep").alias("a"), F.col("lead").alias("b"))
     return connected_components(links)

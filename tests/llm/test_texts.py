@@ -74,6 +74,14 @@ def test_near_copies_do_not_depend_on_tiles(spark, copied_texts, monkeypatch):
     assert sorted(near_copies.near_copy_classes(docs).collect()) == sorted(whole)
 
 
+def test_short_texts_one_word_apart_are_near_copies(spark):
+    rng = random.Random(4)
+    texts = [invented_words(rng, 8) + [str(i)] for i in range(40)]
+    pairs = [" ".join(words[first:]) for words in texts for first in (0, 1)]
+    found = near_copies.near_copy_classes(documents(spark, pairs)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(pairs))}
+
+
 def test_near_copies_of_odd_tables(spark):
     assert near_copies.near_copy_classes(documents(spark, [])).count() == 0
     rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, "c")], "doc_id long, text string")
