@@ -6,11 +6,11 @@ recurrence ``y1 = x1``, ``yi = y(i-1) + alpha * (xi - y(i-1))`` with
 ``alpha = 2 / (1 + span)``: not the bias-corrected weighted mean, and a NaN
 input makes every later value NaN rather than being stepped over.
 
-The exact recurrence is sequential. Each chunk of a series (see
-``bourse.operators.series``) learns its starting value natively from the
-chunk table, then one pandas pass per partition runs the recurrence over
-rows sorted by series and position. ``ewm_bounded`` instead folds a bounded frame of earlier
-rows natively, to a stated error, which keeps it inside the JVM.
+The recurrence forgets: after K rows with ``(1 - alpha)^K`` below the rounding
+error of a double, earlier values no longer count. So each series is cut into
+blocks of K rows. Inside a block the average is a scaled running sum, and all
+earlier history enters through the end value of the block before. Everything is
+a window over rows already in place, linear in the number of rows.
 """
 
 from __future__ import annotations
@@ -19,12 +19,10 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bourse.config import DEFAULT_ROWS_PER_CHUNK
 from bourse.functions import mathx
-from bourse.operators.series import KEYS, carry, layout, own_rows, series_window
-from bourse.session import stored
+from bourse.operators.series import layout, own_rows, series_window
 
 
 def with_prev_close(bars: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
@@ -64,138 +62,98 @@ def _alpha(span: float) -> float:
     return 2.0 / (1.0 + span)
 
 
-def _chunk_scan(alpha: float, value: str, out: str, group: list[str]):
-    """Per-partition pandas function: the recurrence over rows sorted by ``group`` then ``pos``.
+def _non_finite(x: Column) -> Column:
+    return F.isnan(x) | (F.abs(x) == float("inf"))
 
-    Rows arrive in Arrow batches; the running value carries from one batch to
-    the next and restarts at each new ``group`` value. A series' first chunk
-    starts from its first value (the exact recurrence); a later chunk starts
-    from zero and is corrected afterwards. Adds ``out``, ``_nan`` and ``_j``
-    (1-based row index within the chunk). Defined as a closure so executors
-    need no import of this package.
-    """
 
-    def run(batches):
-        current = None
-        acc = None
-        j = 0
-        for pdf in batches:
-            keys = list(zip(*[pdf[c].tolist() for c in group]))
-            xs = pdf[value].astype("float64").tolist()
-            positions = pdf["pos"].tolist()
-            ys = [0.0] * len(xs)
-            js = [0] * len(xs)
-            for i, x in enumerate(xs):
-                if keys[i] != current:
-                    current = keys[i]
-                    acc = None if positions[i] == 1 else 0.0
-                    j = 0
-                acc = x if acc is None else acc + alpha * (x - acc)
-                j += 1
-                ys[i] = acc
-                js[i] = j
-            # Arrow turns a pandas NaN into NULL, so NaN travels as a flag.
-            nan = [y != y for y in ys]
-            yield pdf.assign(**{out: [0.0 if n else y for y, n in zip(ys, nan)], "_nan": nan, "_j": js})
-
-    return run
-
-
-def ewm_column(
-    frame: DataFrame, value: str, span: float, out: str, keys: tuple[str, ...] = KEYS
-) -> DataFrame:
-    """Add ``out``, the exact EWM of ``value``, to a series frame of own rows.
-
-    ``frame`` must carry ``keys``, ``chunk`` and ``pos`` (from
-    :func:`bourse.operators.series.layout` after :func:`own_rows`).
-
-    1. One pass per partition, over rows hashed by series and chunk and
-       sorted by position, runs the recurrence in Arrow batches: from the
-       first value in a series' first chunk, from zero in later chunks. No
-       task holds more than a batch and no group is ever materialised.
-    2. Each chunk's zero-started value at its end is a weighted sum of its
-       values (``alpha * decay^(end - pos)``; a series' first value weighs
-       ``decay^(end - 1)``), so it is a plain aggregate over the frame.
-    3. A chunk's seed, the exact value at the end of the chunk before it,
-       folds the chunk table of its series: ``Y_c = decay^len_c * Y_(c-1) + Z_c``.
-       That table has one row per chunk, so it stays small.
-    4. The value at row ``j`` of a chunk is ``z_j + decay^j * seed``; after a
-       non-finite value the recurrence only yields NaN.
-
-    The frame is written once below the shared checkpoint folder first, as
-    steps 1 and 2 both read it.
+def ewm_lookback(span: float, rel_error: float = 1e-16) -> int:
+    """Rows of history after which the recurrence forgets its seed to ``rel_error``."""
+    decay = 1.0 - _alpha(span)
+    if decay <= 0.0:
+        return 0
+    return int(math.ceil(math.log(rel_error) / math.log(decay)))
+
+
+def ewm_halo(span: float, rel_error: float = 1e-16) -> int:
+    """Earlier rows that :func:`ewm_column` needs in a chunk: two blocks, and the row before."""
+    return 2 * ewm_lookback(span, rel_error) + 1
+
+
+def ewm_column(frame: DataFrame, value: str, span: float, out: str, rel_error: float = 1e-16) -> DataFrame:
+    """Add ``out``, the EWM of ``value``, to a series frame from :func:`bourse.operators.series.layout`.
+
+    The frame still holds its halo rows (at least :func:`ewm_halo` of them) and
+    ``seen_before``, the mark of series whose earlier days hold a non-finite
+    value. A non-finite value is itself the average at its row, and every later
+    average is NaN. Otherwise a value differs from the recurrence by no more
+    than ``rel_error`` times the largest earlier average.
     """
     alpha = _alpha(span)
-    decay = 1.0 - alpha
-    keys = list(keys)
-    group = [*keys, "chunk"]
-    d = F.lit(decay)
-    frame = stored(frame, "ewm_input")
-
-    # Arrow turns a pandas NaN into NULL on the way back, so NaN in every
-    # double column that passes through the pandas function travels as a flag.
-    doubles = [f.name for f in frame.schema.fields if isinstance(f.dataType, T.DoubleType)]
-    flagged = frame.select("*", *[F.isnan(c).alias(f"_isnan_{c}") for c in doubles])
-    # The stored frame has no partitioning, so this shuffle always runs and
-    # keeps every chunk within one partition.
-    arranged = flagged.repartition(*group).sortWithinPartitions(*group, "pos")
-    schema = T.StructType(
-        flagged.schema.fields
-        + [T.StructField(out, T.DoubleType()), T.StructField("_nan", T.BooleanType()),
-           T.StructField("_j", T.LongType())]
-    )
-    scanned = arranged.mapInPandas(_chunk_scan(alpha, value, out, group), schema)
-
-    end = F.max("pos").over(Window.partitionBy(*group))
-    weighted = frame.select(*group, "pos", F.col(value).alias("_x"), end.alias("_end")).select(
-        *group,
-        F.when(F.col("pos") == 1, F.pow(d, F.col("_end") - 1))
-        .otherwise(F.lit(alpha) * F.pow(d, F.col("_end") - F.col("pos"))).alias("_w"),
-        "_x",
-    )
-    ends = weighted.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_len"), F.sum(F.col("_w") * F.col("_x")).alias("_z")
-    )
-    earlier = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    history = F.array_sort(F.collect_list(F.struct("chunk", "_len", "_z")).over(earlier))
-    seed = F.aggregate(history, F.lit(0.0), lambda acc, e: acc * F.pow(d, e["_len"]) + e["_z"])
-    seeds = ends.select(*group, seed.alias("_seed"))
-
-    nan = F.lit(float("nan"))
-    joined = scanned.join(seeds, group, "left")
-    s = F.coalesce(F.col("_seed"), F.lit(0.0))
-    value_col = (
-        F.when(F.col("_nan") | F.isnan(s) | (F.abs(s) == float("inf")), nan)
-        .otherwise(F.col(out) + F.pow(d, F.col("_j")) * s)
-    )
-    return joined.select(
-        *[F.when(F.col(f"_isnan_{c}"), nan).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c)
-          for c in frame.columns],
-        value_col.alias(out),
-    )
+    size = ewm_lookback(span, rel_error)
+    order = Window.partitionBy("ticker", "chunk").orderBy("pos")
+    bad = _non_finite(F.col(value))
+    # The mark counts whole days; rows of the day at hand are in this chunk.
+    lost = F.coalesce(F.lag("seen_before", 1).over(order), F.lit(False)) | F.coalesce(
+        F.max(bad).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    frame = frame.withColumn("_lost", lost)
+    if size == 0:
+        average = F.col(value)
+    else:
+        # Row j of a block weighs decay^-j in the running sum, which decay^j scales back.
+        decay = F.lit(1.0 - alpha)
+        place = F.pmod(F.col("pos") - 1, F.lit(size)) + 1
+        weight = F.when(F.col("pos") == 1, 1.0).otherwise(alpha) * F.pow(decay, -place)
+        frame = frame.withColumn("_block", F.floor((F.col("pos") - 1) / F.lit(size))).withColumn(
+            "_part", F.when(bad, 0.0).otherwise(F.col(value) * weight))
+        block = Window.partitionBy("ticker", "chunk", "_block").orderBy("pos")
+        frame = frame.select(
+            "*",
+            F.sum("_part").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sum"),
+            F.sum("_part").over(
+                block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+        )
+        # Ordered by block, then position: the same order as the block window, so no new sort.
+        back = Window.partitionBy("ticker", "chunk").orderBy("_block", "pos")
+        before = F.coalesce(F.lag("_total", size).over(back), F.lit(0.0)) * F.pow(decay, F.lit(size))
+        average = F.pow(decay, place) * (F.col("_sum") + before)
+    result = F.when(F.col("_lost"), F.lit(float("nan"))).when(bad, F.col(value)).otherwise(average)
+    return frame.withColumn(out, result).drop("_lost", "_block", "_part", "_sum", "_total")
 
 
 def ewm(
-    bars: DataFrame, span: float = 12, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+    bars: DataFrame, span: float = 12, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, rel_error: float = 1e-16
 ) -> DataFrame:
-    """``ticker, pos, date, ewm``: exact EWM of the close per ticker."""
-    frame = own_rows(layout(bars, 0, rows_per_chunk=rows_per_chunk)).select(
-        "ticker", "chunk", "pos", "date", "close"
-    )
-    return ewm_column(frame, "close", span, "ewm").select("ticker", "pos", "date", "ewm")
+    """``ticker, pos, date, ewm``: EWM of the close per ticker, exact to the rounding of a double."""
+    frame = layout(bars, ewm_halo(span, rel_error), rows_per_chunk=rows_per_chunk, seen=_non_finite(F.col("close")))
+    frame = ewm_column(frame, "close", span, "ewm", rel_error)
+    return own_rows(frame).select("ticker", "pos", "date", "ewm")
+
+
+def ewm_bounded(
+    bars: DataFrame,
+    span: float = 12,
+    rel_error: float = 1e-12,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """The EWM of the close from fewer earlier rows, to a stated error.
+
+    Each value rests on at most ``2 K`` rows, where ``(1 - alpha)^K <=
+    rel_error``; what lies further back would change it by at most
+    ``rel_error`` times the average at that point. A NaN or infinite close
+    makes all later values NaN, however far back it lies.
+    """
+    return ewm(bars, span, rows_per_chunk, rel_error)
 
 
 def average_true_range(
     bars: DataFrame, span: float = 14, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
 ) -> DataFrame:
-    """``ticker, pos, date, atr``: exact EWM of the true range, seeded with the first."""
-    frame = with_prev_close(bars, rows_per_chunk)
-    pc = F.coalesce(F.col("prev_close"), F.col("close"))
-    frame = frame.select(
-        "ticker", "chunk", "pos", "date",
-        mathx.true_range(F.col("high"), F.col("low"), pc).alias("tr"),
-    )
-    return ewm_column(frame, "tr", span, "atr").select("ticker", "pos", "date", "atr")
+    """``ticker, pos, date, atr``: EWM of the true range, seeded with the first."""
+    unusable = _non_finite(F.col("high")) | _non_finite(F.col("low")) | _non_finite(F.col("close"))
+    frame = layout(bars, ewm_halo(span) + 1, rows_per_chunk=rows_per_chunk, seen=unusable)
+    pc = F.coalesce(F.lag("close", 1).over(series_window()), F.col("close"))
+    frame = frame.withColumn("_range", mathx.true_range(F.col("high"), F.col("low"), pc))
+    return own_rows(ewm_column(frame, "_range", span, "atr")).select("ticker", "pos", "date", "atr")
 
 
 def macd(
@@ -208,67 +166,19 @@ def macd(
     """``ticker, pos, date, macd, signal, hist``.
 
     ``macd`` is the fast EWM of the close minus the slow one, ``signal`` the
-    EWM of ``macd`` (seeded with the first, 0.0) and ``hist`` their gap.
+    EWM of ``macd`` (seeded with the first, 0.0) and ``hist`` their gap. The
+    series is laid out once for all three averages.
     """
-    frame = own_rows(layout(bars, 0, rows_per_chunk=rows_per_chunk)).select(
-        "ticker", "chunk", "pos", "date", "close"
-    )
-    frame = ewm_column(frame, "close", fast, "_fast")
-    frame = ewm_column(frame, "close", slow, "_slow")
-    frame = frame.withColumn("macd", F.col("_fast") - F.col("_slow")).drop("_fast", "_slow", "close")
-    frame = ewm_column(frame, "macd", signal, "signal")
-    return frame.select(
+    halo = max(ewm_halo(fast), ewm_halo(slow)) + ewm_halo(signal)
+    frame = layout(bars, halo, rows_per_chunk=rows_per_chunk, seen=_non_finite(F.col("close")))
+    frame = frame.select("ticker", "chunk", "is_halo", "seen_before", "pos", "date", "close")
+    frame = ewm_column(ewm_column(frame, "close", fast, "_fast"), "close", slow, "_slow")
+    frame = frame.withColumn("macd", F.col("_fast") - F.col("_slow"))
+    return own_rows(ewm_column(frame, "macd", signal, "signal")).select(
         "ticker", "pos", "date", "macd", "signal", (F.col("macd") - F.col("signal")).alias("hist")
     )
 
 
-def ewm_lookback(span: float, rel_error: float = 1e-16) -> int:
-    """Rows of history after which the recurrence forgets its seed to ``rel_error``."""
-    decay = 1.0 - _alpha(span)
-    if decay <= 0.0:
-        return 0
-    return int(math.ceil(math.log(rel_error) / math.log(decay)))
-
-
-def ewm_bounded(
-    bars: DataFrame,
-    span: float = 12,
-    rel_error: float = 1e-16,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
-    """EWM of the close from the last ``K`` rows only, natively in Spark.
-
-    Each value folds the recurrence over a frame of ``K + 1`` rows, seeded
-    with the frame's oldest close, where ``(1 - alpha)^K <= rel_error``; the
-    dropped history contributes at most ``rel_error`` times the gap between
-    that close and the exact average at that point. Rows within ``K`` of the
-    series start are exact. A NaN or infinite close anywhere earlier makes
-    the value NaN, as the exact recurrence does, however far back it lies.
-    """
-    alpha = _alpha(span)
-    k = ewm_lookback(span, rel_error)
-    frame = layout(bars, k, rows_per_chunk=rows_per_chunk)
-    frame = carry(frame, {"bad": ("max", _non_finite(F.col("close")).cast("int"))})
-    w = series_window()
-    window_vals = F.collect_list("close").over(w.rowsBetween(-k, 0))
-    folded = F.aggregate(
-        F.slice(window_vals, 2, k + 1),
-        F.element_at(window_vals, 1),
-        lambda acc, x: acc + F.lit(alpha) * (x - acc),
-    )
-    bad_before = F.max(_non_finite(F.col("close")).cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    any_bad = (F.coalesce(F.col("prior_bad"), F.lit(0)) > 0) | (F.coalesce(bad_before, F.lit(0)) > 0)
-    value = F.when(any_bad | F.isnan("close"), F.lit(float("nan"))).otherwise(folded)
-    frame = frame.withColumn("ewm", value)
-    return own_rows(frame).select("ticker", "pos", "date", "ewm")
-
-
-def _non_finite(x: Column) -> Column:
-    return F.isnan(x) | (F.abs(x) == float("inf"))
-
-
 def moving_average(
     bars: DataFrame, size: int = 20, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
 ) -> DataFrame:
@@ -290,12 +200,11 @@ def rolling_volatility(
 
     A sliding frame would re-aggregate all ``size - 1`` values at every row.
     Instead the series is cut into blocks of ``b = size - 1`` rows, and each
-    window is the end of one block plus the start of the next: the running
-    total within the current block, plus the remainder of the previous block
-    after the row ``b`` positions back (that block's total minus its running
-    total at that row). Every sum involves at most one block, so the cost is
-    linear and the rounding error stays that of a ``b``-row sum however long
-    the series.
+    window is the end of one block plus the start of the next. Count, mean and
+    deviation run forwards through every block for the starts and backwards for
+    the ends, and the two parts are merged by their moments. The cost is linear,
+    and no large sums of squares are subtracted, so a window whose returns
+    barely vary keeps its digits.
     """
     if size < 2:
         raise ValueError("size must be >= 2")
@@ -304,31 +213,28 @@ def rolling_volatility(
     w = series_window()
     s = mathx.signed_log(mathx.simple_return(F.col("close"), F.lag("close", 1).over(w)))
     frame = frame.withColumn("_s", s).select(
-        "ticker", "chunk", "pos", "date", "is_halo",
+        "ticker", "chunk", "pos", "date", "is_halo", "_s",
         F.floor((F.col("pos") - 1) / F.lit(b)).alias("_block"),
-        # Non-finite values are counted apart and left out of the sums.
-        F.when(_non_finite(F.col("_s")), 1).otherwise(0).alias("_bad"),
-        F.when(_non_finite(F.col("_s")), None).otherwise(F.col("_s")).alias("_v"),
-    )
-    sums = {"_bad": F.col("_bad").cast("long"), "_s1": F.col("_v"), "_s2": F.col("_v") * F.col("_v")}
-    block = Window.partitionBy("ticker", "chunk", "_block").orderBy("pos")
-    upto = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    frame = frame.select(
-        "*",
-        *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(f"{n}_run") for n, c in sums.items()],
-        *[F.coalesce(F.sum(c).over(whole), F.lit(0)).alias(f"{n}_all") for n, c in sums.items()],
     )
+    block = Window.partitionBy("ticker", "chunk", "_block")
+    start = block.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = block.orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def moments(frame_w: Window) -> Column:
+        return F.struct(F.count("_s").over(frame_w).alias("n"), F.avg("_s").over(frame_w).alias("mean"),
+                        F.var_pop("_s").over(frame_w).alias("var"))
+
+    frame = frame.withColumn("_end", moments(end)).withColumn("_start", moments(start))
     # Ordered by block, then position: the same order as the block window, so no new sort.
     back = Window.partitionBy("ticker", "chunk").orderBy("_block", "pos")
-    total = {
-        n: F.col(f"{n}_run") + F.coalesce(F.lag(F.col(f"{n}_all") - F.col(f"{n}_run"), b).over(back), F.lit(0))
-        for n in sums
-    }
-    frame = frame.select("ticker", "pos", "date", "is_halo", *[c.alias(n) for n, c in total.items()])
-    mean = F.col("_s1") / F.lit(float(b))
-    var = F.greatest(F.col("_s2") / F.lit(float(b)) - mean * mean, F.lit(0.0))
-    vol = F.when(F.col("_bad") > 0, F.lit(float("nan"))).otherwise(F.sqrt(var))
+    frame = frame.withColumn("_end", F.lag("_end", b).over(back))
+    n_end, n_start = F.coalesce(F.col("_end.n"), F.lit(0)), F.col("_start.n")
+    gap = F.coalesce(F.col("_end.mean") - F.col("_start.mean"), F.lit(0.0))
+    var = (
+        n_end * F.coalesce("_end.var", F.lit(0.0)) + n_start * F.coalesce("_start.var", F.lit(0.0))
+        + n_end * n_start / F.lit(float(b)) * gap * gap
+    ) / F.lit(float(b))
+    vol = F.when(_non_finite(var), F.lit(float("nan"))).otherwise(F.sqrt(var))
     return (
         frame.where(~F.col("is_halo") & (F.col("pos") >= size))
         .select("ticker", "pos", "date", vol.alias("volatility"))

@@ -56,6 +56,7 @@ def layout(
     halo: int = 0,
     keys: Sequence[str] = KEYS,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    seen: Column | None = None,
 ) -> DataFrame:
     """Bars placed in chunks, with global positions and halo copies.
 
@@ -63,7 +64,8 @@ def layout(
     bars in the whole series). Windows over
     :func:`series_window` then see, before each chunk's own rows, at least the
     ``halo`` rows that precede it in the series. Keep only ``~is_halo`` rows
-    in the result (see :func:`own_rows`).
+    in the result (see :func:`own_rows`). With a condition ``seen``, the column
+    ``seen_before`` tells whether a bar of any earlier day of the series meets it.
 
     The day table (one row per key and date, so its size per key is bounded
     by the calendar, not by the data) is the only thing aggregated; each day
@@ -75,14 +77,17 @@ def layout(
     rows_per_chunk = max(int(rows_per_chunk), 1)
     keys = list(keys)
     r = F.lit(rows_per_chunk)
-    days = bars.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("_n"))
+    flag = [] if seen is None else [F.max(seen).alias("_seen")]
+    days = bars.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("_n"), *flag)
     by_key = Window.partitionBy(*keys)
     before = by_key.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
         *keys, "date", "_n",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_start"),
         F.sum("_n").over(by_key).cast("long").alias("series_len"),
+        *[F.coalesce(F.max("_seen").over(before), F.lit(False)).alias("seen_before") for _ in flag],
     )
+    carried = ["series_len", *["seen_before" for _ in flag]]
     chunk = F.floor(F.col("_start") / r).cast("long")
     own = F.array(F.struct(chunk.alias("c"), F.lit(False).alias("h")))
     if halo > 0:
@@ -102,13 +107,13 @@ def layout(
         targets = F.concat(own, later)
     else:
         targets = own
-    days = days.select(*keys, "date", "_start", "series_len", targets.alias("_targets"))
+    days = days.select(*keys, "date", "_start", *carried, targets.alias("_targets"))
 
     placed = bars.join(days, [*keys, "date"]).select(
-        *bars.columns, "_start", "series_len", F.explode("_targets").alias("_t")
+        *bars.columns, "_start", *carried, F.explode("_targets").alias("_t")
     )
     placed = placed.select(
-        *bars.columns, "_start", "series_len",
+        *bars.columns, "_start", *carried,
         F.col("_t.c").alias("chunk"), F.col("_t.h").alias("is_halo"),
     )
     w = series_window(keys)

@@ -201,6 +201,14 @@ def test_rolling_volatility_matches_direct_evaluation(spark):
                 assert got[pos] == pytest.approx(v, rel=1e-9, abs=1e-9), pos
 
 
+def test_rolling_volatility_of_constant_growth_keeps_its_digits(spark):
+    closes = [100.0 * 1.001**k for k in range(900)]
+    want = _brute_rolling_volatility(closes, 253)
+    got = {r.pos: r.volatility for r in I.rolling_volatility(make_bars(spark, {"X": closes}), 253).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[pos] - v) for pos, v in want.items()) < 1e-12
+
+
 def _brute_ewm(xs, span):
     alpha = 2.0 / (1.0 + span)
     out, acc = [], None
@@ -239,3 +247,14 @@ def test_ewm_matches_the_recurrence_across_tiny_chunks(spark, partitions):
                 assert g == v, (ticker, pos)
             else:
                 assert g == pytest.approx(v, rel=1e-12), (ticker, pos)
+
+
+def test_average_true_range_after_unusable_prices(spark):
+    # Made-up series: an infinite close counts from the next bar's range on.
+    closes = [10.0 + k % 5 for k in range(40)] + [math.inf] + [12.0] * 10
+    bars = make_bars(spark, {"X": closes}).withColumn("high", F.lit(20.0)).withColumn("low", F.lit(5.0))
+    ranges = [max(15.0, abs(20.0 - pc), abs(5.0 - pc)) for pc in [closes[0], *closes[:-1]]]
+    want = _brute_ewm(ranges, 14)
+    for chunk in (10_000, 7):
+        got = [r.atr for r in I.average_true_range(bars, 14, rows_per_chunk=chunk).orderBy("pos").collect()]
+        assert got == pytest.approx(want, rel=1e-12, nan_ok=True)
