@@ -14,16 +14,16 @@ own parameters. Runs are evaluated together, without a driver-side loop:
   lies in the slice.
 * The base close of the trailing return is the bar ``n`` positions before
   the slice's last one, looked up by an equi-join on ``(ticker, pos)``.
-* The P/E screen depends only on a run's threshold, so records are screened
-  once per distinct threshold and reduced to the last passing record per
-  symbol with ``max_by``.
+* The P/E screen depends only on a run's threshold. Each record learns the
+  range of thresholds for which it is its symbol's last passing one, and runs
+  join on the symbol within that range.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.config import DEFAULT_ROWS_PER_CHUNK
@@ -121,17 +121,33 @@ def asset_features_by_run(
 METADATA_COLUMNS = ("file_name", "pos", "symbol", "name", "industry", "sector", "price_earning_ratio")
 
 
-def chosen_metadata_by_threshold(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """``pe_threshold`` and the last record per symbol with ``0 < P/E < pe_threshold``.
+def metadata_by_threshold(records: DataFrame) -> DataFrame:
+    """Every record that is its symbol's last passing one for some P/E threshold.
 
-    One pass per distinct threshold, not per run; the thresholds table is
-    tiny and broadcast after a size check.
+    A record passes thresholds above its own P/E, and it is the last to pass
+    up to ``highest_threshold``, the lowest P/E of any later record (null if
+    none is later). So one table serves all thresholds, and the ranges of a
+    symbol do not overlap. Of equal P/Es only the last record can win, which
+    is settled first, so that often repeated symbols shrink before the shuffle.
     """
-    thresholds = broadcast_if_small(runs.select("pe_threshold").distinct(), 10_000)
-    pe = F.col("price_earning_ratio")
     needed = [c for c in METADATA_COLUMNS if c in records.columns]
-    passing = records.select(*needed).join(thresholds, ~F.isnan(pe) & (pe > 0) & (pe < F.col("pe_threshold")))
-    return latest_record(passing, keys=["pe_threshold", "symbol"])
+    pe = F.col("price_earning_ratio")
+    usable = records.select(*needed).where(~F.isnan(pe) & (pe > 0))
+    later = Window.partitionBy("symbol").orderBy(F.desc("file_name"), F.desc("pos")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (
+        latest_record(usable, keys=["symbol", "price_earning_ratio"])
+        .withColumn("highest_threshold", F.min(pe).over(later))
+        .where(F.col("highest_threshold").isNull() | (pe < F.col("highest_threshold")))
+    )
+
+
+def symbols_by_threshold(chosen: DataFrame, runs: DataFrame) -> DataFrame:
+    """``pe_threshold, n_pe_pass``: symbols with a record below each run's P/E threshold."""
+    lowest = chosen.groupBy("symbol").agg(F.min("price_earning_ratio").alias("lowest")).groupBy("lowest").count()
+    thresholds = broadcast_if_small(runs.select("pe_threshold").distinct(), 10_000)
+    return lowest.join(thresholds, F.col("lowest") < F.col("pe_threshold")).groupBy("pe_threshold").agg(
+        F.sum("count").alias("n_pe_pass"))
 
 
 def screened_by_run(
@@ -145,19 +161,23 @@ def screened_by_run(
 
     The per-run features (one row per run and ticker) are written once, as
     every later count and join reads them. ``chosen`` may pass in
-    :func:`chosen_metadata_by_threshold` when the caller already has it.
+    :func:`metadata_by_threshold` when the caller already has it.
     """
     feats = stored(asset_features_by_run(bars, runs, rows_per_chunk), "run_features")
     params = broadcast_if_small(runs.select("run_id", "volatility_ceiling", "pe_threshold", "top_k"), 100_000)
     v = F.col("volatility")
     passing = feats.join(params, "run_id").where(~F.isnan(v) & (v < F.col("volatility_ceiling")))
     if chosen is None:
-        chosen = chosen_metadata_by_threshold(records, runs)
+        chosen = metadata_by_threshold(records)
     chosen = chosen.select(
-        "pe_threshold", F.col("symbol").alias("ticker"), "name", "industry", "sector",
-        F.col("price_earning_ratio").alias("pe_ratio"),
+        F.col("symbol").alias("ticker"), "name", "industry", "sector",
+        F.col("price_earning_ratio").alias("pe_ratio"), "highest_threshold",
     )
-    enriched = passing.join(chosen, ["pe_threshold", "ticker"])
+    threshold = F.col("pe_threshold")
+    enriched = passing.join(chosen, "ticker").where(
+        (F.col("pe_ratio") < threshold)
+        & (F.col("highest_threshold").isNull() | (threshold <= F.col("highest_threshold")))
+    ).drop("highest_threshold")
     return feats, passing, enriched
 
 
@@ -187,16 +207,13 @@ def screen_funnel(
     ``n_pe_pass`` symbols with a passing record, ``n_joined`` tickers passing
     both, and ``n_ranked = min(n_joined, top_k)``.
     """
-    chosen = stored(chosen_metadata_by_threshold(records, runs), "run_metadata")
+    chosen = stored(metadata_by_threshold(records), "run_metadata")
     feats, passing, enriched = screened_by_run(bars, records, runs, rows_per_chunk, chosen)
     by_feats = feats.groupBy("run_id").agg(
         F.sum("n_bars").alias("n_bars"), F.count(F.lit(1)).alias("n_tickers")
     )
     by_vol = passing.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_vol_pass"))
-    pe_counts = chosen.groupBy("pe_threshold").agg(
-        F.count(F.lit(1)).alias("n_pe_pass")
-    )
-    by_pe = runs.select("run_id", "pe_threshold").join(pe_counts, "pe_threshold", "left")
+    by_pe = runs.select("run_id", "pe_threshold").join(symbols_by_threshold(chosen, runs), "pe_threshold", "left")
     by_join = enriched.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_joined"))
     out = (
         runs.select("run_id", "top_k")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bourse import jobs
 from bourse.config import ScreenParams
+from bourse.operators.assets import filter_pe, latest_record
 from bourse.plans import runs as R
 from bourse.plans.screen import rank_investments, screen_features
 
@@ -44,6 +45,16 @@ def test_run_one_is_the_default_screen(inputs):
     assert _rows(one, "run_id") == _rows(rank_investments(bars, recs, ScreenParams()))
 
 
+def test_one_record_per_symbol_wins_at_every_threshold(inputs):
+    _, recs, _ = inputs
+    chosen = R.metadata_by_threshold(recs).collect()
+    for threshold in (0.5, 8.0, 15.0, 25.0, 60.0, 1e6):
+        won = sorted((r.symbol, r.file_name, r.pos) for r in chosen if r.price_earning_ratio < threshold
+                     and (r.highest_threshold is None or threshold <= r.highest_threshold))
+        alone = latest_record(filter_pe(recs, threshold)).select("symbol", "file_name", "pos")
+        assert won == sorted(tuple(r) for r in alone.collect())
+
+
 def test_funnel_is_consistent(inputs):
     bars, recs, runs = inputs
     fun = R.screen_funnel(bars, recs, runs).collect()
