@@ -6,12 +6,10 @@ own parameters. Runs are evaluated together, without a driver-side loop:
 
 * Every ticker's whole series is laid out once (global positions, previous
   close, signed log of the one-step return).
-* A run's lookback keeps a contiguous slice of each series (all bars dated
-  from its first to its last date). Bars are matched to runs by an equi-join on date against the runs' calendar (one row per run and
-  date; small, and broadcast after a size check), and per-(run, ticker)
-  aggregates with map-side combine give the bar count, the last position
-  and close, and the volatility of the signed logs whose previous bar also
-  lies in the slice.
+* A run's lookback keeps a contiguous slice of each series. Bars are first
+  reduced to one row per ticker and date. Every lookback is then cut in two at
+  a date that many lookbacks share, and running results outwards from that
+  date serve all of them: a bar is not copied once per run that covers it.
 * The base close of the trailing return is the bar ``n`` positions before
   the slice's last one, looked up by an equi-join on ``(ticker, pos)``.
 * The P/E screen depends only on a run's threshold. Each record learns the
@@ -23,14 +21,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.config import DEFAULT_ROWS_PER_CHUNK
 from bourse.functions import mathx
 from bourse.functions.timeutil import lookback_columns
 from bourse.operators.assets import latest_record
-from bourse.operators.features import clear_negative_zero, volatility_of
+from bourse.operators.features import clear_negative_zero
 from bourse.operators.ranking import top_k_per_group
 from bourse.operators.series import layout, own_rows, series_window
 from bourse.session import broadcast_if_small, stored
@@ -40,6 +38,10 @@ RUN_RANKING_COLUMNS = [
 ]
 
 
+#: Added to days since 1970, so that no date has a number below zero.
+FIRST_DAY = 1 << 20
+
+
 def lookback_bounds(runs: DataFrame) -> DataFrame:
     """``run_id, start_instant, end_instant, first_date, last_date, n_dates`` per run."""
     cols = lookback_columns(F.col("end_date"), F.col("lookback_days"), F.col("tz"))
@@ -58,14 +60,6 @@ def covering_dates(runs: DataFrame) -> tuple[dt.date, dt.date] | None:
     return row[0], row[1]
 
 
-def run_calendar(runs: DataFrame) -> DataFrame:
-    """``run_id, date, first_date`` for every date inside each run's lookback."""
-    bounds = lookback_bounds(runs)
-    return bounds.select(
-        "run_id", "first_date", F.explode(F.sequence("first_date", "last_date")).alias("date")
-    )
-
-
 def series_steps(bars: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Every bar with ``pos``, ``prev_date`` and the signed log ``s`` of its one-step return."""
     frame = layout(bars.select("ticker", "date", "open", "high", "low", "close", "adj_close", "volume"),
@@ -79,39 +73,161 @@ def series_steps(bars: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK)
     return own_rows(frame).drop("chunk", "series_len")
 
 
+def run_slices(runs: DataFrame) -> DataFrame:
+    """``run_id, level, first_day, mid_day, last_day``: every lookback, cut in two at ``mid_day``.
+
+    Days are numbered from a point before any date. ``mid_day`` is the multiple
+    of the highest power of two (``2**level``) inside the lookback, so all
+    lookbacks with one ``mid_day`` and ``level`` share two blocks of days, and
+    each is the end of the first block and the start of the second.
+    """
+    day = {c: F.unix_date(c) + FIRST_DAY for c in ("first_date", "last_date")}
+    slices = lookback_bounds(runs).where("first_date <= last_date").select(
+        "run_id", day["first_date"].alias("first_day"), day["last_date"].alias("last_day"))
+    level = F.length(F.bin((F.col("first_day") - 1).bitwiseXOR(F.col("last_day")))) - 1
+    return slices.withColumn("level", level).withColumn("mid_day", F.expr("shiftleft(shiftright(last_day, level), level)"))
+
+
+def slice_ends(slices: DataFrame) -> DataFrame:
+    """``run_id, level, late, block, edge``: the one or two parts of every lookback.
+
+    The early part runs from ``edge`` to the end of its block, the late part
+    from the start of its block to ``edge``.
+    """
+    early = slices.where("first_day < mid_day").select(
+        "run_id", "level", F.lit(False).alias("late"), F.expr("shiftright(first_day, level)").alias("block"),
+        F.col("first_day").alias("edge"))
+    late = slices.select("run_id", "level", F.lit(True).alias("late"),
+                         F.expr("shiftright(last_day, level)").alias("block"), F.col("last_day").alias("edge"))
+    return early.union(late)
+
+
+def daily_moments(steps: DataFrame) -> DataFrame:
+    """One row per ticker and date: positions, last close, and the moments of its signed logs.
+
+    ``cross`` is the signed log of the step from the date before, kept apart
+    because a lookback that starts on this date leaves it out. ``n, mean, m2``
+    cover the finite ones of the other steps and ``bad`` counts the rest.
+    """
+    within = F.col("prev_date") == F.col("date")
+    finite = ~F.isnan("s") & (F.abs("s") != float("inf"))
+    inner = F.when(within & finite, F.col("s"))
+    return steps.groupBy("ticker", "date").agg(
+        F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.max_by("close", "pos").alias("last_close"),
+        F.max(F.when(~within, F.col("s"))).alias("cross"),
+        F.count(inner).alias("n"), F.coalesce(F.avg(inner), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.var_pop(inner) * F.count(inner), F.lit(0.0)).alias("m2"),
+        F.count(F.when(within & ~finite, 1)).alias("bad"),
+    )
+
+
+def merged(a: dict[str, Column], b: dict[str, Column]) -> dict[str, Column]:
+    """Count, mean, squared deviation and bad count of two sets of values together."""
+    n = a["n"] + b["n"]
+    share = F.when(n > 0, b["n"] / n).otherwise(0.0)
+    gap = b["mean"] - a["mean"]
+    return {"n": n, "mean": a["mean"] + gap * share, "m2": a["m2"] + b["m2"] + gap * gap * a["n"] * share,
+            "bad": a["bad"] + b["bad"]}
+
+
+def single(s: Column) -> dict[str, Column]:
+    """The moments of one signed log, which may be null (none) or not finite (bad)."""
+    finite = s.isNotNull() & ~F.isnan(s) & (F.abs(s) != float("inf"))
+    return {"n": finite.cast("long"), "mean": F.when(finite, s).otherwise(0.0), "m2": F.lit(0.0),
+            "bad": (s.isNotNull() & ~finite).cast("long")}
+
+
+def slice_parts(days: DataFrame, ends: DataFrame) -> DataFrame:
+    """Every run's parts per ticker: ``run_id, ticker, late, part``.
+
+    Inside a block the moments run on from the day next to the middle outwards,
+    so one pass serves all lookbacks that share the block. A day takes part
+    once per level in use, of which there are at most 22 however many runs
+    there are.
+    """
+    # One row per day of the blocks in use: bounded by the calendar, not by the number of runs.
+    blocks = ends.groupBy("level", "late", "block").agg(F.min("edge").alias("low"), F.max("edge").alias("high"))
+    low = F.when(F.col("late"), F.expr("shiftleft(block, level)")).otherwise(F.col("low"))
+    high = F.when(F.col("late"), F.col("high")).otherwise(F.expr("shiftleft(block + 1, level) - 1"))
+    calendar = blocks.select("level", "late", "block", low.alias("low"), high.alias("high")).withColumn(
+        "day", F.explode(F.sequence("low", "high")))
+    placed = days.withColumn("day", F.unix_date("date") + FIRST_DAY).join(
+        broadcast_if_small(calendar, 1_000_000), "day")
+
+    outwards = Window.partitionBy("ticker", "level", "late", "block").orderBy(
+        F.when(F.col("late"), F.col("day")).otherwise(-F.col("day")))
+    so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The step between a day and the one before it in this order; the first day has none.
+    link = F.when(F.lag("day").over(outwards).isNotNull(),
+                  F.when(F.col("late"), F.col("cross")).otherwise(F.lag("cross").over(outwards)))
+    own = merged({c: F.col(c) for c in ("n", "mean", "m2", "bad")}, single(F.col("link")))
+    after = F.lead("day").over(outwards)
+    placed = placed.withColumn("link", link).select(
+        "ticker", "level", "late", "block", "day", "first_pos", "last_pos", "last_close", "cross",
+        *[c.alias(name) for name, c in own.items()],
+        F.when(F.col("late"), F.coalesce(after - 1, F.col("high"))).otherwise(
+            F.coalesce(after + 1, F.col("low"))).alias("until"))
+    running = placed.select(
+        "*", F.sum("n").over(so_far).alias("n_all"), F.sum(F.col("n") * F.col("mean")).over(so_far).alias("total"))
+    # Each day adds its own deviation and that of its mean from the mean before it: no difference of large sums.
+    before = F.col("n_all") - F.col("n")
+    gap = F.col("mean") - F.lag(F.col("total") / F.nullif(F.col("n_all"), F.lit(0))).over(outwards)
+    grown = F.col("m2") + F.coalesce(gap * gap * F.col("n") * before / F.nullif(F.col("n_all"), F.lit(0)), F.lit(0.0))
+    middle = {c: F.first(c).over(so_far) for c in ("first_pos", "last_pos", "last_close", "cross")}
+    late = F.col("late")
+    states = running.withColumn("grown", grown).select(
+        "ticker", "level", "late", "day", "until",
+        F.when(late, middle["first_pos"]).otherwise(F.col("first_pos")).alias("first_pos"),
+        F.when(late, F.col("last_pos")).otherwise(middle["last_pos"]).alias("last_pos"),
+        F.when(late, F.col("last_close")).otherwise(middle["last_close"]).alias("last_close"),
+        middle["cross"].alias("cross"), F.col("n_all").alias("n"),
+        F.coalesce(F.col("total") / F.nullif(F.col("n_all"), F.lit(0)), F.lit(0.0)).alias("mean"),
+        F.sum("grown").over(so_far).alias("m2"), F.sum("bad").over(so_far).alias("bad"),
+    )
+    parts = states.select(
+        "ticker", "level", "late",
+        F.explode(F.sequence(F.least("day", "until"), F.greatest("day", "until"))).alias("edge"),
+        F.struct("first_pos", "last_pos", "last_close", "cross", "n", "mean", "m2", "bad").alias("part"),
+    )
+    return parts.join(broadcast_if_small(ends.drop("block"), 1_000_000), ["level", "late", "edge"]).select(
+        "run_id", "ticker", "late", "part")
+
+
 def asset_features_by_run(
     bars: DataFrame, runs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    max_calendar_rows: int = 5_000_000,
 ) -> DataFrame:
-    """Per-run features by matching every bar to each run whose lookback holds its date.
+    """``run_id, ticker, n_bars, asset_return, volatility`` over every run's lookback.
 
-    Bars are joined to the runs' calendar (one row per run and date, broadcast
-    after a size check) and aggregated per run and ticker with map-side
-    combine. Each bar is copied once per run that covers it, but the copies
-    are summed up where they arise and never shuffled.
+    The bars of a ticker-day become one row of moments, and each run merges
+    two running results of them (see :func:`slice_parts`). So the work grows
+    with the bars and with the rows returned, not with their product.
     """
-    # The steps are read twice (slices per run, then base closes), so they are written once.
+    # The steps are read twice (moments per day, then base closes), so they are written once.
     steps = stored(series_steps(bars, rows_per_chunk), "series_steps")
-    calendar = broadcast_if_small(run_calendar(runs), max_calendar_rows)
-    periods = runs.select("run_id", F.col("return_periods").cast("long").alias("_n"))
-    in_range = steps.join(calendar, "date")
-    s_in = F.when(F.col("prev_date") >= F.col("first_date"), F.col("s"))
-    per = in_range.groupBy("run_id", "ticker").agg(
-        F.count(F.lit(1)).alias("n_bars"),
-        F.min("pos").alias("_first"),
-        F.max("pos").alias("_last"),
-        F.max_by("close", "pos").alias("_last_close"),
-        volatility_of(s_in).alias("volatility"),
-    )
-    per = per.join(broadcast_if_small(periods, 100_000), "run_id")
-    wanted = per.where(F.col("_last") - F.col("_n") >= F.col("_first")).select(
-        "run_id", "ticker", (F.col("_last") - F.col("_n")).alias("pos")
+    parts = slice_parts(daily_moments(steps), slice_ends(run_slices(runs)))
+    both = parts.groupBy("run_id", "ticker").agg(
+        F.max(F.when(~F.col("late"), F.col("part"))).alias("early"), F.max(F.when(F.col("late"), F.col("part"))).alias("late"))
+
+    def moments(part: str) -> dict[str, Column]:
+        return {c: F.coalesce(F.col(f"{part}.{c}"), F.lit(0)) for c in ("n", "mean", "m2", "bad")}
+
+    # The step over the middle counts only where both parts hold bars.
+    over = single(F.when(F.col("early").isNotNull(), F.col("late.cross")))
+    every = merged(merged(moments("early"), over), moments("late"))
+    deviation = F.when(every["bad"] > 0, float("nan")).when(every["n"] > 0, F.sqrt(every["m2"] / every["n"])).otherwise(0.0)
+    per = both.select(
+        "run_id", "ticker", F.coalesce("early.first_pos", "late.first_pos").alias("_first"),
+        F.coalesce("late.last_pos", "early.last_pos").alias("_last"),
+        F.when(F.col("late").isNotNull(), F.col("late.last_close")).otherwise(F.col("early.last_close")).alias("_last_close"),
+        deviation.alias("volatility"),
     )
-    base = wanted.join(steps.select("ticker", "pos", F.col("close").alias("_base")), ["ticker", "pos"])
-    out = per.join(base.select("run_id", "ticker", "_base"), ["run_id", "ticker"], "left")
+    periods = runs.select("run_id", F.col("return_periods").cast("long").alias("_n"))
+    per = per.join(broadcast_if_small(periods, 100_000), "run_id").withColumn(
+        "pos", F.when(F.col("_last") - F.col("_n") >= F.col("_first"), F.col("_last") - F.col("_n")))
+    out = per.join(steps.select("ticker", "pos", F.col("close").alias("_base")), ["ticker", "pos"], "left")
     ret = F.coalesce(mathx.simple_return(F.col("_last_close"), F.col("_base")), F.lit(0.0))
     return out.select(
-        "run_id", "ticker", "n_bars",
+        "run_id", "ticker", (F.col("_last") - F.col("_first") + 1).alias("n_bars"),
         clear_negative_zero(ret).alias("asset_return"),
         clear_negative_zero(F.col("volatility")).alias("volatility"),
     )
