@@ -358,6 +358,20 @@ def screen_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return op(run_bars(spark, folder, runs), records(spark, folder), runs)
 
 
+def backtest_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """The default screen as of every bar date, and what its assets returned afterwards."""
+    from bourse.plans.backtest import backtest_screen as op
+
+    return op(stored_bars(spark, folder, keep=["ingested_at"]), records(spark, folder))
+
+
+def explain_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, the stage at which the default screen drops it, or its rank."""
+    from bourse.plans.screen import explain_screen as op
+
+    return op(stored_bars(spark, folder), records(spark, folder))
+
+
 # --- quality, coverage, repeated bars -------------------------------------------
 
 def price_file_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,6 +399,18 @@ def unmatched_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return op(bars(spark, folder), records(spark, folder))
 
 
+def suspect_bars(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.quality import suspect_bars as op
+
+    return op(bars(spark, folder, keep=["src_file"]))
+
+
+def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    from bourse.operators.quality import price_gaps as op
+
+    return op(bars(spark, folder))
+
+
 def duplicate_bars(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.bars import duplicate_bars as op
 

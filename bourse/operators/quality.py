@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.parsing import is_header
 from bourse.operators.cleaning import classify_prices
+from bourse.schemas import PRICE_NUMBERS
+from bourse.session import stored
 
 
 def price_file_quality(lines: DataFrame) -> DataFrame:
@@ -90,3 +92,47 @@ def unmatched_tickers(bars: DataFrame, records: DataFrame) -> DataFrame:
         F.lit("metadata_only").alias("side"), "symbol", "n_rows"
     )
     return prices_only.unionByName(meta_only)
+
+
+def suspect_bars(bars: DataFrame) -> DataFrame:
+    """Bars that parse but can't be right, with a flag per fault; repeated lines are judged one by one.
+
+    ``not_finite``: a NaN or infinite value. ``not_positive``: a price of zero
+    or less, or a volume below zero. ``outside_range``: high below low, or open
+    or close outside the two. NaN sets only the first. ``bars`` carry ``src_file``.
+    """
+    def number(c: str) -> Column:
+        # Comparisons with null are null, so NaN neither exceeds nor falls short of anything.
+        return F.when(~F.isnan(c), F.col(c))
+
+    def any_of(tests: list[Column]) -> Column:
+        return F.coalesce(F.greatest(*tests), F.lit(False))
+
+    prices = [number(c) for c in PRICE_NUMBERS if c != "volume"]
+    o, h, low, close = (number(c) for c in ("open", "high", "low", "close"))
+    flags = {
+        "not_finite": any_of([F.isnan(c) | (F.abs(c) == float("inf")) for c in PRICE_NUMBERS]),
+        "not_positive": any_of([*[p <= 0 for p in prices], number("volume") < 0]),
+        "outside_range": any_of([h < low, o < low, o > h, close < low, close > h]),
+    }
+    judged = bars.select("line_id", "src_file", "ticker", "date", *[f.alias(name) for name, f in flags.items()])
+    return judged.where("not_finite or not_positive or outside_range")
+
+
+def price_gaps(bars: DataFrame) -> DataFrame:
+    """``ticker, gap_start, gap_end, n_missing``: stretches of trading dates a ticker lacks.
+
+    A trading date is one on which any ticker has a bar. Only dates between a
+    ticker's own first and last bars count. The numbered trading dates are one
+    row per day, so they are ordered in one task and are small beside the bars.
+    """
+    held = stored(bars.select("ticker", "date").distinct(), "ticker-dates")
+    order = Window.orderBy("date")
+    trading = held.select("date").distinct().select(
+        "date", F.row_number().over(order).alias("number"),
+        F.lag("date").over(order).alias("before"), F.lead("date").over(order).alias("after"))
+    own = Window.partitionBy("ticker").orderBy("date")
+    steps = held.join(trading, "date").select(
+        "ticker", F.lag("after").over(own).alias("gap_start"), F.col("before").alias("gap_end"),
+        (F.col("number") - F.lag("number").over(own) - 1).cast("long").alias("n_missing"))
+    return steps.where("n_missing > 0")

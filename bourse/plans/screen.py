@@ -22,6 +22,7 @@ from bourse.operators.assets import enrich_assets, filter_pe, latest_record
 from bourse.operators.features import asset_features
 from bourse.operators.ranking import top_k
 from bourse.schemas import RANKING_COLUMNS
+from bourse.session import stored
 
 
 def filter_lookback(bars: DataFrame, params: ScreenParams = DEFAULT_PARAMS) -> DataFrame:
@@ -72,3 +73,36 @@ def rank_investments(
     """
     enriched = enriched_screen(bars, records, params, rows_per_chunk)
     return top_k(enriched, params.top_k).select(*RANKING_COLUMNS)
+
+
+def explain_screen(
+    bars: DataFrame,
+    records: DataFrame,
+    params: ScreenParams = DEFAULT_PARAMS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Why each ticker with bars is or isn't ranked: one row per ticker with its ``outcome``.
+
+    The first that applies: ``no_bars`` in the lookback, ``volatility`` not
+    below the ceiling, ``no_metadata`` record of that symbol, ``pe`` outside the
+    bounds in all of them, ``outranked``, or ``ranked``. Adds ``asset_return``
+    and ``volatility`` where there are bars in the lookback, the ``pe_ratio`` of
+    the last passing record if any, and the ``rank`` of ranked tickers.
+    """
+    features = stored(screen_features(bars, params, rows_per_chunk), "screen-features")
+    named = records.select(F.col("symbol").alias("ticker")).distinct().withColumn("named", F.lit(True))
+    chosen = stored(chosen_metadata(records, params.pe_threshold), "screen-metadata")
+    ranked = top_k(enrich_assets(filter_volatility(features, params.volatility_ceiling), chosen), params.top_k)
+    v = F.col("volatility")
+    outcome = (
+        F.when(v.isNull(), "no_bars").when(F.isnan(v) | (v >= params.volatility_ceiling), "volatility")
+        .when(F.col("named").isNull(), "no_metadata").when(F.col("pe_ratio").isNull(), "pe")
+        .when(F.col("rank").isNull(), "outranked").otherwise("ranked")
+    )
+    return (
+        bars.select("ticker").distinct()
+        .join(features, "ticker", "left").join(named, "ticker", "left")
+        .join(chosen.select(F.col("symbol").alias("ticker"), F.col("price_earning_ratio").alias("pe_ratio")), "ticker", "left")
+        .join(ranked.select("ticker", "rank"), "ticker", "left")
+        .select("ticker", outcome.alias("outcome"), "asset_return", "volatility", "pe_ratio", "rank")
+    )

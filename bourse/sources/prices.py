@@ -27,13 +27,17 @@ def read_price_lines(landed: DataFrame) -> DataFrame:
 def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan headerless CSV files into eight text fields plus their source file.
 
-    The schema is declared, so the scan never infers types, and an empty field
-    reads as NULL. ``src_file`` comes from the file metadata column.
+    The schema is declared, so the scan never infers types. An empty field
+    reads as NULL and a quoted empty one as empty text; a quote inside a quoted
+    field is doubled. ``src_file`` comes from the file metadata column.
     """
     return (
         spark.read.schema(RAW_PRICE_SCHEMA)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        # Text equal to the null marker would read as NULL, so the marker is one no field holds.
+        .option("nullValue", "\n")
         .csv(path)
         .select(*PRICE_FIELDS, F.col("_metadata.file_path").alias("src_file"))
     )
