@@ -81,17 +81,12 @@ def unmatched_tickers(bars: DataFrame, records: DataFrame) -> DataFrame:
     ``side`` is ``prices_only`` or ``metadata_only``; ``n_rows`` counts the
     ticker's bars or the symbol's records. Matching is exact.
     """
-    tick = bars.groupBy(F.col("ticker").alias("symbol")).agg(F.count(F.lit(1)).alias("n_rows"))
-    syms = records.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    prices_only = tick.join(syms.select("symbol"), "symbol", "left_anti").select(
-        F.lit("prices_only").alias("side"), "symbol", "n_rows"
-    )
-    meta_only = syms.join(tick.select("symbol"), "symbol", "left_anti").select(
-        F.lit("metadata_only").alias("side"), "symbol", "n_rows"
-    )
-    return prices_only.unionByName(meta_only)
+    priced = bars.groupBy(F.col("ticker").alias("symbol")).agg(F.count(F.lit(1)).alias("n_bars"))
+    named = records.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_records"))
+    # One outer join, so that the bars are read once for both sides.
+    return priced.join(named, "symbol", "full").where("n_bars is null or n_records is null").select(
+        F.when(F.col("n_records").isNull(), "prices_only").otherwise("metadata_only").alias("side"),
+        "symbol", F.coalesce("n_bars", "n_records").alias("n_rows"))
 
 
 def suspect_bars(bars: DataFrame) -> DataFrame:
