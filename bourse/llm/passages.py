@@ -8,6 +8,10 @@ its near copy share a signature under most hash functions, so each signature's
 windows are tied to its first document, and the shared regions that several
 functions and positions give for a pair of documents are joined into one. The
 shingles of both regions then decide what really repeats.
+
+The first document may hold only a looser variant or a part of a passage that
+two later ones share. So windows outside the repeats found that way are compared
+with those of every earlier document of their signature, by the shingles around.
 """
 
 from __future__ import annotations
@@ -19,18 +23,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.wordhash import byte_values, mix, shingles, span_hashes, text_groups, words
+from bourse.llm.wordhash import (
+    byte_values, group_edges, mix, shingles, sorted_groups, span_hashes, text_groups, words,
+)
 from bourse.session import broadcast_if_small, stored
 
-#: Hash functions, and how many signatures a pair of documents must share. Equal
-#: passages share all, and a near copy at 0.8 shares enough in 97 of 100 cases.
-#: One common shingle gives unrelated texts no more than one.
+#: Hash functions, and how many signatures a document must share with the first
+#: that holds them to be compared with it at once. One common shingle gives
+#: unrelated texts no more than one; what shares fewer is compared by signature.
 FUNCTIONS = 4
 LEAST_SHARED = 2
 #: Shingles whose words, with their spaces, have fewer bytes than this on average
 #: come later in the order of every hash function, the shorter the later. They are
 #: mostly made of common words and would tie unrelated documents together.
 LONG_WORDS = 8
+#: Earlier windows of a signature that one window is compared with at a time.
+COMPARED_TOGETHER = 10_000
 #: Regions begin and end at multiples of this many words, so that few differ.
 GRID = 64
 
@@ -120,29 +128,121 @@ def shared_spans(own: np.ndarray, other: np.ndarray, least: int, share: float) -
     return [(int(s), int(e)) for s, e, _ in spans if e - s >= least]
 
 
-def repeated_passages(
-    documents: DataFrame, min_words: int = 50, similarity: float = 0.8, shingle: int = 5,
-) -> DataFrame:
-    """Passages of ``documents`` (doc_id, text) that nearly repeat an earlier document.
+def earlier_matches(
+    doc: np.ndarray, asked: np.ndarray, edge: np.ndarray, values: np.ndarray, least: int, share: float,
+) -> Iterator[tuple[int, int]]:
+    """For each ``asked`` window the first one of an earlier document that nearly repeats it.
 
-    Returns doc_id, first_doc_id (a document with a smaller id that holds the
-    passage), first_word and end_word (counted from 0, the end excluded). A
-    passage has at least ``min_words`` words between ASCII white space, and so
-    many shingles in common that equally long passages reach the Jaccard
-    similarity. Passages found through different documents may overlap.
-    Repeats inside one document, null and short texts and rows without id
-    give no row; rows that share an id count as one document. Ids are whole
-    numbers; other columns are not read.
+    Window ``i`` of document ``doc[i]``, in ascending order, has the shingles
+    ``values[edge[i]:edge[i + 1]]``. Of some ``least`` neighbours, ``share``
+    must lie in the earlier window. That leaves few shingles to be missing, so
+    only windows that hold one of the rarest are looked at.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
-        "doc_id is not null and text is not null")
-    length = max(min_words - shingle + 1, 1)
-    windows = stored(_signatures(documents, length, shingle), "signatures")
-    firsts = windows.groupBy("signature").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")
-    ).where("first_doc_id < last").drop("last")
-    shared = stored(windows.join(firsts, "signature"), "shared-signatures")
-    origins = shared.where("doc_id = first_doc_id").groupBy("signature").agg(F.min("place").alias("first_place"))
+    need = int(np.ceil(share * least - 1e-9))
+    window = np.repeat(np.arange(len(doc)), np.diff(edge))
+    _, value, n = np.unique(values, return_inverse=True, return_counts=True)
+    listed = window[np.argsort(value, kind="stable")]
+    list_edge = np.concatenate([[0], np.cumsum(n)])
+    known = doc[listed[list_edge[:-1]]][value] < doc[window]
+    total = np.concatenate([[0], np.cumsum(known)])
+    first = np.arange(max(len(value) - least + 1, 0))
+    hopeful = first[(window[first] == window[first + least - 1]) & (total[first + least] - total[first] >= need)]
+    local = np.full(len(n), -1)
+    for i in np.unique(window[hopeful]):
+        if not asked[i]:
+            continue
+        own = value[edge[i] : edge[i + 1]]
+        old = own[known[edge[i] : edge[i + 1]]]
+        rare = np.unique(old[np.argsort(n[old], kind="stable")][: len(old) - need + 1])
+        others = np.unique(np.concatenate([listed[list_edge[v] : list_edge[v + 1]] for v in rare]))
+        others = others[doc[others] < doc[i]]
+        distinct, at = np.unique(own, return_inverse=True)
+        local[distinct] = np.arange(len(distinct))
+        for start in range(0, len(others), COMPARED_TOGETHER):
+            some = others[start : start + COMPARED_TOGETHER]
+            size = edge[some + 1] - edge[some]
+            theirs = np.repeat(edge[some] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            place = local[value[theirs]]
+            holds = np.zeros((len(some), len(distinct)), bool)
+            holds[np.repeat(np.arange(len(some)), size)[place >= 0], place[place >= 0]] = True
+            same = np.cumsum(np.pad(holds[:, at], ((0, 0), (1, 0))), axis=1)
+            match = (same[:, least:] - same[:, :-least] >= need).any(axis=1)
+            if match.any():
+                yield int(i), int(some[match.argmax()])
+                break
+        local[distinct] = -1
+
+
+def _surroundings(documents: DataFrame, windows: DataFrame, length: int, size: int) -> DataFrame:
+    """``windows`` (signature, doc_id, place, asked) with the shingles less than ``length`` away."""
+    wanted = broadcast_if_small(stored(
+        windows.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "place", "asked")).alias("windows")),
+        "document-windows"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, windows = batch.column("doc_id"), batch.column("windows")
+            for first, runs, row, _, _ in _text_shingles(batch.column("text"), size):
+                short = mix(runs).astype(np.uint32).view(np.int32)
+                rows = int(row[-1]) + 1 if len(row) else 0
+                edge = np.searchsorted(row, np.arange(rows + 1))
+                own = windows.slice(first, rows)
+                of = np.repeat(np.arange(rows), own.value_lengths().to_numpy())
+                signature, place, asked = own.flatten().flatten()
+                middle = edge[of] + place.to_numpy()
+                low = np.maximum(middle - length + 1, edge[of])
+                n = np.maximum(np.minimum(middle + length, edge[of + 1]) - low, 0)
+                end = np.cumsum(n)
+                at = np.repeat(low - end + n, n) + np.arange(n.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [signature, ids.take(pa.array(first + of)), place, asked,
+                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], end]), pa.int32()), pa.array(short[at]))],
+                    ["signature", "doc_id", "place", "asked", "shingles"])
+
+    return documents.join(wanted, "doc_id").select("doc_id", "text", "windows").mapInArrow(
+        cut, "signature long, doc_id long, place int, asked boolean, shingles array<int>")
+
+
+def _later_ties(documents: DataFrame, shared: DataFrame, found: DataFrame, length: int, size: int,
+                share: float) -> DataFrame:
+    """Ties of the ``shared`` windows outside the repeats ``found`` to earlier documents.
+
+    Returns doc_id, first_doc_id, place and first_place.
+    """
+    spans = broadcast_if_small(stored(found.groupBy("doc_id").agg(
+        F.collect_set(F.struct("first_word", "end_word")).alias("spans")), "found-spans"))
+    inside = F.exists("spans", lambda s: (F.col("place") >= s["first_word"]) & (F.col("place") <= s["end_word"] - size))
+    marked = shared.join(spans, "doc_id", "left").select(
+        "signature", "doc_id", "place",
+        ((F.col("doc_id") > F.col("first_doc_id")) & ~F.coalesce(inside, F.lit(False))).alias("asked"))
+    last = stored(marked.where("asked").groupBy("signature").agg(F.max("doc_id").alias("last")), "open-signatures")
+    windows = marked.join(broadcast_if_small(last, 1_000_000), "signature").where("doc_id <= last").drop("last")
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in sorted_groups(batches, "signature"):
+            edges = group_edges(table.column("signature").to_numpy())
+            doc, place, asked = (table.column(c).to_numpy() for c in ("doc_id", "place", "asked"))
+            lists = table.column("shingles").combine_chunks()
+            offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            pairs = [
+                (start + i, start + j) for start, end in zip(edges[:-1], edges[1:], strict=True)
+                for i, j in earlier_matches(
+                    doc[start:end], asked[start:end], offsets[start : end + 1] - offsets[start],
+                    values[offsets[start] : offsets[end]], length, share)]
+            own, other = np.array(pairs, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (doc[own], doc[other], place[own], place[other])],
+                ["doc_id", "first_doc_id", "place", "first_place"])
+
+    return (
+        _surroundings(documents, windows, length, size)
+        .repartition("signature").sortWithinPartitions("signature", "doc_id", "place")
+        .mapInArrow(tie, "doc_id long, first_doc_id long, place int, first_place int")
+    )
+
+
+def _verified(documents: DataFrame, ties: DataFrame, least: int, length: int, size: int, share: float) -> DataFrame:
+    """What really repeats around the ``ties`` of pairs of documents that have at least ``least``."""
 
     def low(place: str):
         return F.floor((F.greatest(F.min(place) - 2 * length, F.lit(0))) / GRID).cast("int") * GRID
@@ -151,22 +251,21 @@ def repeated_passages(
         return F.ceil((F.max(place) + 2 * length) / GRID).cast("int") * GRID
 
     pairs = stored(
-        shared.where("doc_id > first_doc_id").join(origins, "signature").groupBy("doc_id", "first_doc_id").agg(
+        ties.groupBy("doc_id", "first_doc_id").agg(
             low("place").alias("low"), high("place").alias("high"),
             low("first_place").alias("first_low"), high("first_place").alias("first_high"),
             F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= LEAST_SHARED).drop("n"), "passage-pairs")
+        .where(F.col("n") >= least).drop("n"), "passage-pairs")
     regions = stored(_region_shingles(
         documents, pairs.select("doc_id", "low", "high").union(
-            pairs.select("first_doc_id", "first_low", "first_high")), shingle), "passage-shingles")
-    share = 2 * similarity / (1 + similarity)
+            pairs.select("first_doc_id", "first_low", "first_high")), size), "passage-shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for doc, first, start, own, other in zip(*(batch.column(i) for i in range(5)), strict=True):
                 for a, b in shared_spans(own.values.to_numpy(), other.values.to_numpy(), length, share):
-                    found.append((doc.as_py(), first.as_py(), start.as_py() + a, start.as_py() + b + shingle - 1))
+                    found.append((doc.as_py(), first.as_py(), start.as_py() + a, start.as_py() + b + size - 1))
             columns = list(zip(*found, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns], ["doc_id", "first_doc_id", "first_word", "end_word"])
@@ -177,10 +276,40 @@ def repeated_passages(
     return (
         pairs.join(own, ["doc_id", "low", "high"]).join(other, ["first_doc_id", "first_low", "first_high"])
         .select("doc_id", "first_doc_id", "low", "own", "other")
-        .mapInArrow(compare, "doc_id long, first_doc_id long, first_word long, end_word long").distinct()
+        .mapInArrow(compare, "doc_id long, first_doc_id long, first_word long, end_word long")
     )
 
 
+def repeated_passages(
+    documents: DataFrame, min_words: int = 50, similarity: float = 0.8, shingle: int = 5,
+) -> DataFrame:
+    """Passages of ``documents`` (doc_id, text) that nearly repeat an earlier document.
+
+    Returns doc_id, first_doc_id (a document with a smaller id that holds the
+    passage), first_word and end_word (counted from 0, the end excluded). A
+    passage has at least ``min_words`` words between ASCII white space, and so
+    many shingles in common that equally long passages reach the Jaccard
+    similarity. Passages found through different documents may overlap.
+    Repeats inside one document, null and short texts and rows without id
+    give no row; rows that share an id count as one document. Ids are whole
+    numbers; other columns are not read.
+    """
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
+        "doc_id is not null and text is not null")
+    length = max(min_words - shingle + 1, 1)
+    windows = stored(_signatures(documents, length, shingle), "signatures")
+    firsts = windows.groupBy("signature").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")
+    ).where("first_doc_id < last").drop("last")
+    shared = stored(windows.join(firsts, "signature"), "shared-signatures")
+    origins = shared.where("doc_id = first_doc_id").groupBy("signature").agg(F.min("place").alias("first_place"))
+    ties = shared.where("doc_id > first_doc_id").join(origins, "signature")
+    share = 2 * similarity / (1 + similarity)
+    found = stored(_verified(documents, ties, LEAST_SHARED, length, shingle, share), "first-passages")
+    later = _later_ties(documents, shared, found, length, shingle, share)
+    return found.union(_verified(documents, later, 1, length, shingle, share)).distinct()
+
+
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents`` without the words of ``passages`` (doc_id, first_word, end_word).
 

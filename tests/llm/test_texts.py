@@ -109,6 +109,20 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_passages_are_found_beside_an_earlier_looser_variant(spark):
+    rng = random.Random(6)
+    texts, expected = [], set()
+    for _ in range(40):
+        passage = invented_words(rng, 50)
+        variant = ["changed" if i in (16, 33) else word for i, word in enumerate(passage)]
+        for part in (variant, passage[:30], passage[20:], passage, passage):
+            texts.append(" ".join(invented_words(rng, 60) + part + invented_words(rng, 60)))
+        expected.add((len(texts) - 1, len(texts) - 2))
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == expected
+    assert all(r.first_word <= 60 and r.end_word >= 110 for r in found)
+
+
 def contamination(texts, items, size=10):
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(t or ""))
     windows = {}
