@@ -90,7 +90,7 @@ def phrase_candidates(index: DataFrame, terms: DataFrame, slack: int = 0) -> Dat
         "doc_id", "window_id", "parts", "place", (F.col("position") - F.col("place")).alias("start"))
     if slack == 0:
         met = lists.where("start >= 0").groupBy("doc_id", "window_id", "start").agg(
-            F.count(F.lit(1)).alias("n"), F.first("parts").alias("parts"))
+            F.size(F.collect_set("place")).alias("n"), F.first("parts").alias("parts"))
         return met.where("n = parts").select("doc_id", "window_id", "start")
     near = Window.partitionBy("doc_id", "window_id").orderBy("start").rangeBetween(-slack, 0)
     return (

@@ -157,6 +157,14 @@ def test_contamination_equals_direct_search(spark):
     assert not decontamination.contamination_report(documents(spark, texts), none).where("contaminated").count()
 
 
+def test_repeated_document_rows_are_contaminated_too(spark):
+    item = "one two three four five six seven eight nine ten"
+    docs = documents(spark, ["a " + item, "b"])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.contamination_report(docs.union(docs), benchmark).collect()
+    assert sorted((r.doc_id, r.n_hit, r.contaminated) for r in found) == [(0, 10, True)] * 2 + [(1, 0, False)] * 2
+
+
 def test_proximity_matches_allow_a_gap(spark):
     docs = documents(spark, ["alpha x x beta", "alpha beta", "alpha x x x x x x x x beta", "beta"])
     items = spark.createDataFrame([(1, "alpha beta")], "item_id long, text string")
