@@ -14,6 +14,10 @@ from bourse.session import broadcast_if_small, read_table, stored
 
 #: Decisions on more rows than this travel by a shuffle, not by broadcast.
 SMALL_ROWS = 1_000_000
+#: Texts whose language profile scores lower are in no learned language. Of 61,282
+#: labelled documents none scored below 0.34; other languages and random letters
+#: of 30 characters and more scored at most 0.27.
+LEAST_SCORE = 0.3
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -23,9 +27,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, whose language cannot be told."""
+    """Drop documents without a letter and those in none of the labelled languages."""
     found = identify_languages(docs, language_profiles(docs))
-    return _without(docs, found.where("lang_pred = 'und'"))
+    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_SCORE)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bourse.llm import chat, decontamination, languages, licenses, near_copies, passages, token_counts, url_rules
 from bourse.llm.license_texts import LICENSE_TEXTS, known_licenses
 from bourse.session import read_table
@@ -248,6 +249,18 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert right > 0.97
 
 
+def test_only_texts_in_a_labelled_language_are_kept(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents").where("lang is not null").select("doc_id", "text", "lang")
+    rng = random.Random(8)
+    # Made-up letter noise, and a sentence in a language without labelled documents.
+    odd = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)),
+           "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw."]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(odd)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(added), medium_dir)
+    with_letters = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in with_letters.collect())
+
+
 def test_languages_of_odd_texts(spark):
     docs = documents(spark, [None, "", "12 + !", "abc", "ABC"])
     taught = docs.where("doc_id = 3").withColumn("lang", F.lit("xx"))
