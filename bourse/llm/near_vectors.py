@@ -2,12 +2,12 @@
 
 Unit vectors with cosine c lie at squared distance 2 - 2c. Split into blocks of
 coordinates, a pair within that distance has a block within its proportional
-share of it. Each block is joined on a grid: vectors in one cell are compared,
-first in the block against its share, then whole. A near pair may still lie on
+share of it. Each block is joined on a grid: vectors in one cell are compared
+whole. A near pair may still lie on
 two sides of a cell's edge, so the join is repeated over several random
 rotations with shifted grids. What is linked is exact; what is found is
-measured: nearly all pairs from cosine 0.95 up and about 97 in 100 at 0.9
-exactly, for 64 coordinates.
+measured: nearly all pairs from cosine 0.95 up and more than 99 in 100 at 0.9
+exactly, for 8 to 64 coordinates.
 
 Equal vectors are compared once. Cells with many vectors are cut into tiles and
 every pair of tiles is compared in a task of its own, so no task holds a whole
@@ -28,7 +28,9 @@ from bourse.llm.wordhash import group_edges, mix, sorted_groups
 from bourse.session import stored
 
 BLOCK = 8
+#: Rotations, and the cells per vector that short vectors reach with more of them.
 ROTATIONS = 3
+LEAST_CELLS = 24
 #: Width of a cell, in typical coordinates of a unit vector.
 CELL_WIDTH = 2.2
 #: Vectors per tile of a crowded cell.
@@ -43,9 +45,10 @@ class Grid:
         self.block = min(BLOCK, size)
         self.blocks = -(-size // self.block)
         padded = self.blocks * self.block
-        self.rotations = [np.linalg.qr(rng.normal(size=(padded, padded)))[0][:size] for _ in range(ROTATIONS)]
+        turns = max(ROTATIONS, -(-LEAST_CELLS // self.blocks))
+        self.rotations = [np.linalg.qr(rng.normal(size=(padded, padded)))[0][:size] for _ in range(turns)]
         self.width = CELL_WIDTH / np.sqrt(padded)
-        self.shift = rng.random((ROTATIONS * self.blocks, self.block))
+        self.shift = rng.random((turns * self.blocks, self.block))
 
     def place(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Coordinates (vector, block, axis) and cells (vector, block), over all rotations."""
@@ -85,21 +88,11 @@ def near_pairs(
     a, b = np.nonzero(near)
     if len(a) == 0:
         return a, b
-    parts, cells = grid.place(unit)
-    share = (2 - 2 * cosine) / grid.blocks
-
-    def meet(block: int) -> np.ndarray:
-        together = cells[a, block] == cells[b, block]
-        away = parts[a[together], block] - parts[b[together], block]
-        together[together] = (away * away).sum(axis=1) <= share + 1e-12
-        return together
-
-    here = int(np.flatnonzero(cells[0] == cell)[0])
-    kept = meet(here)
-    for block in range(here):
-        a, b = a[kept], b[kept]
-        kept = ~meet(block)
-    return a[kept], b[kept]
+    _, cells = grid.place(unit)
+    for block in range(int(np.flatnonzero(cells[0] == cell)[0])):
+        new = cells[a, block] != cells[b, block]
+        a, b = a[new], b[new]
+    return a, b
 
 
 def class_heads(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -51,6 +51,24 @@ def test_share_of_pairs_found_at_the_threshold():
         assert met.any(axis=1).mean() > least
 
 
+def test_near_pairs_count_once_whatever_cell_they_share():
+    rng = np.random.default_rng(5)
+    for size in (16, 64):
+        a, b = rng.normal(size=(2, 2000, size))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b /= np.linalg.norm(b, axis=1, keepdims=True)
+        b = 0.9001 * a + np.sqrt(1 - 0.9001**2) * b
+        grid = near_vectors.Grid(size)
+        x, y = grid.place(a)[1], grid.place(b)[1]
+        found = [
+            sum(len(near_vectors.near_pairs(np.stack([a[i], b[i]]), grid, cell, np.zeros(2), True, 0.9)[0])
+                for cell in x[i][x[i] == y[i]])
+            for i in range(len(a))]
+        assert max(found) == 1
+        assert np.mean(found) > 0.99, (size, np.mean(found))
+
+
 def test_unusable_vectors_stand_alone(spark):
     rows = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [None, 1.0]), (6, [1.0, 0.0]),
             (7, [2.0, 0.0]), (8, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), (9, [float("inf"), 1.0])]
