@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.llm.credentials import credential_examples, find_secrets, learn_formats, secret_report
 from bourse.llm.decontamination import contamination_report
 from bourse.llm.languages import identify_languages, language_profiles
 from bourse.llm.mixing import mix_sources
@@ -15,6 +16,7 @@ from bourse.llm.near_vectors import link_near_vectors
 from bourse.llm.passages import repeated_passages
 from bourse.llm.token_counts import count_tokens
 from bourse.llm.url_rules import apply_rules
+from bourse.llm.vector_codes import code_report, compress_vectors
 from bourse.session import read_table
 
 #: Hosts and paths to crawl or to leave out.
@@ -88,3 +90,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share four fifths of their four-word shingles."""
     return near_copy_classes(read_table(spark, folder, "documents"), similarity=0.8, shingle=4)
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and strings of their formats in every document."""
+    documents = read_table(spark, folder, "documents")
+    return secret_report(find_secrets(documents, learn_formats(credential_examples(documents))))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as four code bytes each, with the error that this makes."""
+    return code_report(compress_vectors(read_table(spark, folder, "embeddings")))
