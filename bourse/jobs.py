@@ -127,6 +127,74 @@ def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
     return op(dedupe_price_bars(bars(spark, folder, keep=["ingested_at"])))
 
 
+def sound_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of each ticker-day with a usable close, written once."""
+    from bourse.operators.bars import sound_closes as op
+
+    return stored(op(bars(spark, folder, keep=["ingested_at"])), "closes")
+
+
+def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, its worst fall from a peak and when it recovered."""
+    from bourse.operators.drawdown import max_drawdown as op
+
+    return op(sound_closes(spark, folder))
+
+
+def rolling_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bar, the median of the last 253 closes."""
+    from bourse.operators.medians import rolling_median as op
+
+    return op(stored_bars(spark, folder), 253)
+
+
+def regime_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's history as stretches of steady volatility."""
+    from bourse.operators.regimes import regime_changes as op
+
+    return op(sound_closes(spark, folder))
+
+
+def similar_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, the past stretches of other tickers shaped most like its latest closes."""
+    from bourse.operators.shapes import similar_series as op
+
+    return op(sound_closes(spark, folder))
+
+
+def metadata_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar with the metadata record known on its day."""
+    from bourse.operators.bars import dedupe_price_bars as dedupe
+    from bourse.plans.history import metadata_as_known as op
+
+    latest = stored(dedupe(bars(spark, folder, keep=["ingested_at"])).select("ticker", "date", "close"), "closes")
+    return op(latest, records(spark, folder))
+
+
+def screen_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly returns and P/E ratios by sector, industry and month, with all subtotals."""
+    from bourse.operators.assets import dedupe_assets as dedupe
+    from bourse.plans.cube import merged_cube, monthly_sketches
+
+    return merged_cube(stored(monthly_sketches(monthly_bars(spark, folder), dedupe(records(spark, folder))), "sketches"))
+
+
+#: Deliveries from here on are compared with the state before them.
+DIFF_CUTOFF = "2021-01-01 00:00:00Z"
+
+
+def delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars that the deliveries since the cutoff added, changed or removed."""
+    from pyspark.sql import functions as F
+
+    from bourse.operators.bars import dedupe_price_bars as dedupe
+    from bourse.operators.changes import state_changes
+
+    typed = stored_bars(spark, folder, keep=["ingested_at"])
+    old = stored(dedupe(typed.where(F.col("ingested_at") < F.to_timestamp(F.lit(DIFF_CUTOFF)))), "bar-state")
+    return state_changes(old, stored(dedupe(typed), "bar-state"))
+
+
 def cum_sum(spark: SparkSession, folder: str) -> DataFrame:
     from bourse.operators.series import cum_sum as op
 

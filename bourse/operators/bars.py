@@ -44,6 +44,12 @@ def dedupe_price_bars(bars: DataFrame) -> DataFrame:
     return latest.select("ticker", "date", "_b.line_id", *[f"_b.{c}" for c in PRICE_NUMBERS], "_b.ingested_at")
 
 
+def sound_closes(bars: DataFrame) -> DataFrame:
+    """The latest version of each ticker-day whose close is finite and above 0."""
+    close = F.col("close")
+    return dedupe_price_bars(bars).where((close > 0) & (close < float("inf")))
+
+
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker and calendar month of bars that are unique per ticker and date.
 

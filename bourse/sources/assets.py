@@ -19,7 +19,9 @@ QUOTED_NUMBER = r'("(?:price_earning_ratio|growth|yield|num_employees)"\s*:\s*)"
 
 
 def explode_asset_bodies(files: DataFrame, body: str = "body") -> DataFrame:
-    """One row per array element of each file body, with its 0-based ``pos``.
+    """One row per object in the array of each file body, with its 0-based ``pos``.
+
+    A null in the array gives no row, but counts for the positions after it.
 
     Columns other than ``body`` are carried along (file id, name, load time).
     Parsing is per file, inside the task that reads it; the bodies are never
@@ -30,7 +32,7 @@ def explode_asset_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     # The JSON reader takes "NaN" and "Infinity" in quotes for numbers; text is no number here.
     plain = F.regexp_replace(F.col(body), QUOTED_NUMBER, "$1null")
     records = F.when(is_array, F.from_json(plain, ASSET_FILE_SCHEMA))
-    exploded = files.select(*keep, F.posexplode(records).alias("pos", "rec"))
+    exploded = files.select(*keep, F.posexplode(records).alias("pos", "rec")).where("rec is not null")
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),
         *[F.col("rec")[c].alias(c) for c in ASSET_RECORD_COLUMNS],

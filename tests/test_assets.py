@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from bourse.operators.assets import dedupe_assets, filter_pe, merge_assets
+from bourse.operators.assets import dedupe_assets, filter_pe, flatten_assets, merge_assets
 from bourse.operators.cleaning import project_assets
 from bourse.operators.quality import asset_file_quality
 from bourse.sources.assets import read_assets_json
@@ -81,3 +81,19 @@ def test_file_quality(files):
     assert (q[1].n_records, q[1].n_symbol_null, q[1].n_pe_zeroed, q[1].n_pe_nan, q[1].n_repeat_in_file) == (5, 1, 1, 1, 1)
     assert q[2].n_records == 0 and q[3].n_records == 0
     assert q[4].n_pe_zeroed == 1
+
+
+def test_nulls_in_the_array_give_no_record(spark):
+    bodies = ["[null]", '[{"symbol": "A"}, null, {"symbol": "B"}]', "[]"]
+    files = spark.createDataFrame([(i, "x", dt.datetime(2021, 6, 1), b) for i, b in enumerate(bodies)], FILE_SCHEMA)
+    assert [(r.file_id, r.pos, r.symbol) for r in project_assets(read_assets_json(files)).collect()] \
+        == [(1, 0, "A"), (1, 2, "B")]
+
+
+def test_flatten_gives_a_row_per_entry(spark):
+    maps = spark.createDataFrame(
+        [({"A": ("A", 1.0), "B": ("B", 2.0)},), ({},), (None,), ({"C": ("C", None)},)],
+        "assets map<string, struct<ticker: string, asset_return: double>>")
+    got = flatten_assets(maps)
+    assert got.columns == ["ticker", "asset_return"]
+    assert sorted((r.ticker, r.asset_return) for r in got.collect()) == [("A", 1.0), ("B", 2.0), ("C", None)]

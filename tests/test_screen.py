@@ -86,6 +86,7 @@ def test_shorter_ranking_without_padding(market):
 
 def test_plan_shape(market, spark):
     bars, records = market
-    plan = rank_investments(bars, records, ScreenParams())._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan or "AdaptiveSparkPlan" in plan
+    ranking = rank_investments(bars, records, ScreenParams())
+    plan = ranking._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
