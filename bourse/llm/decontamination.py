@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.rows import numbered
 from bourse.session import broadcast_if_small, stored
 
 #: Characters between words: ASCII other than digits and letters.
@@ -50,14 +51,12 @@ def rarest_terms(windows: DataFrame, documents: DataFrame, terms: int = 2) -> Da
     """The ``terms`` places of each window whose words are rarest in the corpus.
 
     Returns (term, window_id, place, parts), parts being the number of places
-    chosen. Windows with a word that no document holds are left out. Terms
-    compare in full lower case, which only widens the search.
+    chosen. Windows with a word that no document holds are left out.
     """
-    places = windows.select("window_id", F.posexplode("words").alias("place", "word")).withColumn(
-        "term", F.lower("word"))
+    places = windows.select("window_id", F.posexplode("words").alias("place", "term"))
     wanted = broadcast_if_small(places.select("term").distinct(), SMALL_ROWS)
     counts = (
-        documents.select(F.explode(raw_words(F.lower("text"))).alias("term"))
+        documents.select(F.explode(raw_words(lower_ascii(F.col("text")))).alias("term"))
         .join(wanted, "term").groupBy("term").count()
     )
     rank = Window.partitionBy("window_id")
@@ -74,7 +73,7 @@ def rarest_terms(windows: DataFrame, documents: DataFrame, terms: int = 2) -> Da
 def positional_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings (term, doc_id, position) of the given terms in (doc_id, text)."""
     return (
-        documents.select("doc_id", F.posexplode(raw_words(F.lower("text"))).alias("position", "term"))
+        documents.select("doc_id", F.posexplode(raw_words(lower_ascii(F.col("text")))).alias("position", "term"))
         .join(broadcast_if_small(terms.select("term").distinct(), SMALL_ROWS), "term")
         .select("term", "doc_id", "position")
     )
@@ -125,8 +124,9 @@ def contaminated_documents(documents: DataFrame, items: DataFrame, window: int =
 
     Returns doc_id, n_hit (words inside any occurrence), items (sorted ids, as
     strings, of the items found) and spans (start, words). Null and empty
-    texts hold nothing. Rows that share a doc_id count as one document whose
-    hits are those of its most affected row. Other columns are not read.
+    texts hold nothing, and rows without doc_id give no row. Rows that share a
+    doc_id count as one document whose hits are those of its most affected
+    row. Other columns are not read.
     """
     documents = documents.select("doc_id", "text")
     windows = stored(phrase_windows(items, window), "benchmark-windows")
@@ -153,12 +153,15 @@ def contamination_report(documents: DataFrame, items: DataFrame, window: int = 1
     """Every row of ``documents`` with its word count and what it holds of ``items``.
 
     Returns doc_id, n_words, n_hit, n_items, items_sha256 (of the sorted item
-    ids, joined by commas) and contaminated (n_hit above 0).
+    ids, joined by commas) and contaminated (n_hit above 0). Each row is judged by
+    itself, also if it has no id or shares one.
     """
-    found = contaminated_documents(documents, items, window)
-    counted = documents.select("doc_id", F.size(raw_words(F.col("text"))).cast("long").alias("n_words"))
+    rows = numbered(documents.select("doc_id", "text"))
+    found = contaminated_documents(rows.select(F.col("row_id").alias("doc_id"), "text"), items, window)
+    found = found.withColumnRenamed("doc_id", "row_id")
+    counted = rows.select("row_id", "doc_id", F.size(raw_words(F.col("text"))).cast("long").alias("n_words"))
     ids = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return counted.join(found, "doc_id", "left").select(
+    return counted.join(found, "row_id", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

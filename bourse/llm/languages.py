@@ -8,7 +8,7 @@ the smallest sum wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -84,8 +84,8 @@ def language_profiles(documents: DataFrame) -> DataFrame:
     )
 
 
-def identify_languages(documents: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Language of every row of ``documents`` (doc_id, text): doc_id, lang_pred, score.
+def identify_languages(documents: DataFrame, profiles: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Language of every row of ``documents`` (text): the columns ``keep``, lang_pred and score.
 
     The score is 1 for a list that equals the profile and 0 for one that
     shares nothing with it. Texts that are null or have no letter are ``und``
@@ -114,12 +114,12 @@ def identify_languages(documents: DataFrame, profiles: DataFrame) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [identify(text.as_py()) for text in batch.column("text")]
+            found = [identify(text.as_py()) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
+                [*batch.columns[1:], pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"])
+                [*batch.schema.names[1:], "lang_pred", "score"])
 
-    doc_id = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        predict, f"doc_id {doc_id}, lang_pred string, score double")
+    # The text comes first under a name of its own, since it may be among the columns to keep.
+    schema = documents.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    return documents.select(F.col("text").alias("_text"), *keep).mapInArrow(predict, schema)

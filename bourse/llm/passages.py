@@ -10,8 +10,12 @@ functions and positions give for a pair of documents are joined into one. The
 shingles of both regions then decide what really repeats.
 
 The first document may hold only a looser variant or a part of a passage that
-two later ones share. So windows outside the repeats found that way are compared
-with those of every earlier document of their signature, by the shingles around.
+two later ones share. So windows outside the repeats found that way are tied once
+more, to the first document that also has the same words before or after, for half
+the length of a passage. A part of a passage or a looser variant seldom does.
+
+A repeat must lie in one piece in the other document too: shingles only count where they
+are shifted by about as much as the signatures that tie the two.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.wordhash import (
-    byte_values, group_edges, mix, shingles, sorted_groups, span_hashes, text_groups, words,
+    byte_values, mix, shingles, span_hashes, text_groups, words,
 )
 from bourse.session import broadcast_if_small, stored
 
@@ -37,8 +41,8 @@ LEAST_SHARED = 2
 #: come later in the order of every hash function, the shorter the later. They are
 #: mostly made of common words and would tie unrelated documents together.
 LONG_WORDS = 8
-#: Earlier windows of a signature that one window is compared with at a time.
-COMPARED_TOGETHER = 10_000
+#: Shingles of a repeat may be out of place by this many words, one way or the other.
+DRIFT = 16
 #: Regions begin and end at multiples of this many words, so that few differ.
 GRID = 64
 
@@ -71,7 +75,24 @@ def _text_shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray
         yield first, runs, row[at], at - row_start[row[at]], end[at + size - 1] - start[at]
 
 
+def _beside(runs: np.ndarray, row: np.ndarray, at: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """A short hash of the shingles ``steps`` away from ``at``, 0 where the text ends sooner."""
+    last = at + steps[-1]
+    inside = (last >= 0) & (last < len(runs))
+    at, last = at[inside], last[inside]
+    total = np.zeros(len(at), np.uint64)
+    for step in steps:
+        total = mix(total + runs[at + step])
+    found = np.zeros(len(inside), np.int16)
+    found[inside] = np.where(row[last] == row[at], total.astype(np.int16) | np.int16(1), np.int16(0))
+    return found
+
+
 def _signatures(documents: DataFrame, length: int, size: int) -> DataFrame:
+    # On one side of any shingle, a passage goes on for at least this many.
+    half = max((length - 1) // 2, 1)
+    beside = np.append(np.arange(size, half, size), half)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -82,9 +103,11 @@ def _signatures(documents: DataFrame, length: int, size: int) -> DataFrame:
                     at = compact_windows(own, row, length)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(own[at].view(np.int64)), pa.array(ids[first + row[at]]),
-                         pa.array(place[at].astype(np.int32))], ["signature", "doc_id", "place"])
+                         pa.array(place[at].astype(np.int32)),
+                         *(pa.array(_beside(runs, row, at, step)) for step in (-beside, beside))],
+                        ["signature", "doc_id", "place", "before", "after"])
 
-    return documents.mapInArrow(find, "signature long, doc_id long, place int")
+    return documents.mapInArrow(find, "signature long, doc_id long, place int, before short, after short")
 
 
 def _region_shingles(documents: DataFrame, regions: DataFrame, size: int) -> DataFrame:
@@ -115,130 +138,55 @@ def _region_shingles(documents: DataFrame, regions: DataFrame, size: int) -> Dat
         cut, "doc_id long, low int, high int, shingles array<int>")
 
 
-def shared_spans(own: np.ndarray, other: np.ndarray, least: int, share: float) -> list[tuple[int, int]]:
-    """Spans of ``own`` of at least ``least`` values of which ``share`` lie in ``other``."""
-    same = np.concatenate([[False], np.isin(own, other), [False]])
-    change = np.flatnonzero(same[1:] != same[:-1])
-    spans: list[list[int]] = []
-    for start, end in change.reshape(-1, 2):
-        if spans and spans[-1][2] + end - start >= share * (end - spans[-1][0]):
-            spans[-1][1:] = [end, spans[-1][2] + end - start]
-        else:
-            spans.append([start, end, end - start])
-    return [(int(s), int(e)) for s, e, _ in spans if e - s >= least]
-
+def shared_spans(
+    own: np.ndarray, other: np.ndarray, shifts: np.ndarray, least: int, share: float,
+) -> list[tuple[int, int]]:
+    """Spans of ``own`` that lie in ``other`` in one piece, but for a few values.
 
-def earlier_matches(
-    doc: np.ndarray, asked: np.ndarray, edge: np.ndarray, values: np.ndarray, least: int, share: float,
-) -> Iterator[tuple[int, int]]:
-    """For each ``asked`` window the first one of an earlier document that nearly repeats it.
-
-    Window ``i`` of document ``doc[i]``, in ascending order, has the shingles
-    ``values[edge[i]:edge[i + 1]]``. Of some ``least`` neighbours, ``share``
-    must lie in the earlier window. That leaves few shingles to be missing, so
-    only windows that hold one of the rarest are looked at.
+    Of any ``least`` neighbours, ``share`` must be the same. A span ends where its last common value does.
+    A value counts if ``other`` has it further on by one of ``shifts``, give or take ``DRIFT``.
     """
-    need = int(np.ceil(share * least - 1e-9))
-    window = np.repeat(np.arange(len(doc)), np.diff(edge))
-    _, value, n = np.unique(values, return_inverse=True, return_counts=True)
-    listed = window[np.argsort(value, kind="stable")]
-    list_edge = np.concatenate([[0], np.cumsum(n)])
-    known = doc[listed[list_edge[:-1]]][value] < doc[window]
-    total = np.concatenate([[0], np.cumsum(known)])
-    first = np.arange(max(len(value) - least + 1, 0))
-    hopeful = first[(window[first] == window[first + least - 1]) & (total[first + least] - total[first] >= need)]
-    local = np.full(len(n), -1)
-    for i in np.unique(window[hopeful]):
-        if not asked[i]:
-            continue
-        own = value[edge[i] : edge[i + 1]]
-        old = own[known[edge[i] : edge[i + 1]]]
-        rare = np.unique(old[np.argsort(n[old], kind="stable")][: len(old) - need + 1])
-        others = np.unique(np.concatenate([listed[list_edge[v] : list_edge[v + 1]] for v in rare]))
-        others = others[doc[others] < doc[i]]
-        distinct, at = np.unique(own, return_inverse=True)
-        local[distinct] = np.arange(len(distinct))
-        for start in range(0, len(others), COMPARED_TOGETHER):
-            some = others[start : start + COMPARED_TOGETHER]
-            size = edge[some + 1] - edge[some]
-            theirs = np.repeat(edge[some] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            place = local[value[theirs]]
-            holds = np.zeros((len(some), len(distinct)), bool)
-            holds[np.repeat(np.arange(len(some)), size)[place >= 0], place[place >= 0]] = True
-            same = np.cumsum(np.pad(holds[:, at], ((0, 0), (1, 0))), axis=1)
-            match = (same[:, least:] - same[:, :-least] >= need).any(axis=1)
-            if match.any():
-                yield int(i), int(some[match.argmax()])
-                break
-        local[distinct] = -1
-
-
-def _surroundings(documents: DataFrame, windows: DataFrame, length: int, size: int) -> DataFrame:
-    """``windows`` (signature, doc_id, place, asked) with the shingles less than ``length`` away."""
-    wanted = broadcast_if_small(stored(
-        windows.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "place", "asked")).alias("windows")),
-        "document-windows"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, windows = batch.column("doc_id"), batch.column("windows")
-            for first, runs, row, _, _ in _text_shingles(batch.column("text"), size):
-                short = mix(runs).astype(np.uint32).view(np.int32)
-                rows = int(row[-1]) + 1 if len(row) else 0
-                edge = np.searchsorted(row, np.arange(rows + 1))
-                own = windows.slice(first, rows)
-                of = np.repeat(np.arange(rows), own.value_lengths().to_numpy())
-                signature, place, asked = own.flatten().flatten()
-                middle = edge[of] + place.to_numpy()
-                low = np.maximum(middle - length + 1, edge[of])
-                n = np.maximum(np.minimum(middle + length, edge[of + 1]) - low, 0)
-                end = np.cumsum(n)
-                at = np.repeat(low - end + n, n) + np.arange(n.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [signature, ids.take(pa.array(first + of)), place, asked,
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], end]), pa.int32()), pa.array(short[at]))],
-                    ["signature", "doc_id", "place", "asked", "shingles"])
-
-    return documents.join(wanted, "doc_id").select("doc_id", "text", "windows").mapInArrow(
-        cut, "signature long, doc_id long, place int, asked boolean, shingles array<int>")
+    places = np.sort((other.astype(np.int64) << 32) + np.arange(len(other)))
+    here = np.arange(len(own))
+    spans: list[tuple[int, int]] = []
+    for shift in shifts:
+        low = np.maximum(here + shift - DRIFT, 0)
+        high = np.maximum(here + shift + DRIFT + 1, 0)
+        first, end = (np.searchsorted(places, (own.astype(np.int64) << 32) + edge) for edge in (low, high))
+        same = np.concatenate([[False], end > first, [False]])
+        change = np.flatnonzero(same[1:] != same[:-1])
+        grown: list[list[int]] = []
+        for start, stop in change.reshape(-1, 2).tolist():
+            if grown and grown[-1][2] + stop - start >= share * (stop - grown[-1][0]):
+                grown[-1][1:] = [stop, grown[-1][2] + stop - start]
+            else:
+                grown.append([start, stop, stop - start])
+        spans += [(s, e) for s, e, n in grown if n >= share * least]
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
 
 
-def _later_ties(documents: DataFrame, shared: DataFrame, found: DataFrame, length: int, size: int,
-                share: float) -> DataFrame:
-    """Ties of the ``shared`` windows outside the repeats ``found`` to earlier documents.
+def _later_ties(shared: DataFrame, found: DataFrame, size: int) -> DataFrame:
+    """Ties of the ``shared`` windows outside the repeats ``found``, by the words beside them.
 
     Returns doc_id, first_doc_id, place and first_place.
     """
     spans = broadcast_if_small(stored(found.groupBy("doc_id").agg(
         F.collect_set(F.struct("first_word", "end_word")).alias("spans")), "found-spans"))
     inside = F.exists("spans", lambda s: (F.col("place") >= s["first_word"]) & (F.col("place") <= s["end_word"] - size))
-    marked = shared.join(spans, "doc_id", "left").select(
-        "signature", "doc_id", "place",
-        ((F.col("doc_id") > F.col("first_doc_id")) & ~F.coalesce(inside, F.lit(False))).alias("asked"))
-    last = stored(marked.where("asked").groupBy("signature").agg(F.max("doc_id").alias("last")), "open-signatures")
-    windows = marked.join(broadcast_if_small(last, 1_000_000), "signature").where("doc_id <= last").drop("last")
-
-    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in sorted_groups(batches, "signature"):
-            edges = group_edges(table.column("signature").to_numpy())
-            doc, place, asked = (table.column(c).to_numpy() for c in ("doc_id", "place", "asked"))
-            lists = table.column("shingles").combine_chunks()
-            offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-            pairs = [
-                (start + i, start + j) for start, end in zip(edges[:-1], edges[1:], strict=True)
-                for i, j in earlier_matches(
-                    doc[start:end], asked[start:end], offsets[start : end + 1] - offsets[start],
-                    values[offsets[start] : offsets[end]], length, share)]
-            own, other = np.array(pairs, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (doc[own], doc[other], place[own], place[other])],
-                ["doc_id", "first_doc_id", "place", "first_place"])
-
-    return (
-        _surroundings(documents, windows, length, size)
-        .repartition("signature").sortWithinPartitions("signature", "doc_id", "place")
-        .mapInArrow(tie, "doc_id long, first_doc_id long, place int, first_place int")
-    )
+    asked = (F.col("doc_id") > F.col("first_doc_id")) & ~F.coalesce(inside, F.lit(False))
+    sides = [F.when(F.col(side) != 0, F.xxhash64("signature", F.lit(side), side)) for side in ("before", "after")]
+    keys = shared.join(spans, "doc_id", "left").select(
+        "doc_id", "place", asked.alias("asked"), F.explode(F.array(*sides)).alias("key")).where("key is not null")
+    firsts = keys.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id < last")
+    return keys.where("asked").join(firsts, "key").where("first.doc_id < doc_id").select(
+        "doc_id", F.col("first.doc_id").alias("first_doc_id"), "place", F.col("first.place").alias("first_place"))
 
 
 def _verified(documents: DataFrame, ties: DataFrame, least: int, length: int, size: int, share: float) -> DataFrame:
@@ -254,6 +202,7 @@ def _verified(documents: DataFrame, ties: DataFrame, least: int, length: int, si
         ties.groupBy("doc_id", "first_doc_id").agg(
             low("place").alias("low"), high("place").alias("high"),
             low("first_place").alias("first_low"), high("first_place").alias("first_high"),
+            F.collect_set(F.round((F.col("first_place") - F.col("place")) / DRIFT).cast("int")).alias("shifts"),
             F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= least).drop("n"), "passage-pairs")
     regions = stored(_region_shingles(
@@ -263,8 +212,10 @@ def _verified(documents: DataFrame, ties: DataFrame, least: int, length: int, si
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc, first, start, own, other in zip(*(batch.column(i) for i in range(5)), strict=True):
-                for a, b in shared_spans(own.values.to_numpy(), other.values.to_numpy(), length, share):
+            for doc, first, start, first_start, shifts, own, other in zip(*batch.columns, strict=True):
+                # Places count from the start of each region.
+                moved = shifts.values.to_numpy() * DRIFT + start.as_py() - first_start.as_py()
+                for a, b in shared_spans(own.values.to_numpy(), other.values.to_numpy(), moved, length, share):
                     found.append((doc.as_py(), first.as_py(), start.as_py() + a, start.as_py() + b + size - 1))
             columns = list(zip(*found, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
@@ -275,7 +226,7 @@ def _verified(documents: DataFrame, ties: DataFrame, least: int, length: int, si
                            F.col("high").alias("first_high"), F.col("shingles").alias("other"))
     return (
         pairs.join(own, ["doc_id", "low", "high"]).join(other, ["first_doc_id", "first_low", "first_high"])
-        .select("doc_id", "first_doc_id", "low", "own", "other")
+        .select("doc_id", "first_doc_id", "low", "first_low", "shifts", "own", "other")
         .mapInArrow(compare, "doc_id long, first_doc_id long, first_word long, end_word long")
     )
 
@@ -289,7 +240,8 @@ def repeated_passages(
     passage), first_word and end_word (counted from 0, the end excluded). A
     passage has at least ``min_words`` words between ASCII white space, and so
     many shingles in common that equally long passages reach the Jaccard
-    similarity. Passages found through different documents may overlap.
+    similarity. Words at its ends that differ are left out, so a few less may be
+    reported. Passages found through different documents may overlap.
     Repeats inside one document, null and short texts and rows without id
     give no row; rows that share an id count as one document. Ids are whole
     numbers; other columns are not read.
@@ -306,14 +258,15 @@ def repeated_passages(
     ties = shared.where("doc_id > first_doc_id").join(origins, "signature")
     share = 2 * similarity / (1 + similarity)
     found = stored(_verified(documents, ties, LEAST_SHARED, length, shingle, share), "first-passages")
-    later = _later_ties(documents, shared, found, length, shingle, share)
+    later = _later_ties(shared, found, shingle)
     return found.union(_verified(documents, later, 1, length, shingle, share)).distinct()
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents`` without the words of ``passages`` (doc_id, first_word, end_word).
 
-    All rows and columns are kept; other texts stay exactly as they are.
+    All rows and columns are kept; other texts stay exactly as they are. Rows that share an
+    id are cut alike, but for passages beyond a row's end.
     """
     spans = passages.groupBy("doc_id").agg(
         F.collect_set(F.struct("first_word", "end_word")).alias("_spans")).withColumnRenamed("doc_id", "_doc")
@@ -326,7 +279,8 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         start, end, _ = words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
         keep = np.ones(len(data), bool)
         for span in spans:
-            keep[start[span["first_word"]] : end[min(span["end_word"], len(end)) - 1]] = False
+            if span["end_word"] <= len(end):
+                keep[start[span["first_word"]] : end[span["end_word"] - 1]] = False
         return np.frombuffer(data, np.uint8)[keep].tobytes().decode()
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
