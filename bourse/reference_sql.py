@@ -2,11 +2,13 @@
 
 Each ``<query>.sql`` file lies beside the code of its query and reads the
 views ``price_lines``, ``asset_files`` and ``screen_runs``. Tests run them on
-small tables and compare with the Spark results.
+small tables and compare with the Spark results. ``{<query>}`` in a statement stands
+for the whole statement of another query.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _PACKAGES = ("bourse.sources", "bourse.functions", "bourse.operators", "bourse.plans")
@@ -27,5 +29,5 @@ def reference_sql(name: str) -> str:
     for pkg in _PACKAGES:
         entry = resources.files(pkg) / f"{name}.sql"
         if entry.is_file():
-            return entry.read_text()
+            return re.sub(r"\{([a-z_]+)\}", lambda m: reference_sql(m[1]).rstrip().rstrip(";"), entry.read_text())
     raise KeyError(name)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,15 +35,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The count runs one cheap job over a small side. Above the bound the frame
+def _width(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes ``value`` takes in a row."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        size = sum((_width(value[f.name], f.dataType) for f in kind), F.lit(0))
+    elif isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.StringType, T.BinaryType, T.StructType, T.ArrayType, T.MapType)):
+            size = F.aggregate(value, F.lit(0), lambda total, x: total + _width(x, kind.elementType).cast("int"))
+        else:
+            size = 8 * F.size(value)
+    elif isinstance(kind, T.MapType):
+        size = _width(F.map_keys(value), T.ArrayType(kind.keyType)) + _width(F.map_values(value), T.ArrayType(kind.valueType))
+    else:
+        size = F.lit(0)
+    return 8 + F.coalesce(size, F.lit(0))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, max_bytes: int = 256_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has few rows and few bytes.
+
+    The check runs one cheap job over a small side. Above a bound the frame
     is returned unchanged and Spark (with AQE) picks a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    row = sum((_width(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit(0))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row.cast("long"))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
