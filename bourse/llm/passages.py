@@ -24,17 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.wordhash import (
-    byte_values, mix, shingles, span_hashes, text_groups, words,
-)
+from bourse.llm.wordhash import byte_values, mix, shingles, span_hashes, text_groups, words
 from bourse.session import broadcast_if_small, stored
 
 #: Hash functions, and how many signatures a document must share with the first
 #: that holds them to be compared with it at once. One common shingle gives
-#: unrelated texts no more than one; what shares fewer is compared by signature.
+#: unrelated texts no more than one; what shares fewer must share the words beside it.
 FUNCTIONS = 4
 LEAST_SHARED = 2
 #: Shingles whose words, with their spaces, have fewer bytes than this on average
@@ -45,6 +44,8 @@ LONG_WORDS = 8
 DRIFT = 16
 #: Regions begin and end at multiples of this many words, so that few differ.
 GRID = 64
+#: Rows whose texts are cut at a time.
+REWRITTEN_TOGETHER = 500
 
 
 def compact_windows(hashes: np.ndarray, row: np.ndarray, length: int) -> np.ndarray:
@@ -284,13 +285,17 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         return np.frombuffer(data, np.uint8)[keep].tobytes().decode()
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans, texts = batch.column("_spans"), batch.column(at)
-            if spans.null_count < len(spans):
-                texts = pa.array([
-                    cut(t.as_py(), s.as_py()) if s.is_valid and t.is_valid else t.as_py()
-                    for t, s in zip(texts, spans, strict=True)], texts.type)
-            columns = [texts if i == at else batch.column(i) for i in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+        for whole in batches:
+            # A few rows at a time, so that only their texts are held twice.
+            for first in range(0, whole.num_rows, REWRITTEN_TOGETHER):
+                batch = whole.slice(first, REWRITTEN_TOGETHER)
+                spans, texts = batch.column("_spans"), batch.column(at)
+                changed = pc.and_(spans.is_valid(), texts.is_valid())
+                if pc.any(changed).as_py():
+                    cuts = [cut(t.as_py(), s.as_py()) for t, s in zip(
+                        texts.filter(changed), spans.filter(changed), strict=True)]
+                    texts = pc.replace_with_mask(texts, changed, pa.array(cuts, texts.type))
+                columns = [texts if i == at else batch.column(i) for i in range(batch.num_columns - 1)]
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
     return marked.mapInArrow(rewrite, documents.schema)
