@@ -114,12 +114,12 @@ def identify_languages(documents: DataFrame, profiles: DataFrame, keep: Sequence
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [identify(text.as_py()) for text in batch.column(0)]
+            found = [identify(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array([f[0] for f in found], pa.string()),
+                [*batch.columns[: len(keep)], pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())],
-                [*batch.schema.names[1:], "lang_pred", "score"])
+                [*keep, "lang_pred", "score"])
 
-    # The text comes first under a name of its own, since it may be among the columns to keep.
     schema = documents.select(*keep).schema.add("lang_pred", "string").add("score", "double")
-    return documents.select(F.col("text").alias("_text"), *keep).mapInArrow(predict, schema)
+    text = [] if "text" in keep else ["text"]
+    return documents.select(*keep, *text).mapInArrow(predict, schema)
