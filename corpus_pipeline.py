@@ -22,10 +22,18 @@ SMALL_ROWS = 1_000_000
 #: labelled documents none scored below 0.34; other languages and random letters
 #: of 30 characters and more scored at most 0.27.
 LEAST_SCORE = 0.3
+#: Documents are long rows, so fewer of them than Spark's default travel to Python at a time.
+BATCH_ROWS, BATCH_SETTING = 1_000, "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Names for a row's own number and its given id while a stage works on it.
 ROW, GIVEN = "_row_number", "_given_doc_id"
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size, which bounds the memory of Python workers and executors."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def _each_row(stage: Callable[[DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
     """A stage that judges rows one by one, also those that share an id or have none.
 
@@ -34,6 +42,7 @@ def _each_row(stage: Callable[[DataFrame, str], DataFrame]) -> Callable[[SparkSe
 
     @wraps(stage)
     def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        _bound_batches(spark)
         rows = numbered(docs, ROW).withColumnRenamed("doc_id", GIVEN).withColumnRenamed(ROW, "doc_id")
         done = stage(rows, folder)
         added = [c for c in done.columns if c not in rows.columns]
@@ -53,6 +62,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     The others get the language found as their ``lang``.
     """
+    _bound_batches(spark)
     found = identify_languages(docs, language_profiles(docs), keep=docs.columns)
     known = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE))
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
