@@ -1,21 +1,24 @@
-"""Link vectors of high cosine similarity by a subspace pigeonhole join.
-
-Unit vectors with cosine c lie at squared distance 2 - 2c. Split into blocks of
-coordinates, a pair within that distance has a block within its proportional
-share of it. Each block is joined on a grid: vectors in one cell are compared
-whole. A near pair may still lie on
-two sides of a cell's edge, so the join is repeated over several random
-rotations with shifted grids. What is linked is exact; what is found is
-measured: nearly all pairs from cosine 0.95 up and more than 99 in 100 at 0.9
-exactly, for 8 to 64 coordinates.
-
-Equal vectors are compared once. Cells with many vectors are cut into tiles and
-every pair of tiles is compared in a task of its own, so no task holds a whole
-cell. A pair that meets in several cells counts in the first one only.
+"""Link vectors of high cosine similarity by joining on subspaces.
+
+Near vectors stay near in most low-dimensional blocks of their coordinates,
+however these are rotated. In a block, a vector is known by the axis it leans
+to most, with its sign. A key joins the directions of a few blocks, and vectors
+that share a key are compared whole. So what is linked is exact. Pairs may still
+lean to different axes, so there are many keys from many rotations: as many as
+it takes to find 999 of 1,000 pairs that only just reach the threshold.
+
+A key takes more blocks the more vectors there are. The vectors that share one
+by chance therefore stay few, and the work per vector hardly grows.
+
+Equal vectors are compared once. Cells (the vectors of one key) with many
+vectors are cut into tiles and every pair of tiles is compared in a task of its
+own, so no task holds a whole cell. A pair that meets in several cells counts in
+the first one only.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,39 +30,70 @@ from bourse.llm.components import connected_components
 from bourse.llm.wordhash import group_edges, mix, sorted_groups
 from bourse.session import stored
 
-BLOCK = 8
-#: Rotations, and the cells per vector that short vectors reach with more of them.
-ROTATIONS = 3
-LEAST_CELLS = 24
-#: Width of a cell, in typical coordinates of a unit vector.
-CELL_WIDTH = 2.2
+#: Coordinates of a block.
+BLOCK = 16
+#: Unrelated vectors that may share a key, on average.
+CELL_SIZE = 64
+#: Share of the pairs at the threshold that the keys must find, and the made-up pairs to measure it.
+FOUND = 0.999
+SAMPLE = 4000
+#: Coordinates are whole multiples of 1 / SCALE: their sums are exact, so every task gets the same directions.
+SCALE = 2.0**20
 #: Vectors per tile of a crowded cell.
 TILE = 2000
+#: Near pairs looked at together.
+PAIRS = 50_000
 
 
-class Grid:
-    """Rotated blocks of coordinates and the cell of every vector in each."""
+class Keys:
+    """The keys of vectors of ``size`` coordinates in a table of ``count`` such vectors."""
 
-    def __init__(self, size: int, seed: int = 7):
-        rng = np.random.default_rng(seed)
+    def __init__(self, size: int, count: int, cosine: float, seed: int = 7):
         self.block = min(BLOCK, size)
         self.blocks = -(-size // self.block)
-        padded = self.blocks * self.block
-        turns = max(ROTATIONS, -(-LEAST_CELLS // self.blocks))
-        self.rotations = [np.linalg.qr(rng.normal(size=(padded, padded)))[0][:size] for _ in range(turns)]
-        self.width = CELL_WIDTH / np.sqrt(padded)
-        self.shift = rng.random((turns * self.blocks, self.block))
-
-    def place(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Coordinates (vector, block, axis) and cells (vector, block), over all rotations."""
-        turned = np.concatenate([unit @ r for r in self.rotations], axis=1)
-        parts = turned.reshape(len(unit), -1, self.block)
-        steps = np.floor(parts / self.width + self.shift).astype(np.int64).view(np.uint64)
-        cell = np.full(steps.shape[:2], unit.shape[1], np.uint64) << np.uint64(32)
-        cell += np.arange(steps.shape[1], dtype=np.uint64)
-        for axis in range(self.block):
-            cell = mix(cell + np.uint64(1)) + steps[:, :, axis]
-        return parts, mix(cell).view(np.int64)
+        self.depth = max(1, math.ceil(math.log(max(count, 1) / CELL_SIZE, 2 * self.block)))
+        self.rotations: list[np.ndarray] = []
+        self.number = 0
+        rng = np.random.default_rng(seed)
+        one, other = pairs_at(cosine, size, SAMPLE, rng)
+        # Directions of the sample that fill no whole key yet.
+        left = np.empty((2, SAMPLE, 0), np.uint8)
+        missed = np.ones(SAMPLE, bool)
+        while missed.mean() > 1 - FOUND:
+            padded = self.blocks * self.block
+            turn = np.rint(np.linalg.qr(rng.normal(size=(padded, padded)))[0][:size] * SCALE)
+            self.rotations.append(turn)
+            left = np.concatenate([left, [self._directions(one, turn), self._directions(other, turn)]], axis=2)
+            while left.shape[2] >= self.depth and missed.mean() > 1 - FOUND:
+                missed &= (left[0, :, :self.depth] != left[1, :, :self.depth]).any(axis=1)
+                left = left[:, :, self.depth:]
+                self.number += 1
+
+    def _directions(self, unit: np.ndarray, turn: np.ndarray) -> np.ndarray:
+        """Per vector and block, the axis of the largest coordinate and its sign."""
+        parts = (np.rint(unit * SCALE) @ turn).reshape(len(unit), self.blocks, self.block)
+        axis = np.abs(parts).argmax(axis=2)
+        ahead = np.take_along_axis(parts, axis[:, :, None], axis=2)[:, :, 0] > 0
+        return (2 * axis + ahead).astype(np.uint8)
+
+    def cells(self, unit: np.ndarray) -> np.ndarray:
+        """The cell of every vector under each key."""
+        directions = np.concatenate([self._directions(unit, turn) for turn in self.rotations], axis=1)
+        directions = directions[:, :self.number * self.depth].reshape(len(unit), self.number, self.depth)
+        cell = np.full(directions.shape[:2], unit.shape[1], np.uint64) << np.uint64(32)
+        cell += np.arange(self.number, dtype=np.uint64)
+        for level in range(self.depth):
+            cell = mix(cell + np.uint64(1)) + directions[:, :, level]
+        return mix(cell).view(np.int64)
+
+
+def pairs_at(cosine: float, size: int, n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of unit vectors at the given cosine."""
+    one, off = rng.normal(size=(2, n, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    off -= (one * off).sum(axis=1, keepdims=True) * one
+    off /= np.maximum(np.linalg.norm(off, axis=1, keepdims=True), 1e-9)
+    return one, cosine * one + math.sqrt(1 - cosine**2) * off
 
 
 def unit_rows(vectors: list[np.ndarray]) -> np.ndarray:
@@ -75,24 +109,22 @@ def _vectors(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
-def near_pairs(
-    unit: np.ndarray, grid: Grid, cell: int, tiles: np.ndarray, own: bool, cosine: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of vectors of one cell that reach ``cosine`` and met in no earlier cell.
-
-    With ``own`` all pairs of a tile are meant, else those of two tiles.
-    """
+def near_pairs(unit: np.ndarray, tiles: np.ndarray, own: bool, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of vectors that reach ``cosine``: all pairs of a tile with ``own``, else those of two tiles."""
     near = np.triu(unit @ unit.T >= cosine, 1)
     if not own:
         near &= tiles[:, None] != tiles[None, :]
-    a, b = np.nonzero(near)
-    if len(a) == 0:
-        return a, b
-    _, cells = grid.place(unit)
-    for block in range(int(np.flatnonzero(cells[0] == cell)[0])):
-        new = cells[a, block] != cells[b, block]
-        a, b = a[new], b[new]
-    return a, b
+    return np.nonzero(near)
+
+
+def first_meetings(one: np.ndarray, other: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """Whether ``cell`` is the first that a pair shares, given the cells (pair, key) of both vectors."""
+    unmet, first = np.ones(len(cell), bool), np.zeros(len(cell), bool)
+    for x, y in zip(one.T, other.T, strict=True):
+        met = unmet & (x == y)
+        first |= met & (x == cell)
+        unmet &= ~met
+    return first
 
 
 def class_heads(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -109,7 +141,7 @@ def class_heads(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         head = new
 
 
-def _cells(distinct: DataFrame, grids: dict[int, Grid]) -> DataFrame:
+def _cells(distinct: DataFrame, keys: dict[int, Keys]) -> DataFrame:
     """The cells (id, cell) of every vector."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +150,7 @@ def _cells(distinct: DataFrame, grids: dict[int, Grid]) -> DataFrame:
             sizes = np.array([len(v) for v in vectors])
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
-                _, cells = grids[int(size)].place(unit_rows([vectors[i] for i in at]))
+                cells = keys[int(size)].cells(unit_rows([vectors[i] for i in at]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(at)), pa.array(list(cells), pa.list_(pa.int64()))],
                     ["id", "cells"])
@@ -127,30 +159,45 @@ def _cells(distinct: DataFrame, grids: dict[int, Grid]) -> DataFrame:
         "id", F.explode("cells").alias("cell"))
 
 
-def _compare(tasks: DataFrame, grids: dict[int, Grid], cosine: float) -> DataFrame:
+def _compare(tasks: DataFrame, keys: dict[int, Keys], cosine: float) -> DataFrame:
     """Per task and linked vector (id, n, head): its links there and the head of its class."""
 
+    def links(table: pa.Table, vectors: list[np.ndarray], pairs: list[tuple]) -> pa.RecordBatch:
+        ids, copies, cells = (table.column(c).to_numpy() for c in ("id", "copies", "cell"))
+        a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
+        rows = np.concatenate([a, b])
+        some, at, place = np.unique(ids[rows], return_index=True, return_inverse=True)
+        x, y = np.split(place, 2)
+        own = keys[len(vectors[a[0]])].cells(unit_rows([vectors[i] for i in rows[at]]))
+        new = np.concatenate([
+            first_meetings(own[x[i:i + PAIRS]], own[y[i:i + PAIRS]], cells[a[i:i + PAIRS]])
+            for i in range(0, len(a), PAIRS)])
+        a, b, x, y = a[new], b[new], x[new], y[new]
+        n = np.bincount(x, copies[b], len(some)) + np.bincount(y, copies[a], len(some))
+        linked = np.flatnonzero(n)
+        head = class_heads(len(some), x, y)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (some[linked], n[linked].astype(np.int64), some[head[linked]])], ["id", "n", "head"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_groups(batches, "task"):
             edges = group_edges(table.column("task").to_numpy())
-            ids, copies, cells, tiles, own = (
-                table.column(c).to_numpy() for c in ("id", "copies", "cell", "tile", "own"))
+            tiles, own = table.column("tile").to_numpy(), table.column("own").to_numpy()
             vectors = _vectors(table.column("vector"))
-            out = []
+            waiting, number = [], 0
             for start, end in zip(edges[:-1], edges[1:], strict=True):
                 if end - start < 2:
                     continue
-                a, b = near_pairs(unit_rows(vectors[start:end]), grids[len(vectors[start])], cells[start],
-                                  tiles[start:end], own[start], cosine)
-                if len(a):
-                    n, here = end - start, copies[start:end]
-                    links = np.bincount(a, here[b], n) + np.bincount(b, here[a], n)
-                    some = np.flatnonzero(links)
-                    head = class_heads(n, a, b)
-                    out.append((ids[start:end][some], links[some].astype(np.int64), ids[start:end][head[some]]))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["id", "n", "head"])
+                a, b = near_pairs(unit_rows(vectors[start:end]), tiles[start:end], own[start], cosine)
+                if len(a) == 0:
+                    continue
+                if waiting and (number + len(a) > PAIRS or len(vectors[start]) != len(vectors[waiting[0][0][0]])):
+                    yield links(table, vectors, waiting)
+                    waiting, number = [], 0
+                waiting.append((a + start, b + start))
+                number += len(a)
+            if waiting:
+                yield links(table, vectors, waiting)
 
     return (
         tasks.repartition("task").sortWithinPartitions("task", "id")
@@ -166,8 +213,11 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     that are null, empty or zero or hold null or non-finite values link with
     nothing, and neither do vectors of different length. Rows without id stand
     alone and are kept. Repeated rows count as rows of their own. Ids are whole
-    numbers; other columns are not read.
+    numbers; other columns are not read. The lower ``cosine`` is, the more keys
+    are needed; it must lie above 0.
     """
+    if not 0 < cosine <= 1:
+        raise ValueError(f"cosine must lie above 0 and not above 1, not at {cosine}")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
     fit = (
         "vec_id is not null and size(vector) > 0 and exists(vector, x -> x <> 0) and "
@@ -176,8 +226,9 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     rows = rows.withColumn("fit", F.coalesce(F.expr(fit), F.lit(False)))
     distinct = stored(rows.where("fit").groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    grids = {r[0]: Grid(r[0]) for r in distinct.select(F.size("vector")).distinct().collect()}
-    cells = stored(_cells(distinct, grids), "vector-cells")
+    sizes = distinct.groupBy(F.size("vector")).count().collect()
+    keys = {size: Keys(size, count, cosine) for size, count in sizes}
+    cells = stored(_cells(distinct, keys), "vector-cells")
     crowded = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         "cell", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
@@ -188,7 +239,7 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                 F.xxhash64("cell", F.least("tile", "other"), F.greatest("tile", "other")).alias("task"))
         .join(distinct, "id")
     )
-    found = stored(_compare(tasks, grids, cosine), "vector-links")
+    found = stored(_compare(tasks, keys, cosine), "vector-links")
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("head").alias("b")))
     linked = (
         distinct.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")

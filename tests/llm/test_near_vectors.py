@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from bourse.llm import near_vectors
 from bourse.llm.components import connected_components
@@ -37,36 +38,25 @@ def test_links_equal_all_pairs(spark, monkeypatch):
         assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
 
 
-def test_share_of_pairs_found_at_the_threshold():
-    rng = np.random.default_rng(4)
-    a = rng.normal(size=(4000, 64))
-    a /= np.linalg.norm(a, axis=1, keepdims=True)
-    b = rng.normal(size=a.shape)
-    b -= (a * b).sum(axis=1, keepdims=True) * a
-    b /= np.linalg.norm(b, axis=1, keepdims=True)
-    grid = near_vectors.Grid(64)
-    for cosine, least in ((0.9001, 0.93), (0.95, 0.99)):
-        (p, x), (q, y) = grid.place(a), grid.place(cosine * a + np.sqrt(1 - cosine**2) * b)
-        met = (x == y) & (((p - q) ** 2).sum(axis=2) <= 0.2 / grid.blocks)
-        assert met.any(axis=1).mean() > least
-
-
-def test_near_pairs_count_once_whatever_cell_they_share():
-    rng = np.random.default_rng(5)
-    for size in (16, 64):
-        a, b = rng.normal(size=(2, 2000, size))
-        a /= np.linalg.norm(a, axis=1, keepdims=True)
-        b -= (a * b).sum(axis=1, keepdims=True) * a
-        b /= np.linalg.norm(b, axis=1, keepdims=True)
-        b = 0.9001 * a + np.sqrt(1 - 0.9001**2) * b
-        grid = near_vectors.Grid(size)
-        x, y = grid.place(a)[1], grid.place(b)[1]
-        found = [
-            sum(len(near_vectors.near_pairs(np.stack([a[i], b[i]]), grid, cell, np.zeros(2), True, 0.9)[0])
-                for cell in x[i][x[i] == y[i]])
-            for i in range(len(a))]
-        assert max(found) == 1
-        assert np.mean(found) > 0.99, (size, np.mean(found))
+@pytest.mark.parametrize(("size", "count"), [(1, 100), (2, 10_000), (8, 50_000), (20, 50_000), (64, 500_000)])
+def test_nearly_all_pairs_at_the_threshold_are_found_once(size, count):
+    keys = near_vectors.Keys(size, count, 0.9)
+    a, b = near_vectors.pairs_at(0.9001, size, 3000, np.random.default_rng(5))
+    x, y = keys.cells(a), keys.cells(b)
+    found = sum((near_vectors.first_meetings(x, y, cell).astype(int) for cell in x.T))
+    assert found.max() == 1
+    assert found.mean() > 0.99
+
+
+def test_compared_pairs_per_vector_hardly_grow_with_the_table():
+    rng = np.random.default_rng(6)
+    compared = []
+    for count in (20_000, 200_000):
+        unit = rng.normal(size=(count, 64))
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        cells = near_vectors.Keys(64, count, 0.9).cells(unit)
+        compared.append(sum((np.unique(c, return_counts=True)[1] ** 2.0).sum() for c in cells.T) / count)
+    assert compared[1] < 2 * compared[0]
 
 
 def test_unusable_vectors_stand_alone(spark):
