@@ -1,4 +1,4 @@
-"""Texts of common short licences, as their stewards publish them."""
+"""Common licences as their stewards publish them: short ones as texts, long ones as digests."""
 
 from __future__ import annotations
 
@@ -71,7 +71,25 @@ original software.
 3. This notice may not be removed or altered from any source distribution.""",
 }
 
+#: SHA-256 of the canonical form (``licenses.canonical_digest``) of whole plain-text licences.
+LICENSE_DIGESTS = {
+    "Apache-2.0": "4580e5390400d27df89edd0617548ac0e66eaa029f6e07cf98aac9cd100b3a37",
+    "CC0-1.0": "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
+    "GFDL-1.3": "93d6108daecdddc5f284cf8f2512fb0d72f6e9ee12381feb9704ba194b00c3e6",
+    "GPL-2.0": "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
+    "GPL-3.0": "a8cd54d6683aa630f0b8d05d56184ad91dc486756da2df61c94d3e4e8d5ecb68",
+    "LGPL-2.1": "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891",
+    "LGPL-3.0": "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    "MPL-1.1": "1cfb6cca26abe2169c9c61164807107b2d4a0b64955a2cf2de46fad3483acda1",
+    "MPL-2.0": "9e79a7d513376f6fa1500e4df4f6276c6e7e61c5c3e28dcdb1acee24033acc56",
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The texts above as rows (license_id, text)."""
     return spark.createDataFrame(list(LICENSE_TEXTS.items()), "license_id string, text string")
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The digests above as rows (license_id, digest)."""
+    return spark.createDataFrame(list(LICENSE_DIGESTS.items()), "license_id string, digest string")

@@ -64,13 +64,18 @@ def license_digests(licenses: DataFrame) -> DataFrame:
     )
 
 
-def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
+def scan_licenses(documents: DataFrame, licenses: DataFrame, digests: DataFrame | None = None) -> DataFrame:
     """Per row of ``documents`` its doc_id, the digest and the licence it equals.
 
+    ``licenses`` holds texts (license_id, text); ``digests`` adds licences of
+    which only the canonical digest is at hand (license_id, digest).
     ``license_id`` is null where the whole text is no known licence. Null and
     empty texts, and texts of punctuation alone, have a null digest and match
     nothing. Repeated rows stay repeated; other columns are not read.
     """
     docs = documents.select("doc_id", canonical_digest(F.col("text")).alias("digest"))
-    known = broadcast_if_small(license_digests(licenses))
-    return docs.join(known, "digest", "left").select("doc_id", "digest", "license_id")
+    known = license_digests(licenses)
+    if digests is not None:
+        known = known.unionByName(digests.select("digest", "license_id").where("digest is not null")).groupBy(
+            "digest").agg(F.min("license_id").alias("license_id"))
+    return docs.join(broadcast_if_small(known), "digest", "left").select("doc_id", "digest", "license_id")

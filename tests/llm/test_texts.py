@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
 import random
 import re
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bourse.llm import chat, decontamination, languages, licenses, near_copies, passages, token_counts, url_rules
-from bourse.llm.license_texts import LICENSE_TEXTS, known_licenses
+from bourse.llm.license_texts import LICENSE_DIGESTS, LICENSE_TEXTS, known_digests, known_licenses
 from bourse.session import read_table
 
 DOCS = "doc_id long, text string, digest string, component string"
@@ -184,6 +185,20 @@ def test_licences_match_in_other_spelling_only_as_a_whole(spark):
     assert len({r.digest for r in licenses.license_digests(known_licenses(spark)).collect()}) == len(LICENSE_TEXTS)
 
 
+#: Where Debian and its relatives keep whole licence texts.
+SYSTEM_LICENSES = pathlib.Path("/usr/share/common-licenses")
+
+
+@pytest.mark.skipif(not (SYSTEM_LICENSES / "MPL-2.0").exists(), reason="no licence texts on this machine")
+def test_long_licences_are_known_by_digest(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    assert set(files) <= set(LICENSE_DIGESTS)
+    whole = [(SYSTEM_LICENSES / name).read_text("utf-8") for name in files.values()]
+    texts = [*("Copyright (c) 2020 A. Writer\n" + t.upper() for t in whole), *(t + " more" for t in whole)]
+    found = licenses.scan_licenses(documents(spark, texts), known_licenses(spark), known_digests(spark))
+    assert [r.license_id for r in found.orderBy("doc_id").collect()] == [*files, *[None] * len(files)]
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow"), ("com", "/q+/", "block")],
