@@ -155,6 +155,13 @@ def regime_changes(spark: SparkSession, folder: str) -> DataFrame:
     return op(sound_closes(spark, folder))
 
 
+def forecast_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and month, how volatile its next twenty bars will be, learned from earlier years."""
+    from bourse.operators.forecasts import forecast_volatility as op
+
+    return op(sound_closes(spark, folder))
+
+
 def similar_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker, the past stretches of other tickers shaped most like its latest closes."""
     from bourse.operators.shapes import similar_series as op
@@ -433,6 +440,20 @@ def backtest_screen(spark: SparkSession, folder: str) -> DataFrame:
     return op(stored_bars(spark, folder, keep=["ingested_at"]), records(spark, folder))
 
 
+def simulate_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """A portfolio that holds the default screen's best assets from month to month."""
+    from bourse.plans.portfolio import simulate_portfolio as op
+
+    return op(stored_bars(spark, folder, keep=["ingested_at"]), records(spark, folder))
+
+
+def tune_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run's settings followed through the history, ranked on its early years and tested on the later ones."""
+    from bourse.plans.portfolio import tune_screen as op
+
+    return op(stored_bars(spark, folder, keep=["ingested_at"]), records(spark, folder), screen_runs(spark, folder))
+
+
 def explain_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker, the stage at which the default screen drops it, or its rank."""
     from bourse.plans.screen import explain_screen as op
@@ -580,6 +601,14 @@ def load_price_bars(spark: SparkSession, folder: str, out_dir: str | None = None
     return load(price_lines(spark, folder), out_dir).bars.select(*BAR_OUTPUT)
 
 
+def curate_prices(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write one sound bar per ticker and day, and the unsound ones to a quarantine table."""
+    from bourse.plans.reports import curate_prices as curate
+    from bourse.session import fresh_folder
+
+    return curate(bars(spark, folder, keep=["ingested_at"]), out_dir or fresh_folder(spark, "curate_prices"))
+
+
 def load_asset_metadata(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from bourse.plans.reports import load_asset_metadata as load
     from bourse.schemas import ASSET_PROJECTED_COLUMNS

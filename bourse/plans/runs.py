@@ -266,6 +266,22 @@ def symbols_by_threshold(chosen: DataFrame, runs: DataFrame) -> DataFrame:
         F.sum("count").alias("n_pe_pass"))
 
 
+def with_metadata(passing: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows with ``ticker, pe_threshold`` joined to the record that the threshold chooses, if any.
+
+    ``chosen`` comes from :func:`metadata_by_threshold`.
+    """
+    chosen = chosen.select(
+        F.col("symbol").alias("ticker"), "name", "industry", "sector",
+        F.col("price_earning_ratio").alias("pe_ratio"), "highest_threshold",
+    )
+    threshold = F.col("pe_threshold")
+    return passing.join(chosen, "ticker").where(
+        (F.col("pe_ratio") < threshold)
+        & (F.col("highest_threshold").isNull() | (threshold <= F.col("highest_threshold")))
+    ).drop("highest_threshold")
+
+
 def screened_by_run(
     bars: DataFrame,
     records: DataFrame,
@@ -283,18 +299,7 @@ def screened_by_run(
     params = broadcast_if_small(runs.select("run_id", "volatility_ceiling", "pe_threshold", "top_k"), 100_000)
     v = F.col("volatility")
     passing = feats.join(params, "run_id").where(~F.isnan(v) & (v < F.col("volatility_ceiling")))
-    if chosen is None:
-        chosen = metadata_by_threshold(records)
-    chosen = chosen.select(
-        F.col("symbol").alias("ticker"), "name", "industry", "sector",
-        F.col("price_earning_ratio").alias("pe_ratio"), "highest_threshold",
-    )
-    threshold = F.col("pe_threshold")
-    enriched = passing.join(chosen, "ticker").where(
-        (F.col("pe_ratio") < threshold)
-        & (F.col("highest_threshold").isNull() | (threshold <= F.col("highest_threshold")))
-    ).drop("highest_threshold")
-    return feats, passing, enriched
+    return feats, passing, with_metadata(passing, metadata_by_threshold(records) if chosen is None else chosen)
 
 
 def rank_investments_by_run(
