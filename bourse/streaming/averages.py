@@ -5,8 +5,8 @@ averages of its own, as if its series began there, and reading them adds what th
 contribute. A line that lands late changes the averages of its own year only. All later positions
 and averages follow from one small row per ticker-year.
 
-Bars are stored by batch, bucket of tickers and year. A replayed batch replaces its own
-bars, and each bucket-year that a batch touches is worked out again from its bars.
+Bars are stored by bucket of tickers and year (see :mod:`bourse.streaming.batches`), and each
+bucket-year that a batch touches is worked out again from its bars.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from bourse.config import DEFAULT_ROWS_PER_CHUNK
 from bourse.operators.cleaning import parse_prices
 from bourse.operators.indicators import ewm
+from bourse.streaming.batches import add_batch
 from bourse.streaming.sources import read_or_empty
 
 BAR_SCHEMA = (
     "line_id bigint, ticker string, date date, open double, high double, low double, close double, "
-    "adj_close double, volume double, batch_id bigint, bucket int, year int"
+    "adj_close double, volume double, bucket int, year int"
 )
 AVERAGE_SCHEMA = "ticker string, pos bigint, date date, ewm double, bucket int, year int"
 
@@ -32,14 +33,11 @@ def _place(buckets: int) -> dict[str, Column]:
 
 
 def _update(batch: DataFrame, batch_id: int, out_dir: str, span: float, buckets: int, rows_per_chunk: int) -> None:
-    spark = batch.sparkSession
     place = _place(buckets)
-    own = f"{out_dir}/bars/batch_id={batch_id}"
-    parse_prices(batch).withColumns(place).repartition("bucket", "year").write.mode("overwrite").partitionBy(
-        "bucket", "year").parquet(own)
-    touched = read_or_empty(spark, own, BAR_SCHEMA).select("bucket", "year").distinct()
+    added, bars = add_batch(
+        parse_prices(batch).withColumns(place), batch_id, f"{out_dir}/bars", ["bucket", "year"], BAR_SCHEMA)
     # At most ``buckets`` rows a calendar year, so the broadcast has a fixed bound.
-    bars = read_or_empty(spark, f"{out_dir}/bars", BAR_SCHEMA).join(F.broadcast(touched), ["bucket", "year"], "left_semi")
+    bars = bars.join(F.broadcast(added.select("bucket", "year").distinct()), ["bucket", "year"], "left_semi")
     # Each ticker-year is a series by itself; the year goes before the ticker, in four digits and a space.
     series = bars.withColumn("ticker", F.concat(F.lpad("year", 4, "0"), F.lit(" "), F.col("ticker")))
     averages = ewm(series, span, rows_per_chunk).withColumn("ticker", F.expr("substring(ticker, 6)"))

@@ -16,9 +16,9 @@ def start_file_quality(
     """Start a streaming aggregation of :func:`price_file_quality`.
 
     The counts, minima and maxima are merged in Spark's state store (one entry
-    per file; partial aggregation before the shuffle). After each batch the
-    complete table is written as ``<out_dir>/batch_id=<n>``; read the latest
-    with :func:`latest_file_quality`.
+    per file; partial aggregation before the shuffle). Each batch writes the
+    counts of the files it changed to ``<out_dir>/batch_id=<n>``; read the
+    latest of every file with :func:`latest_file_quality`.
     """
     counts = price_file_quality(lines)
 
@@ -26,7 +26,7 @@ def start_file_quality(
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -42,7 +42,7 @@ QUALITY_SCHEMA = (
 
 
 def latest_file_quality(spark, out_dir: str) -> DataFrame:
-    """The table written by the last completed batch."""
-    versions = read_or_empty(spark, out_dir, QUALITY_SCHEMA)
-    last = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(last, "batch_id").drop("batch_id")
+    """The counts of every file as of the last completed batch."""
+    changes = read_or_empty(spark, out_dir, QUALITY_SCHEMA)
+    counts = [c for c in changes.columns if c not in ("src_file", "batch_id")]
+    return changes.groupBy("src_file").agg(F.max_by(F.struct(*counts), "batch_id").alias("row")).select("src_file", "row.*")

@@ -1,12 +1,13 @@
 """Screen features and ranking kept current as price lines land.
 
-State is the set of typed bars inside the screen's lookback, stored as a
-table partitioned by ``bucket = hash(ticker) % buckets`` and by batch. After
-each micro-batch only the buckets it touched are recomputed from their state
-and replaced in the features table (dynamic partition overwrite), so the
-cost of a batch follows the tickers it touches, and late or repeated lines
-change their ticker exactly as in a batch run. The ranking is then rebuilt
-from the features table, which holds one row per ticker.
+State is the set of typed bars inside the screen's lookback, stored by
+``bucket = hash(ticker) % buckets`` in a few folders (see
+:mod:`bourse.streaming.batches`). After each micro-batch only the buckets it
+touched are recomputed from their state and replaced in the features table
+(dynamic partition overwrite), so the cost of a batch follows the tickers it
+touches, and late or repeated lines change their ticker exactly as in a batch
+run. The ranking is then rebuilt from the features table, which holds one row
+per ticker.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from bourse.plans.screen import chosen_metadata, filter_volatility
 from bourse.operators.assets import enrich_assets
 from bourse.operators.features import asset_features
 from bourse.schemas import RANKING_COLUMNS
+from bourse.streaming.batches import add_batch
 from bourse.streaming.sources import read_or_empty
 
 FEATURE_COLUMNS = ["ticker", "n_bars", "asset_return", "volatility"]
 
 STATE_SCHEMA = (
     "line_id bigint, ticker string, date date, open double, high double, low double, close double, "
-    "adj_close double, volume double, batch_id bigint, bucket int"
+    "adj_close double, volume double, bucket int"
 )
 
 
@@ -44,10 +46,8 @@ def _update_features(
     spark = batch.sparkSession
     lb = lookback(params.end_date, params.lookback_days, params.tz)
     bars = parse_prices_between(batch, lb.first_date, lb.last_date).withColumn("bucket", _bucket(buckets))
-    # Replaying a batch replaces its own state folder, so it is never counted twice.
-    bars.write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/state/batch_id={batch_id}")
-    state = read_or_empty(spark, f"{out_dir}/state", STATE_SCHEMA)
-    touched = read_or_empty(spark, f"{out_dir}/state/batch_id={batch_id}", STATE_SCHEMA).select("bucket").distinct()
+    added, state = add_batch(bars, batch_id, f"{out_dir}/state", ["bucket"], STATE_SCHEMA)
+    touched = added.select("bucket").distinct()
     if touched.limit(1).count() == 0:
         return False
     # At most ``buckets`` rows, so the broadcast has a fixed bound.

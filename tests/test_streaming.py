@@ -10,6 +10,7 @@ from bourse.operators.cleaning import parse_prices, reject_prices
 from bourse.operators.quality import price_file_quality
 from bourse.session import fresh_folder
 from bourse.streaming import ingest, quality, screen
+from bourse.streaming.batches import add_batch, spans
 from bourse.streaming.sources import landed_lines
 
 LINES = [
@@ -69,3 +70,19 @@ def test_features(spark, deliveries):
     all_lines = deliveries[0].unionByName(deliveries[1])
     want = screen_features(parse_prices(all_lines))
     assert _same(screen.current_features(spark, out), want)
+
+
+def test_batches_stay_in_few_folders(spark):
+    schema = "value long, part int"
+    path = fresh_folder(spark, "test-batches")
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 6]:       # 3 and 6 are replayed
+        # Batch 4 is empty.
+        rows = spark.range(10 * batch, 10 * batch + (0 if batch == 4 else 3)).selectExpr("id as value", "cast(id % 2 as int) as part")
+        added, every = add_batch(rows, batch, path, ["part"], schema)
+        assert _same(added, rows)
+        want = [10 * b + i for b in range(batch + 1) if b != 4 for i in range(3)]
+        assert sorted(tuple(r) for r in every.collect()) == [(v, v % 2) for v in want]
+    for last in range(200):
+        held = spans(last)
+        assert len(held) <= (last + 1).bit_length()
+        assert sorted(b for first, end in held for b in range(first, end + 1)) == list(range(last + 1))
