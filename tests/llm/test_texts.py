@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import os
 import pathlib
@@ -283,3 +284,33 @@ def test_languages_of_odd_texts(spark):
     assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 3 + [("xx", 1.0)] * 2
     none = languages.language_profiles(taught.where("false"))
     assert {r.lang_pred for r in languages.identify_languages(docs, none).collect()} == {"und"}
+
+
+def ranked_grams(texts):
+    """The 300 most frequent n-grams of some texts in order, as tuples of code points; 0 stands for a blank."""
+    counts = collections.Counter()
+    for text in texts:
+        code = [0, *(ord(c) if c.isalpha() else 0 for c in text.lower()), 0]
+        for left, one, right in zip(code, code[1:], code[2:]):
+            if one:
+                counts.update([(one,), (one, right), (left, one, right)] + [(0, one)] * (left == 0))
+    # Of equally frequent ones the longer comes first, then the smaller code points.
+    order = {g: i for i, g in enumerate(sorted(counts, key=lambda g: (-counts[g], [0x1FFFFF] * (3 - len(g)) + list(g))))}
+    return {g: i for g, i in order.items() if i < 300}
+
+
+def test_languages_equal_the_plain_distance(spark):
+    rng = random.Random(21)
+    alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "aeioußé"}
+    taught = [(lang, " ".join("".join(rng.choices(letters, k=rng.randint(1, 7))) for _ in range(300)))
+              for lang, letters in alphabets.items() for _ in range(3)]
+    profiles = {lang: ranked_grams([t for own, t in taught if own == lang]) for lang in alphabets}
+    texts = ["".join(rng.choices("abcdefghijkl aeioußé,1", k=rng.randint(1, 400))) for _ in range(60)] + ["E", "zzz", "a" * 90_000]
+    learned = languages.language_profiles(spark.createDataFrame(taught, "lang string, text string"))
+    found = languages.identify_languages(documents(spark, texts), learned).orderBy("doc_id").collect()
+    for text, row in zip(texts, found):
+        own = ranked_grams([text])
+        away = {lang: sum(abs(p[g] - i) if g in p else 300 for g, i in own.items()) for lang, p in profiles.items()}
+        best = min(sorted(away), key=away.get) if own else "und"
+        assert row.lang_pred == best
+        assert row.score == pytest.approx(1 - away[best] / (300 * len(own)) if own else 0)
