@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import make_bars
 from pyspark.sql import functions as F
@@ -229,6 +231,27 @@ def plain_matches(series, start, k, length, ahead):
     return want
 
 
+def test_comparing_shapes_takes_bounded_memory():
+    rng = np.random.default_rng(7)
+
+    def table(n, name, day):
+        shape = rng.normal(size=(n, 20))
+        shape = (shape - shape.mean(axis=1, keepdims=True)) / shape.std(axis=1, keepdims=True)
+        return pa.table({"ticker": [f"{name}{i % 50}" for i in range(n)], "start": [day] * n, "end": [day] * n,
+                         "next_return": np.zeros(n), "shape": list(shape), "reach": np.full(n, np.inf)})
+
+    queries, others = table(250, "Q", dt.date(2021, 1, 1)), table(8000, "O", dt.date(2020, 1, 1))
+    tracemalloc.start()
+    try:
+        found = shapes.best_matches(queries, others, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 5 * 250
+    # All distances at once, 20 numbers for each of 2,000,000 pairs, would take 320 MB.
+    assert peak < 150_000_000
+
+
 @pytest.mark.parametrize("part_rows", [7, 50_000])
 def test_similar_series_equals_comparing_all(spark, monkeypatch, part_rows):
     monkeypatch.setattr(shapes, "PART_ROWS", part_rows)
