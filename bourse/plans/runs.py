@@ -61,16 +61,16 @@ def covering_dates(runs: DataFrame) -> tuple[dt.date, dt.date] | None:
 
 
 def series_steps(bars: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Every bar with ``pos``, ``prev_date`` and the signed log ``s`` of its one-step return."""
+    """Every bar with ``chunk``, ``pos``, ``prev_date`` and the signed log ``s`` of its one-step return."""
     frame = layout(bars.select("ticker", "date", "open", "high", "low", "close", "adj_close", "volume"),
                    1, rows_per_chunk=rows_per_chunk)
     w = series_window()
     frame = frame.select(
-        "ticker", "pos", "date", "close", "is_halo",
+        "ticker", "chunk", "pos", "date", "close", "is_halo",
         F.lag("date", 1).over(w).alias("prev_date"),
         mathx.signed_log(mathx.simple_return(F.col("close"), F.lag("close", 1).over(w))).alias("s"),
     )
-    return own_rows(frame).drop("chunk", "series_len")
+    return own_rows(frame)
 
 
 def run_slices(runs: DataFrame) -> DataFrame:
@@ -103,22 +103,25 @@ def slice_ends(slices: DataFrame) -> DataFrame:
 
 
 def daily_moments(steps: DataFrame) -> DataFrame:
-    """One row per ticker and date: positions, last close, and the moments of its signed logs.
+    """One row per ticker and date: positions, closes, and the moments of its signed logs.
 
     ``cross`` is the signed log of the step from the date before, kept apart
     because a lookback that starts on this date leaves it out. ``n, mean, m2``
     cover the finite ones of the other steps and ``bad`` counts the rest.
+    ``closes`` are in series order. A day is never split between chunks, so the
+    rows are grouped where the series layout left them, without a shuffle.
     """
     within = F.col("prev_date") == F.col("date")
     finite = ~F.isnan("s") & (F.abs("s") != float("inf"))
     inner = F.when(within & finite, F.col("s"))
-    return steps.groupBy("ticker", "date").agg(
+    return steps.groupBy("ticker", "chunk", "date").agg(
         F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.max_by("close", "pos").alias("last_close"),
         F.max(F.when(~within, F.col("s"))).alias("cross"),
         F.count(inner).alias("n"), F.coalesce(F.avg(inner), F.lit(0.0)).alias("mean"),
         F.coalesce(F.var_pop(inner) * F.count(inner), F.lit(0.0)).alias("m2"),
         F.count(F.when(within & ~finite, 1)).alias("bad"),
-    )
+        F.sort_array(F.collect_list(F.struct("pos", "close")))["close"].alias("closes"),
+    ).drop("chunk")
 
 
 def merged(a: dict[str, Column], b: dict[str, Column]) -> dict[str, Column]:
@@ -202,9 +205,9 @@ def asset_features_by_run(
     two running results of them (see :func:`slice_parts`). So the work grows
     with the bars and with the rows returned, not with their product.
     """
-    # The steps are read twice (moments per day, then base closes), so they are written once.
-    steps = stored(series_steps(bars, rows_per_chunk), "series_steps")
-    parts = slice_parts(daily_moments(steps), slice_ends(run_slices(runs)))
+    # The days are read twice (for their moments, then for base closes), so they are written once.
+    days = stored(daily_moments(series_steps(bars, rows_per_chunk)), "series_days")
+    parts = slice_parts(days.drop("closes"), slice_ends(run_slices(runs)))
     both = parts.groupBy("run_id", "ticker").agg(
         F.max(F.when(~F.col("late"), F.col("part"))).alias("early"), F.max(F.when(F.col("late"), F.col("part"))).alias("late"))
 
@@ -224,7 +227,9 @@ def asset_features_by_run(
     periods = runs.select("run_id", F.col("return_periods").cast("long").alias("_n"))
     per = per.join(broadcast_if_small(periods, 100_000), "run_id").withColumn(
         "pos", F.when(F.col("_last") - F.col("_n") >= F.col("_first"), F.col("_last") - F.col("_n")))
-    out = per.join(steps.select("ticker", "pos", F.col("close").alias("_base")), ["ticker", "pos"], "left")
+    closes = days.select("ticker", "first_pos", F.posexplode("closes").alias("_i", "_base")).select(
+        "ticker", (F.col("first_pos") + F.col("_i")).alias("pos"), "_base")
+    out = per.join(closes, ["ticker", "pos"], "left")
     ret = F.coalesce(mathx.simple_return(F.col("_last_close"), F.col("_base")), F.lit(0.0))
     return out.select(
         "run_id", "ticker", (F.col("_last") - F.col("_first") + 1).alias("n_bars"),

@@ -1,6 +1,9 @@
 """Many screening requests at once agree with running each request alone."""
 
+import datetime as dt
+
 import pytest
+from conftest import make_bars
 from pyspark.sql import functions as F
 
 from bourse import jobs
@@ -81,3 +84,13 @@ def test_covering_dates_span_every_run(inputs):
     bounds = R.lookback_bounds(runs).collect()
     assert first == min(b.first_date for b in bounds)
     assert last == max(b.last_date for b in bounds)
+
+
+def test_days_are_grouped_where_the_series_layout_left_them(spark):
+    bars = make_bars(spark, {"A": [1.0, 2.0, 4.0], "B": [5.0, 3.0]}, dates=[dt.date(2020, 3, 2)] * 2 + [dt.date(2020, 3, 3)])
+    steps = R.series_steps(bars)
+    days = R.daily_moments(steps)
+    shuffles = [f._jdf.queryExecution().executedPlan().toString().count("Exchange") for f in (steps, days)]
+    assert shuffles[0] == shuffles[1] > 0
+    assert {(r.ticker, r.date.day): (r.first_pos, r.last_pos, r.closes) for r in days.collect()} == {
+        ("A", 2): (1, 2, [1.0, 2.0]), ("A", 3): (3, 3, [4.0]), ("B", 2): (1, 1, [5.0]), ("B", 3): (2, 2, [3.0])}
