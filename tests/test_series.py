@@ -267,3 +267,21 @@ def test_averages_of_one_series_share_a_sort(spark):
     above = prepared[: prepared.index("Join")]
     assert plan.count("Window") >= 7
     assert len([line for line in above.splitlines() if "Sort [" in line]) == 2
+
+
+@pytest.mark.parametrize("few", [100, 0])
+def test_layout_shuffles_bars_once_unless_many_series_are_long(spark, monkeypatch, few):
+    monkeypatch.setattr(S, "FEW_LONG_SERIES", few)
+    closes = {"LONG": [float(i % 7) for i in range(30)], "SHORT": [1.0, 2.0, 3.0]}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = S.layout(make_bars(spark, closes), 2, rows_per_chunk=10)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        rows = S.own_rows(frame).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ("SortMergeJoin" in plan) == (few == 0)
+    assert {(r.ticker, r.pos): (r.close, r.series_len) for r in rows} == {
+        (t, i): (c, len(xs)) for t, xs in closes.items() for i, c in enumerate(xs, 1)}
+    assert {r.chunk for r in rows if r.ticker == "LONG"} == {0, 1, 2}
