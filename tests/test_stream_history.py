@@ -64,3 +64,23 @@ def test_delivery_matches_equal_a_search(spark):
     rows = got.collect()
     assert len(rows) == len(want) and {(r.src_file, r.file_id, r.status) for r in rows} == want
     assert got.columns == ["src_file", "landed_at", "file_id", "loaded_at", "status"]
+
+
+def test_a_late_line_changes_the_averages_of_its_own_month_only(spark):
+    base = fresh_folder(spark, f"stream-test-{uuid.uuid4().hex[:6]}")
+    days = [(f"2020-{month:02d}-{day:02d}", *["7"] * 6, "A") for month in (1, 2, 3) for day in (3, 5)]
+
+    def files() -> dict[str, set[str]]:
+        found: dict[str, set[str]] = {}
+        for path in spark.read.parquet(f"{base}/out/averages").inputFiles():
+            found.setdefault(path.split("month=")[1].split("/")[0], set()).add(path)
+        return found
+
+    seen = []
+    for i, rows in enumerate((days, [("2020-02-04", *["9"] * 6, "A")])):
+        make_lines(spark, rows, start_id=i * 100).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        start_ewm(landed_lines(spark, f"{base}/landing"), f"{base}/out", f"{base}/progress", available_now=True).awaitTermination()
+        seen.append(files())
+    before, after = seen
+    assert set(before) == set(after) == {"202001", "202002", "202003"}
+    assert [m for m in sorted(before) if before[m] != after[m]] == ["202002"]
