@@ -108,20 +108,23 @@ def daily_moments(steps: DataFrame) -> DataFrame:
     ``cross`` is the signed log of the step from the date before, kept apart
     because a lookback that starts on this date leaves it out. ``n, mean, m2``
     cover the finite ones of the other steps and ``bad`` counts the rest.
-    ``closes`` are in series order. A day is never split between chunks, so the
-    rows are grouped where the series layout left them, without a shuffle.
+    ``closes`` are in series order. A day is never split between chunks, and its
+    rows follow each other in the series layout. So they are summed up by a
+    window, which needs neither a shuffle nor a sort, and the first one is kept.
     """
     within = F.col("prev_date") == F.col("date")
     finite = ~F.isnan("s") & (F.abs("s") != float("inf"))
     inner = F.when(within & finite, F.col("s"))
-    return steps.groupBy("ticker", "chunk", "date").agg(
-        F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.max_by("close", "pos").alias("last_close"),
-        F.max(F.when(~within, F.col("s"))).alias("cross"),
-        F.count(inner).alias("n"), F.coalesce(F.avg(inner), F.lit(0.0)).alias("mean"),
-        F.coalesce(F.var_pop(inner) * F.count(inner), F.lit(0.0)).alias("m2"),
-        F.count(F.when(within & ~finite, 1)).alias("bad"),
-        F.sort_array(F.collect_list(F.struct("pos", "close")))["close"].alias("closes"),
-    ).drop("chunk")
+    day = Window.partitionBy("ticker", "chunk", "date")
+    columns = {
+        "first_pos": F.min("pos"), "last_pos": F.max("pos"), "last_close": F.max_by("close", "pos"),
+        "cross": F.max(F.when(~within, F.col("s"))), "n": F.count(inner), "mean": F.avg(inner), "var": F.var_pop(inner),
+        "bad": F.count(F.when(within & ~finite, 1)), "closes": F.collect_list(F.struct("pos", "close")),
+    }
+    days = steps.select("ticker", "date", "pos", *[c.over(day).alias(name) for name, c in columns.items()])
+    return days.where("pos = first_pos").select(
+        "ticker", "date", "first_pos", "last_pos", "last_close", "cross", "n", F.coalesce("mean", F.lit(0.0)).alias("mean"),
+        F.coalesce(F.col("var") * F.col("n"), F.lit(0.0)).alias("m2"), "bad", F.sort_array("closes")["close"].alias("closes"))
 
 
 def merged(a: dict[str, Column], b: dict[str, Column]) -> dict[str, Column]:
