@@ -13,23 +13,18 @@ from bourse.streaming.sources import read_or_empty
 def start_file_quality(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Start a streaming aggregation of :func:`price_file_quality`.
+    """Keep the counts of :func:`price_file_quality` for a stream of landed lines.
 
-    The counts, minima and maxima are merged in Spark's state store (one entry
-    per file; partial aggregation before the shuffle). Each batch writes the
-    counts of the files it changed to ``<out_dir>/batch_id=<n>``; read the
-    latest of every file with :func:`latest_file_quality`.
+    Each batch counts its own lines and writes a row per file it holds lines of
+    to ``<out_dir>/batch_id=<n>``. Counts of earlier batches are neither read nor
+    written again; :func:`latest_file_quality` adds them up.
     """
-    counts = price_file_quality(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        # A replayed batch replaces its own counts.
+        price_file_quality(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -43,6 +38,7 @@ QUALITY_SCHEMA = (
 
 def latest_file_quality(spark, out_dir: str) -> DataFrame:
     """The counts of every file as of the last completed batch."""
-    changes = read_or_empty(spark, out_dir, QUALITY_SCHEMA)
-    counts = [c for c in changes.columns if c not in ("src_file", "batch_id")]
-    return changes.groupBy("src_file").agg(F.max_by(F.struct(*counts), "batch_id").alias("row")).select("src_file", "row.*")
+    counts = read_or_empty(spark, out_dir, QUALITY_SCHEMA)
+    totals = [F.sum(c).alias(c) for c in counts.columns if c.startswith("n_")]
+    return counts.groupBy("src_file").agg(
+        *totals, F.min("first_ingested").alias("first_ingested"), F.max("last_ingested").alias("last_ingested"))

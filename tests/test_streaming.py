@@ -62,6 +62,20 @@ def test_file_quality(spark, deliveries):
     assert _same(quality.latest_file_quality(spark, out), price_file_quality(all_lines))
 
 
+def test_a_batch_writes_the_counts_of_its_own_lines(spark):
+    deliveries = [make_lines(spark, LINES[:5], "eod/one.csv", 0), make_lines(spark, LINES[5:], "eod/one.csv", 100)]
+    out = _run(spark, lambda s, o, c: quality.start_file_quality(s, o, c, available_now=True), deliveries)
+    own = {r.batch_id: (r.n_lines, r.n_incomplete, r.n_rejected) for r in spark.read.parquet(out).collect()}
+    assert own == {0: (5, 1, 2), 1: (5, 0, 0)}
+    assert _same(quality.latest_file_quality(spark, out), price_file_quality(deliveries[0].unionByName(deliveries[1])))
+
+
+def test_ingest_parses_each_line_once(spark, deliveries):
+    plan = ingest.typed_lines(deliveries[0])._jdf.queryExecution().optimizedPlan().toString()
+    filters = [step for step in plan.splitlines() if "Filter" in step]
+    assert filters and not any("RLIKE" in step for step in filters)
+
+
 def test_features(spark, deliveries):
     from bourse.plans.screen import screen_features
 
