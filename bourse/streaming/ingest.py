@@ -6,23 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bourse.operators.cleaning import BAR_OUTPUT, classify_prices
+from bourse.operators.cleaning import BAR_OUTPUT, classify_prices, drop_incomplete_prices
 from bourse.schemas import PRICE_NUMBERS
+from bourse.session import open_writers
 from bourse.streaming.sources import read_or_empty
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every complete line with its typed values, its ``status`` and the field at fault.
+
+    Incomplete lines go before anything is parsed. A filter on the status would parse each line twice.
+    """
+    return classify_prices(drop_incomplete_prices(lines)).select(
+        "line_id", "src_file", "ticker", "bad_field",
+        F.col("date").alias("raw_date"),
+        F.col("p_date").alias("date"),
+        *[F.col(f"p_{n}").alias(n) for n in PRICE_NUMBERS],
+        "status",
+    )
+
+
 def _write_batch(out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        c = classify_prices(batch).where(F.col("status") != "dropped")
-        table = c.select(
-            "line_id", "src_file", "ticker", "bad_field",
-            F.col("date").alias("raw_date"),
-            F.col("p_date").alias("date"),
-            *[F.col(f"p_{n}").alias(n) for n in PRICE_NUMBERS],
-            "status",
-        )
         # One folder per batch, replaced if the batch is replayed after a failure.
-        table.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/batch_id={batch_id}")
+        with open_writers(batch.sparkSession, 2):
+            typed_lines(batch).write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/batch_id={batch_id}")
 
     return run
 

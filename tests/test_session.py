@@ -1,8 +1,8 @@
-"""The check before a broadcast counts rows and bytes."""
+"""Session helpers: the check before a broadcast, and how divided tables are written."""
 
 from pyspark.sql import functions as F
 
-from bourse.session import broadcast_if_small
+from bourse.session import broadcast_if_small, open_writers
 
 
 def hinted(df):
@@ -19,3 +19,14 @@ def test_broadcast_needs_few_rows_and_few_bytes(spark):
         assert not hinted(broadcast_if_small(df, max_bytes=100_000))
     assert hinted(broadcast_if_small(rows, max_bytes=110_000)) and hinted(broadcast_if_small(rows.limit(0)))
     assert not hinted(broadcast_if_small(lists, max_bytes=900_000))
+
+
+def test_open_writers_hold_only_inside(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    with open_writers(spark, 7):
+        assert spark.conf.get(key) == "7"
+        with open_writers(spark, 3):
+            assert spark.conf.get(key) == "3"
+        assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key) == before
