@@ -1,8 +1,8 @@
-"""Session helpers: the check before a broadcast, and how divided tables are written."""
+"""Session helpers: the check before a broadcast, and how tables are written."""
 
 from pyspark.sql import functions as F
 
-from bourse.session import broadcast_if_small, open_writers
+from bourse.session import broadcast_if_small, open_writers, stored
 
 
 def hinted(df):
@@ -30,3 +30,9 @@ def test_open_writers_hold_only_inside(spark):
             assert spark.conf.get(key) == "3"
         assert spark.conf.get(key) == "7"
     assert spark.conf.get(key) == before
+
+
+def test_stored_tables_are_packed_tightly(spark):
+    table = stored(spark.range(5), "test-stored")
+    assert sorted(r.id for r in table.collect()) == [0, 1, 2, 3, 4]
+    assert all(f.endswith(".zstd.parquet") for f in table.inputFiles())
