@@ -4,7 +4,9 @@ import datetime as dt
 import math
 
 from conftest import make_lines
+from pyspark.sql import functions as F
 
+from bourse.functions.parsing import parse_date
 from bourse.operators.cleaning import classify_prices, drop_incomplete_prices, parse_prices, reject_prices
 
 LINES = [
@@ -121,3 +123,10 @@ def test_year_test_reaches_the_scan(spark, odd_dir, capsys):
     parse_prices_between(odd, dt.date(2019, 4, 1), dt.date(2020, 4, 1)).explain()
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(date,2019)" in plan and "LessThan(date,2021)" in plan
+
+
+def test_dates_are_read_without_a_format_pattern(spark):
+    texts = ["2020-2-3", "2020-02-29", "2019-02-29", "2020-01-01\n", " 2020-01-01", "2020-01-01T00", "2020-13-01"]
+    parsed = spark.createDataFrame([(x,) for x in texts], "text string").select(parse_date(F.col("text")).cast("string"))
+    assert [r[0] for r in parsed.collect()] == ["2020-02-03", "2020-02-29", None, None, None, None, None]
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString()
