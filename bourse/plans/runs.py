@@ -89,15 +89,15 @@ def run_slices(runs: DataFrame) -> DataFrame:
 
 
 def slice_ends(slices: DataFrame) -> DataFrame:
-    """``run_id, level, late, block, edge``: the one or two parts of every lookback.
+    """``first_day, last_day, level, late, block, edge``: the one or two parts of every lookback.
 
     The early part runs from ``edge`` to the end of its block, the late part
     from the start of its block to ``edge``.
     """
     early = slices.where("first_day < mid_day").select(
-        "run_id", "level", F.lit(False).alias("late"), F.expr("shiftright(first_day, level)").alias("block"),
+        "first_day", "last_day", "level", F.lit(False).alias("late"), F.expr("shiftright(first_day, level)").alias("block"),
         F.col("first_day").alias("edge"))
-    late = slices.select("run_id", "level", F.lit(True).alias("late"),
+    late = slices.select("first_day", "last_day", "level", F.lit(True).alias("late"),
                          F.expr("shiftright(last_day, level)").alias("block"), F.col("last_day").alias("edge"))
     return early.union(late)
 
@@ -143,13 +143,18 @@ def single(s: Column) -> dict[str, Column]:
             "bad": (s.isNotNull() & ~finite).cast("long")}
 
 
+#: What is known of a part of a lookback.
+PART = ("first_pos", "last_pos", "last_close", "cross", "n", "mean", "m2", "bad")
+
+
 def slice_parts(days: DataFrame, ends: DataFrame) -> DataFrame:
-    """Every run's parts per ticker: ``run_id, ticker, late, part``.
+    """Every lookback's parts per ticker: ``first_day, last_day, ticker, late`` and the columns of ``PART``.
 
     Inside a block the moments run on from the day next to the middle outwards,
     so one pass serves all lookbacks that share the block. A day takes part
     once per level in use, of which there are at most 22 however many runs
-    there are.
+    there are. Days are dealt out by ticker before they are multiplied, and
+    stay where they are until a lookback's parts have met.
     """
     # One row per day of the blocks in use: bounded by the calendar, not by the number of runs.
     blocks = ends.groupBy("level", "late", "block").agg(F.min("edge").alias("low"), F.max("edge").alias("high"))
@@ -157,7 +162,8 @@ def slice_parts(days: DataFrame, ends: DataFrame) -> DataFrame:
     high = F.when(F.col("late"), F.col("high")).otherwise(F.expr("shiftleft(block + 1, level) - 1"))
     calendar = blocks.select("level", "late", "block", low.alias("low"), high.alias("high")).withColumn(
         "day", F.explode(F.sequence("low", "high")))
-    placed = days.withColumn("day", F.unix_date("date") + FIRST_DAY).join(
+    tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = days.repartition(tasks, "ticker").withColumn("day", F.unix_date("date") + FIRST_DAY).join(
         broadcast_if_small(calendar, 1_000_000), "day")
 
     outwards = Window.partitionBy("ticker", "level", "late", "block").orderBy(
@@ -192,11 +198,9 @@ def slice_parts(days: DataFrame, ends: DataFrame) -> DataFrame:
     )
     parts = states.select(
         "ticker", "level", "late",
-        F.explode(F.sequence(F.least("day", "until"), F.greatest("day", "until"))).alias("edge"),
-        F.struct("first_pos", "last_pos", "last_close", "cross", "n", "mean", "m2", "bad").alias("part"),
-    )
+        F.explode(F.sequence(F.least("day", "until"), F.greatest("day", "until"))).alias("edge"), *PART)
     return parts.join(broadcast_if_small(ends.drop("block"), 1_000_000), ["level", "late", "edge"]).select(
-        "run_id", "ticker", "late", "part")
+        "first_day", "last_day", "ticker", "late", *PART)
 
 
 def asset_features_by_run(
@@ -204,31 +208,35 @@ def asset_features_by_run(
 ) -> DataFrame:
     """``run_id, ticker, n_bars, asset_return, volatility`` over every run's lookback.
 
-    The bars of a ticker-day become one row of moments, and each run merges
-    two running results of them (see :func:`slice_parts`). So the work grows
-    with the bars and with the rows returned, not with their product.
+    The bars of a ticker-day become one row of moments, and each lookback merges
+    two running results of them (see :func:`slice_parts`). Runs with the same
+    lookback share it. So the work grows with the bars and with the rows
+    returned, not with their product.
     """
     # The days are read twice (for their moments, then for base closes), so they are written once.
     days = stored(daily_moments(series_steps(bars, rows_per_chunk)), "series_days")
-    parts = slice_parts(days.drop("closes"), slice_ends(run_slices(runs)))
-    both = parts.groupBy("run_id", "ticker").agg(
-        F.max(F.when(~F.col("late"), F.col("part"))).alias("early"), F.max(F.when(F.col("late"), F.col("part"))).alias("late"))
+    lookbacks = run_slices(runs).distinct()
+    parts = slice_parts(days.drop("closes"), slice_ends(lookbacks.drop("run_id").distinct()))
+    # At most one row of each kind: single columns are put together by hashing, where structs would be sorted.
+    both = parts.groupBy("ticker", "first_day", "last_day").agg(*[
+        F.max(F.when(F.col("late") == (side == "late"), F.col(c))).alias(f"{side}_{c}") for side in ("early", "late") for c in PART])
 
-    def moments(part: str) -> dict[str, Column]:
-        return {c: F.coalesce(F.col(f"{part}.{c}"), F.lit(0)) for c in ("n", "mean", "m2", "bad")}
+    def moments(side: str) -> dict[str, Column]:
+        return {c: F.coalesce(F.col(f"{side}_{c}"), F.lit(0)) for c in ("n", "mean", "m2", "bad")}
 
     # The step over the middle counts only where both parts hold bars.
-    over = single(F.when(F.col("early").isNotNull(), F.col("late.cross")))
+    over = single(F.when(F.col("early_first_pos").isNotNull(), F.col("late_cross")))
     every = merged(merged(moments("early"), over), moments("late"))
     deviation = F.when(every["bad"] > 0, float("nan")).when(every["n"] > 0, F.sqrt(every["m2"] / every["n"])).otherwise(0.0)
     per = both.select(
-        "run_id", "ticker", F.coalesce("early.first_pos", "late.first_pos").alias("_first"),
-        F.coalesce("late.last_pos", "early.last_pos").alias("_last"),
-        F.when(F.col("late").isNotNull(), F.col("late.last_close")).otherwise(F.col("early.last_close")).alias("_last_close"),
+        "first_day", "last_day", "ticker", F.coalesce("early_first_pos", "late_first_pos").alias("_first"),
+        F.coalesce("late_last_pos", "early_last_pos").alias("_last"),
+        F.when(F.col("late_first_pos").isNotNull(), F.col("late_last_close")).otherwise(F.col("early_last_close")).alias("_last_close"),
         deviation.alias("volatility"),
     )
-    periods = runs.select("run_id", F.col("return_periods").cast("long").alias("_n"))
-    per = per.join(broadcast_if_small(periods, 100_000), "run_id").withColumn(
+    asked = lookbacks.select("run_id", "first_day", "last_day").join(
+        runs.select("run_id", F.col("return_periods").cast("long").alias("_n")), "run_id")
+    per = per.join(broadcast_if_small(asked, 100_000), ["first_day", "last_day"]).withColumn(
         "pos", F.when(F.col("_last") - F.col("_n") >= F.col("_first"), F.col("_last") - F.col("_n")))
     closes = days.select("ticker", "first_pos", F.posexplode("closes").alias("_i", "_base")).select(
         "ticker", (F.col("first_pos") + F.col("_i")).alias("pos"), "_base")

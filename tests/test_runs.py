@@ -1,6 +1,7 @@
 """Many screening requests at once agree with running each request alone."""
 
 import datetime as dt
+import re
 
 import pytest
 from conftest import make_bars
@@ -94,3 +95,17 @@ def test_days_are_grouped_where_the_series_layout_left_them(spark):
     assert shuffles[0] == shuffles[1] > 0
     assert {(r.ticker, r.date.day): (r.first_pos, r.last_pos, r.closes) for r in days.collect()} == {
         ("A", 2): (1, 2, [1.0, 2.0]), ("A", 3): (3, 3, [4.0]), ("B", 2): (1, 1, [5.0]), ("B", 3): (2, 2, [3.0])}
+
+
+def test_runs_with_one_lookback_share_it(spark):
+    bars = make_bars(spark, {"A": [float(d) for d in range(1, 9)]}, start=dt.date(2020, 1, 1))
+    runs = spark.createDataFrame(
+        [(i, dt.date(2020, 1, 8), n, 5, tz) for i, (n, tz) in enumerate([(1, "UTC"), (2, "UTC"), (1, "Europe/London")])],
+        "run_id bigint, end_date date, return_periods int, lookback_days int, tz string")
+    feats = R.asset_features_by_run(bars, runs)
+    plan = feats._jdf.queryExecution().executedPlan().toString()
+    # The parts of a lookback meet where its ticker's days are, without sorting or another shuffle.
+    assert "SortAggregate" not in plan
+    assert not re.search(r"hashpartitioning\((run_id|ticker)#\w+, (ticker|first_day)#", plan)
+    assert [tuple(r) for r in feats.select("run_id", "n_bars", "asset_return").orderBy("run_id").collect()] == [
+        (0, 6, 1 / 7), (1, 6, 2 / 6), (2, 6, 1 / 7)]
