@@ -34,14 +34,15 @@ def duplicate_bars(bars: DataFrame) -> DataFrame:
 def dedupe_price_bars(bars: DataFrame) -> DataFrame:
     """One bar per (ticker, date): the latest landing, values unchanged.
 
-    ``bars`` must carry ``ingested_at``. A ``max_by`` aggregate, so the many
+    ``bars`` must carry ``ingested_at``, and may lack some of the six numbers. A ``max_by`` aggregate, so the many
     copies of a re-sent history collapse map-side before any shuffle.
     """
     order = F.struct("ingested_at", "line_id")
+    numbers = [c for c in PRICE_NUMBERS if c in bars.columns]
     latest = bars.groupBy("ticker", "date").agg(
-        F.max_by(F.struct("line_id", *PRICE_NUMBERS, "ingested_at"), order).alias("_b")
+        F.max_by(F.struct("line_id", *numbers, "ingested_at"), order).alias("_b")
     )
-    return latest.select("ticker", "date", "_b.line_id", *[f"_b.{c}" for c in PRICE_NUMBERS], "_b.ingested_at")
+    return latest.select("ticker", "date", "_b.line_id", *[f"_b.{c}" for c in numbers], "_b.ingested_at")
 
 
 def sound_closes(bars: DataFrame) -> DataFrame:

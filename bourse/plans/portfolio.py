@@ -35,13 +35,13 @@ def holding_periods(bars: DataFrame) -> Column:
     return F.array(*periods).cast("array<struct<date:date,next_date:date>>")
 
 
-def holdings(bars: DataFrame, records: DataFrame, periods: DataFrame) -> DataFrame:
+def holdings(rankable: DataFrame, chosen: DataFrame, periods: DataFrame) -> DataFrame:
     """``run_id, date, next_date, ticker``: what every run's settings rank at the start of each period.
 
-    ``periods`` holds ``run_id, date, next_date`` and the settings of the run.
+    ``rankable`` are the bars of tickers in ``chosen``, which comes from
+    :func:`metadata_by_threshold`. ``periods`` holds ``run_id, date, next_date``
+    and the settings of the run.
     """
-    chosen = stored(metadata_by_threshold(records), "run_metadata")
-    rankable = bars.join(chosen.select(F.col("symbol").alias("ticker")), "ticker", "left_semi")
     lookback = F.struct(F.col("date").alias("end_date"), "lookback_days", "tz", "return_periods")
     lookbacks = periods.select(lookback.alias("run_id")).distinct().select("run_id", "run_id.*")
     features = asset_features_by_run(rankable, lookbacks).withColumnRenamed("run_id", "lookback")
@@ -73,8 +73,11 @@ def period_growth(bars: DataFrame, records: DataFrame, runs: DataFrame) -> DataF
     """
     settings = runs.select("run_id", "volatility_ceiling", "pe_threshold", "return_periods", "top_k", "lookback_days", "tz")
     periods = settings.select("*", F.inline(holding_periods(bars)))
-    held = holdings(bars, records, periods).withColumn("month", F.trunc("next_date", "month"))
-    grown = held.join(monthly_growth(sound_closes(bars)), ["ticker", "month"], "left").groupBy("run_id", "date").agg(
+    chosen = stored(metadata_by_threshold(records), "run_metadata")
+    rankable = bars.join(chosen.select(F.col("symbol").alias("ticker")), "ticker", "left_semi")
+    held = holdings(rankable, chosen, periods).withColumn("month", F.trunc("next_date", "month"))
+    closes = sound_closes(rankable.select("ticker", "date", "close", "ingested_at", "line_id"))
+    grown = held.join(monthly_growth(closes), ["ticker", "month"], "left").groupBy("run_id", "date").agg(
         F.count(F.lit(1)).cast("int").alias("n_held"), F.avg(F.coalesce("growth", F.lit(1.0))).alias("growth"))
     return periods.select("run_id", "date", "next_date").join(grown, ["run_id", "date"], "left").select(
         "run_id", "date", "next_date", F.coalesce("n_held", F.lit(0)).alias("n_held"),

@@ -10,6 +10,7 @@ import statistics
 from conftest import make_bars
 from pyspark.sql import functions as F
 
+from bourse.operators.bars import sound_closes
 from bourse.operators.curation import latest_sound_bars, repair_bars
 from bourse.operators.forecasts import forecast_volatility
 from bourse.plans.portfolio import monthly_growth
@@ -96,3 +97,9 @@ def test_forecasts_without_earlier_years(spark):
     rows = forecast_volatility(make_bars(spark, {"A": closes}, start=dt.date(2020, 1, 1))).collect()
     assert len(rows) == 2 and all(r.forecast > 0 for r in rows)
     assert forecast_volatility(make_bars(spark, {"A": closes}).limit(0)).count() == 0
+
+
+def test_sound_closes_need_no_other_numbers(spark):
+    bars = landed(spark, [(1, "A", *[1.0] * 6, 1), (2, "A", *[2.0] * 6, 2), (3, "B", *[NAN] * 6, 1)])
+    closes = sound_closes(bars.select("line_id", "ticker", "date", "close", "ingested_at"))
+    assert [(r.ticker, r.line_id, r.close) for r in closes.collect()] == [("A", 2, 2.0)]
