stream_ewm: read only the months that a batch changes

Symptom: every batch read all bars landed so far, twice, to work out the averages of a few months.
Evidence: bars are stored by bucket and month, but the touched months came in through a join, so every folder was scanned and most rows dropped after it; the last full year of 3.7 million price lines read 3.7 million rows twice to use 0.9 million.
Fix: the touched months and buckets are looked up first and become a filter on folders, so the others are not opened. At most one small row per bucket and calendar month comes to Spark's driver.
Effect: at 1 GB of input CPU 2037 -> 1876 s, shuffle 9.46 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 7.76 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 9202 -> 8985 s, shuffle 57.47 -> 57.47 GB, spill 0.00 -> 0.00 GB, read 65.06 -> 45.28 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2009 -> 1904 s, shuffle 9.60 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 7.90 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -33,14 +33,23 @@ def _place(buckets: int) -> dict[str, Column]:
     return {"bucket": F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int"), "month": F.year("date") * 100 + F.month("date")}
 
 
+def bars_beside(added: DataFrame, bars: DataFrame, buckets: int) -> DataFrame:
+    """The ``bars`` in every month and bucket that ``added`` has bars in. No other folder is read.
+
+    At most ``buckets`` rows a calendar month come back to the driver, as a
+    filter on folders has to be known before the scan.
+    """
+    place = F.col("month") * buckets + F.col("bucket")
+    return bars.where(place.isin([row.place for row in added.select(place.alias("place")).distinct().collect()]))
+
+
 def _update(batch: DataFrame, batch_id: int, out_dir: str, span: float, buckets: int, rows_per_chunk: int) -> None:
     place = _place(buckets)
     added, bars = add_batch(
         parse_prices(batch).withColumns(place), batch_id, f"{out_dir}/bars", ["bucket", "month"], BAR_SCHEMA)
-    # At most ``buckets`` rows a calendar month, so the broadcast has a fixed bound.
-    bars = bars.join(F.broadcast(added.select("bucket", "month").distinct()), ["bucket", "month"], "left_semi")
     # Each month of a ticker is a series by itself; the month goes before the ticker, in six digits and a space.
-    series = bars.withColumn("ticker", F.concat(F.lpad("month", 6, "0"), F.lit(" "), F.col("ticker")))
+    series = bars_beside(added, bars, buckets).withColumn(
+        "ticker", F.concat(F.lpad("month", 6, "0"), F.lit(" "), F.col("ticker")))
     averages = ewm(series, span, rows_per_chunk).withColumn("ticker", F.expr("substring(ticker, 8)"))
     averages.withColumns(place).repartition("bucket", "month").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("bucket", "month").parquet(f"{out_dir}/averages")

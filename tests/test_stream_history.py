@@ -13,7 +13,7 @@ from conftest import make_lines
 from bourse.operators.cleaning import parse_prices
 from bourse.operators.indicators import ewm
 from bourse.session import fresh_folder
-from bourse.streaming.averages import current_ewm, start_ewm
+from bourse.streaming.averages import bars_beside, current_ewm, start_ewm
 from bourse.streaming.deliveries import match_deliveries
 from bourse.streaming.sources import landed_lines
 
@@ -84,3 +84,16 @@ def test_a_late_line_changes_the_averages_of_its_own_month_only(spark):
     before, after = seen
     assert set(before) == set(after) == {"202001", "202002", "202003"}
     assert [m for m in sorted(before) if before[m] != after[m]] == ["202002"]
+
+
+def test_a_batch_reads_the_folders_of_its_own_months_only(spark, tmp_path):
+    kept = [(bucket, month) for bucket in (0, 1, 2) for month in (201912, 202001, 202002)]
+    spark.createDataFrame(kept, "bucket int, month int").selectExpr("bucket + month AS line_id", "*").write.partitionBy(
+        "bucket", "month").parquet(str(tmp_path / "bars"))
+    bars = spark.read.parquet(str(tmp_path / "bars"))
+    late = spark.createDataFrame([(2, 201912), (0, 202002), (2, 201912), (1, 202003)], "bucket int, month int")
+    found = bars_beside(late, bars, 3)
+    assert sorted((r.bucket, r.month) for r in found.collect()) == [(0, 202002), (2, 201912)]
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan
+    assert bars_beside(late.limit(0), bars, 3).count() == 0
